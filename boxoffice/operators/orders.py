@@ -189,15 +189,23 @@ def landed_sales(payloads: DataFrame) -> DataFrame:
     """
     df = with_document(spread(payloads))
     df = df.filter(J.col(order_paid_sql()))
-    out = _typed_orders(df, ["fetched_at", "payload"]).drop("raw_time")
+    out = _typed_orders(df, ["fetched_at", "poll_id", "payload"]).drop("raw_time")
     return out.filter(F.col("order_id").isNotNull() & F.col("sale_ts").isNotNull()
                       & F.col("event_id").isNotNull())
 
 
+def current_copies(landed: DataFrame) -> DataFrame:
+    """The newest landed copy of each order (ties: greatest payload text), payload kept."""
+    return latest_rows(landed, ["order_id"], ["fetched_at", "payload"])
+
+
 def current_sales(payloads: DataFrame, ver: int) -> DataFrame:
     """Current sales rows: one per order id, from the newest landed copy (ties: greatest payload)."""
-    landed = landed_sales(payloads)
-    latest = latest_rows(landed, ["order_id"], ["fetched_at", "payload"])
+    return sales_from_copies(current_copies(landed_sales(payloads)), ver)
+
+
+def sales_from_copies(latest: DataFrame, ver: int) -> DataFrame:
+    """Sales columns of :func:`current_copies` rows, stamped with version ``ver``."""
     return latest.select(*[c for c in SALES_COLUMNS if c != "fetched_at"], "fetched_at",
                          F.lit(ver).cast("bigint").alias("_ver"))
 
