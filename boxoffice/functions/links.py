@@ -39,8 +39,8 @@ def utm_content_parts(content: Column) -> tuple[Column, Column, Column, Column]:
     """(letters, day, month, valid) of a ``city_dd_mm`` value; letters are not yet canonical."""
     s = strip(content)
     m = s.rlike(UTM_CONTENT_PATTERN)
-    day = F.regexp_extract(s, UTM_CONTENT_PATTERN, 2).cast("int")
-    month = F.regexp_extract(s, UTM_CONTENT_PATTERN, 3).cast("int")
+    day = F.regexp_extract(s, UTM_CONTENT_PATTERN, 2).try_cast("int")
+    month = F.regexp_extract(s, UTM_CONTENT_PATTERN, 3).try_cast("int")
     valid = F.coalesce(m & day.between(1, 31) & month.between(1, 12), F.lit(False))
     letters = F.regexp_extract(s, UTM_CONTENT_PATTERN, 1)
     return letters, day, month, valid

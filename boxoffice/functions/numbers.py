@@ -13,7 +13,7 @@ def clean_number(text: Column, as_integer: bool = False) -> Column:
 
     Blank, ``-`` or unreadable text is 0. Integers truncate toward zero.
     """
-    s = F.regexp_replace(text, "[\\s  ]", "")
+    s = F.regexp_replace(text, r"[\s\u00a0\u202f]", "")
     s = F.regexp_replace(s, ",", ".")
     val = s.try_cast("decimal(38,6)")
     val = F.coalesce(val, F.lit(0).cast("decimal(38,6)"))

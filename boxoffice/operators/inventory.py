@@ -59,8 +59,8 @@ def _seat(n: str) -> str:
         is_seat = (f"(map_contains_key({m}, 'seat_id') OR map_contains_key({m}, 'available') "
                    f"OR map_contains_key({m}, 'admission'))")
         free = " OR ".join(f"coalesce({m}['{k}'] IN {_FREE_TEXTS}, false)" for k in ("available", "admission", "is_free"))
-        return (f"CASE WHEN {m} IS NOT NULL AND {is_seat} THEN named_struct('path', {n}.path, "
-                f"'id', coalesce({m}['seat_id'], {m}['id']), 'free', {free}) END")
+        return (f"CASE WHEN {m} IS NOT NULL AND {is_seat} THEN named_struct("
+                f"'id', coalesce({m}['seat_id'], {m}['id']), 'path', {n}.path, 'free', {free}) END")
     return (f"CASE WHEN ltrim({n}.s) LIKE '{{%' THEN "
             f"{J.let(f'from_json({n}.s, ' + chr(39) + 'map<string,string>' + chr(39) + ')', body)} END")
 
@@ -78,7 +78,7 @@ def count_seats(maps: DataFrame, payload: str = "payload") -> DataFrame:
         f"CASE WHEN {payload} IS NULL THEN CAST(array() AS {_NODE}) "
         f"ELSE array(named_struct('path', CAST(array() AS ARRAY<INT>), 's', {payload})) END"))
     df = df.withColumn("_seats", F.expr(
-        "CAST(array() AS ARRAY<STRUCT<path: ARRAY<INT>, id: STRING, free: BOOLEAN>>)"))
+        "CAST(array() AS ARRAY<STRUCT<id: STRING, path: ARRAY<INT>, free: BOOLEAN>>)"))
     for _ in range(MAX_SEAT_DEPTH):
         df = df.select(*cols, "_nodes",
                        F.expr(f"concat(_seats, filter(transform(_nodes, n -> {_seat('n')}), x -> x IS NOT NULL))")
@@ -88,8 +88,8 @@ def count_seats(maps: DataFrame, payload: str = "payload") -> DataFrame:
     too_deep = F.size("_nodes") > 0
     df = df.select(*cols, F.when(too_deep, F.raise_error(F.lit(
         f"seat map nested deeper than {MAX_SEAT_DEPTH} levels"))).alias("_check"), "_seats")
-    kept = J.let("array_sort(_seats, (a, b) -> CASE WHEN a.id < b.id THEN -1 WHEN a.id > b.id THEN 1 "
-                 "WHEN a.path < b.path THEN -1 WHEN a.path > b.path THEN 1 ELSE 0 END)",
+    # Sorted by id, then document position: the first seat of each id is its first occurrence.
+    kept = J.let("sort_array(_seats)",
                  lambda srt: f"filter({srt}, (x, i) -> x.id IS NULL OR i = 0 OR {srt}[i - 1].id IS NULL "
                              f"OR {srt}[i - 1].id <> x.id)")
     out = df.select(*cols, "_check", F.expr(kept).alias("_kept"))

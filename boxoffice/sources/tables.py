@@ -101,6 +101,8 @@ def spread(df: DataFrame) -> DataFrame:
     it is redistributed round-robin; large inputs already arrive in many partitions and pass
     through untouched, so no shuffle is added at scale.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
