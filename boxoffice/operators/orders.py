@@ -187,11 +187,17 @@ def landed_sales(payloads: DataFrame) -> DataFrame:
     Copies are not yet reduced to one per order; exact repeats are all still present.
     Carries ``payload`` for tie-breaks and archiving.
     """
+    out = _typed_landed(payloads)
+    return out.filter(F.col("_valid")).drop("_valid")
+
+
+def _typed_landed(payloads: DataFrame) -> DataFrame:
+    """Typed copies of paid orders with a ``_valid`` flag (order id, time and event present)."""
     df = with_document(spread(payloads))
     df = df.filter(J.col(order_paid_sql()))
     out = _typed_orders(df, ["fetched_at", "poll_id", "payload"]).drop("raw_time")
-    return out.filter(F.col("order_id").isNotNull() & F.col("sale_ts").isNotNull()
-                      & F.col("event_id").isNotNull())
+    return out.withColumn("_valid", F.col("order_id").isNotNull() & F.col("sale_ts").isNotNull()
+                          & F.col("event_id").isNotNull())
 
 
 def current_copies(landed: DataFrame) -> DataFrame:
@@ -199,9 +205,25 @@ def current_copies(landed: DataFrame) -> DataFrame:
     return latest_rows(landed, ["order_id"], ["fetched_at", "payload"])
 
 
+def current_copies_of(payloads: DataFrame) -> DataFrame:
+    """:func:`current_copies` straight from payloads.
+
+    The validity test rides in the aggregate (``max_by`` skips rows whose ordering is NULL)
+    instead of a filter, which the optimizer would push below the typing projection and so
+    evaluate the event and time rules twice.
+    """
+    typed = _typed_landed(payloads)
+    cols = [c for c in typed.columns if c not in ("order_id", "_valid")]
+    order = F.when(F.col("_valid"), F.struct("fetched_at", "payload"))
+    agg = typed.groupBy("order_id").agg(F.max_by(F.struct(*cols), order).alias("_row"),
+                                        F.max(order).alias("_best"))
+    agg = agg.filter(F.col("_best").isNotNull() & F.col("order_id").isNotNull())
+    return agg.select("order_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
 def current_sales(payloads: DataFrame, ver: int) -> DataFrame:
     """Current sales rows: one per order id, from the newest landed copy (ties: greatest payload)."""
-    return sales_from_copies(current_copies(landed_sales(payloads)), ver)
+    return sales_from_copies(current_copies_of(payloads), ver)
 
 
 def sales_from_copies(latest: DataFrame, ver: int) -> DataFrame:

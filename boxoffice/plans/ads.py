@@ -14,6 +14,7 @@ from boxoffice.operators import sales as S
 from boxoffice.operators.dimensions import normalize_events
 from boxoffice.operators.cityguess import infer_ad_city as _infer_ad_city
 from boxoffice.plans import defaults as P
+from boxoffice.plans.orders import current_copies, sales_rows
 from boxoffice.plans.changes import sales_mart
 from boxoffice.sources.tables import Tables
 
@@ -144,13 +145,13 @@ def romi_kpi(spark: SparkSession, root: str, as_of=P.AS_OF_DATE) -> DataFrame:
 
 def romi_by_utm(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    sales = O.current_sales(t.order_payloads, P.RUN_VERSION)
+    sales = sales_rows(spark, root)
     return M.romi_by_utm(S.sales_utm_daily(sales), A.marketing_costs(A.ad_facts(_vk(t), _direct(t))))
 
 
 def campaign_performance(spark: SparkSession, root: str, as_of=P.AS_OF_DATE) -> DataFrame:
     t = Tables(spark, root)
-    sales = O.current_sales(t.order_payloads, P.RUN_VERSION)
+    sales = sales_rows(spark, root)
     tags = sales.select("utm_content").filter(F.col("utm_content") != "").distinct()
     decoded = A.decode_utm_content(tags, "utm_content", t.city_aliases)
     return M.campaign_performance(A.ad_facts(_vk(t), _direct(t)), sales, decoded, as_of)

@@ -12,6 +12,7 @@ from boxoffice.operators import orders as O
 from boxoffice.operators import sales as S
 from boxoffice.operators import sheets as SH
 from boxoffice.plans import defaults as P
+from boxoffice.plans.orders import current_copies, sales_rows
 from boxoffice.sources.tables import Tables
 
 
@@ -35,12 +36,12 @@ def sell_through(spark: SparkSession, root: str, as_of=P.AS_OF) -> DataFrame:
 
 def capacity_inventory(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return INV.capacity_inventory(O.current_copies(O.landed_sales(t.order_payloads)), t.seat_maps)
+    return INV.capacity_inventory(current_copies(spark, root), t.seat_maps)
 
 
 def event_dashboard(spark: SparkSession, root: str, as_of=P.AS_OF_DATE) -> DataFrame:
     t = Tables(spark, root)
-    daily = S.sales_daily(O.current_sales(t.order_payloads, P.RUN_VERSION))
+    daily = S.sales_daily(sales_rows(spark, root))
     end_of_day = dt.datetime.combine(as_of, dt.time(23, 59, 59, 999999))
     inventory = INV.inventory_snapshot(t.event_records, t.seat_maps, end_of_day)
     return INV.event_dashboard(daily, inventory, D.normalize_events(t.event_records), as_of)
@@ -48,5 +49,5 @@ def event_dashboard(spark: SparkSession, root: str, as_of=P.AS_OF_DATE) -> DataF
 
 def sales_with_inventory(spark: SparkSession, root: str, as_of=P.AS_OF_DATE) -> DataFrame:
     t = Tables(spark, root)
-    daily = S.sales_daily(O.current_sales(t.order_payloads, P.RUN_VERSION))
+    daily = S.sales_daily(sales_rows(spark, root))
     return INV.sales_with_inventory(daily, SH.current_sheet_events(t.sheet_rows), as_of)

@@ -13,11 +13,23 @@ from boxoffice.operators import sales as S
 from boxoffice.operators import sheets as SH
 from boxoffice.operators.marketing import plan_vs_fact as _plan_vs_fact
 from boxoffice.plans import defaults as P
+from boxoffice.sources.derived import derived_table
 from boxoffice.sources.tables import Tables
 
 
-def _current(spark, root, ver=P.RUN_VERSION):
-    return O.current_sales(Tables(spark, root).order_payloads, ver)
+def current_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Newest typed copy of each paid order, written once per landed snapshot and shared."""
+    t = Tables(spark, root)
+    return derived_table(spark, "current_order_copies", [t.path("order_payloads")],
+                         lambda: O.current_copies_of(t.order_payloads))
+
+
+def sales_rows(spark: SparkSession, root: str, ver: int = P.RUN_VERSION) -> DataFrame:
+    """Current sales rows (one per paid order) read from the shared typed copies."""
+    return O.sales_from_copies(current_copies(spark, root), ver)
+
+
+_current = sales_rows
 
 
 def ingest_order_payloads(spark: SparkSession, root: str, ver: int = P.RUN_VERSION) -> DataFrame:
@@ -123,12 +135,12 @@ def normalize_promo_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_barcodes(spark: SparkSession, root: str) -> DataFrame:
-    return D.normalize_barcodes(O.current_copies(O.landed_sales(Tables(spark, root).order_payloads)))
+    return D.normalize_barcodes(current_copies(spark, root))
 
 
 def orders_gross_with_refunds(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return D.orders_with_refunds(O.current_copies(O.landed_sales(t.order_payloads)), t.event_records)
+    return D.orders_with_refunds(current_copies(spark, root), t.event_records)
 
 
 def mask_order_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -87,6 +87,9 @@ class Tables:
         self.spark = spark
         self.root = root
 
+    def path(self, name: str) -> str:
+        return os.path.join(self.root, f"{name}.parquet")
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
