@@ -1,8 +1,191 @@
 """Reference SQL of the reports whose result plain SQL can state, keyed by report name.
 
 Each statement runs in DuckDB over the landed tables registered as views under their names,
-with the default parameters of :mod:`boxoffice.plans.defaults`. The tests compare each report
-with its statement.
+with the default parameters of :mod:`boxoffice.plans.defaults` written in as literals. The
+tests compare each report with its statement.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+_TRIM = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _trim(x: str) -> str:
+    return _TRIM.format(x=x)
+
+
+#: Change-log rows of every changed order (exact repeats once), before any window.
+CHANGE_ROWS_SQL = f"""
+SELECT CASE WHEN regexp_full_match(event_date, '\\s*\\d{{4}}-\\d{{2}}-\\d{{2}}([T ].*)?')
+            THEN try_cast(substr(ltrim(event_date), 1, 10) AS DATE) END AS event_date,
+       CAST(event_id AS VARCHAR) AS event_id,
+       coalesce(lower({_trim('city')}), '') AS city,
+       CAST(id AS VARCHAR) AS order_id,
+       tickets_count AS tickets_sold,
+       CAST(total_amount - coalesce(refund_amount, 0) AS DECIMAL(18,2)) AS net_revenue,
+       CASE WHEN currency IS NULL OR {_trim('currency')} = '' THEN 'RUB' ELSE currency END AS currency,
+       CASE WHEN status = 'cancelled' AND coalesce(refund_amount, 0) > 0 THEN 'DELETE' ELSE 'UPSERT' END AS _op,
+       epoch_ms(fetched_at) AS _ver,
+       fetched_at AS _loaded_at,
+       updated_at
+FROM (SELECT DISTINCT * FROM order_changes)
+"""
+
+#: Live orders: newest change per key, DELETE winning ties, then the greatest net revenue.
+LIVE_ORDERS_SQL = f"""
+SELECT event_date, event_id, city, order_id, tickets_sold, net_revenue, currency, _ver, _loaded_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_date, city, event_id, order_id
+                               ORDER BY _ver DESC, CASE WHEN _op = 'DELETE' THEN 1 ELSE 0 END DESC,
+                                        net_revenue DESC) AS rn
+  FROM ({CHANGE_ROWS_SQL}) WHERE event_date IS NOT NULL)
+WHERE rn = 1 AND _op = 'UPSERT'
+"""
+
+RESOLVE_ORDER_CHANGES_SQL = f"""
+SELECT event_date, event_id, city, order_id, tickets_sold, net_revenue, currency, _ver
+FROM ({LIVE_ORDERS_SQL})
+"""
+
+#: Sales mart rows (kopecks) of live orders per event date, city and event.
+SALES_MART_SQL = f"""
+SELECT event_date, city, event_id, CAST(sum(tickets_sold) AS BIGINT) AS tickets_sold,
+       CAST(sum(net_revenue) * 100 AS BIGINT) AS revenue, CAST(0 AS BIGINT) AS refunds_amount,
+       CAST(sum(net_revenue) * 100 AS BIGINT) AS net_revenue, max(_ver) AS _ver
+FROM ({LIVE_ORDERS_SQL})
+GROUP BY event_date, city, event_id
+"""
+
+REBUILD_SALES_MART_SQL = f"""
+SELECT * FROM ({SALES_MART_SQL}) WHERE event_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+"""
+
+CAPTURE_ORDER_CHANGES_SQL = f"""
+SELECT event_date, event_id, city, order_id, tickets_sold, net_revenue, currency, _op, _ver
+FROM ({CHANGE_ROWS_SQL})
+WHERE updated_at >= TIMESTAMP '2025-12-25 11:15:00' AND updated_at < TIMESTAMP '2025-12-28 11:15:00'
+  AND event_date IS NOT NULL
+"""
+
+EXPIRE_STAGING_ROWS_SQL = f"""
+SELECT event_date, event_id, city, order_id, tickets_sold, net_revenue, currency, _op, _ver
+FROM ({CHANGE_ROWS_SQL})
+WHERE _loaded_at >= TIMESTAMP '2025-11-28 12:00:00' AND event_date IS NOT NULL
+"""
+
+SALES_BY_CITY_30D_SQL = f"""
+SELECT city, CAST(sum(tickets_sold) AS BIGINT) AS tickets_sold,
+       CAST(sum(net_revenue) AS DECIMAL(18,2)) AS net_revenue,
+       avg(tickets_sold) AS avg_tickets, count(*) AS rows
+FROM ({LIVE_ORDERS_SQL}) WHERE event_date >= DATE '2025-11-28'
+GROUP BY city
+"""
+
+RECONCILE_LAYERS_SQL = f"""
+SELECT 'staging' AS layer, count(*) AS rows, CAST(sum(tickets_sold) AS BIGINT) AS tickets_sold,
+       CAST(sum(net_revenue) AS DECIMAL(18,2)) AS net_revenue FROM ({LIVE_ORDERS_SQL})
+UNION ALL
+SELECT 'mart', count(*), CAST(sum(tickets_sold) AS BIGINT), CAST(sum(net_revenue) / 100 AS DECIMAL(18,2))
+FROM ({SALES_MART_SQL})
+"""
+
+APPLY_CITY_ALIASES_SQL = f"""
+SELECT r.raw_city, coalesce(a.city, lower({_trim('r.raw_city')})) AS city
+FROM (SELECT DISTINCT city AS raw_city FROM order_changes WHERE city IS NOT NULL) r
+LEFT JOIN city_aliases a ON lower(a.alias) = lower({_trim('r.raw_city')})
+"""
+
+BI_SALES_DAILY_SQL = f"""
+SELECT m.event_date, coalesce(a.city, lower({_trim('m.city')})) AS city, m.event_id,
+       CAST(sum(m.tickets_sold) AS BIGINT) AS tickets_sold,
+       CAST(sum(m.net_revenue) / 100 AS DECIMAL(18,2)) AS net_revenue, 'RUB' AS currency,
+       max(m._ver) AS last_ver
+FROM ({SALES_MART_SQL}) m LEFT JOIN city_aliases a ON lower(a.alias) = lower({_trim('m.city')})
+GROUP BY 1, 2, 3
+"""
+
+LOAD_SALES_PLAN_SQL = f"""
+SELECT sales_date, event_id, city, plan_tickets, plan_revenue, CAST(1 AS BIGINT) AS _ver FROM (
+  SELECT CAST(try_strptime({_trim('sales_date')}, '%Y-%m-%d') AS DATE) AS sales_date,
+         {_trim('event_id')} AS event_id, lower({_trim('city')}) AS city,
+         CASE WHEN regexp_full_match({_trim('plan_tickets')}, '[+-]?[0-9]+')
+              THEN CAST({_trim('plan_tickets')} AS BIGINT) ELSE 0 END AS plan_tickets,
+         coalesce(CAST(try_cast({_trim('plan_revenue')} AS DECIMAL(38,6)) AS DECIMAL(18,2)), 0) AS plan_revenue,
+         row_number() OVER (PARTITION BY CAST(try_strptime({_trim('sales_date')}, '%Y-%m-%d') AS DATE),
+                            lower({_trim('city')}), {_trim('event_id')}
+                            ORDER BY file_name DESC, line_no DESC) AS rn
+  FROM plan_rows
+  WHERE {_trim('sales_date')} <> ''
+    AND regexp_full_match({_trim('sales_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    AND try_strptime({_trim('sales_date')}, '%Y-%m-%d') IS NOT NULL)
+WHERE rn = 1
+"""
+
+_RECENT_RUNS = """
+FROM job_runs WHERE started_at >= TIMESTAMP '2025-11-28 12:00:00' AND started_at <= TIMESTAMP '2025-12-28 12:00:00'
+"""
+
+JOB_STATUS_STATS_SQL = f"""
+SELECT job, status, count(*) AS runs, max(started_at) AS last_started, avg(rows_processed) AS mean_rows,
+       coalesce(list_sort(list_distinct(list(message) FILTER (WHERE trim(message) <> ''))), []) AS messages
+{_RECENT_RUNS}
+GROUP BY job, status
+"""
+
+JOB_SUCCESS_RATES_SQL = f"""
+SELECT job, count(*) AS runs, count(*) FILTER (WHERE status IN ('ok', 'success')) AS successes,
+       count(*) FILTER (WHERE status IN ('ok', 'success')) / count(*) AS success_rate,
+       avg(d) AS mean_duration, max(d) AS max_duration
+FROM (SELECT *, CASE WHEN json_valid(metrics)
+                     THEN try_cast(json_extract_string(metrics, '$.duration') AS DOUBLE) END AS d
+      {_RECENT_RUNS})
+GROUP BY job
+"""
+
+JOB_HEALTH_SQL = """
+SELECT job, run_id, started_at, finished_at, status AS run_status,
+       CASE WHEN ok AND age <= CASE WHEN job = 'ticket_sheets' THEN 50 ELSE 60 END THEN 'ok'
+            WHEN ok AND age <= CASE WHEN job = 'ticket_sheets' THEN 90 ELSE 360 END THEN 'warning'
+            ELSE 'error' END AS health
+FROM (
+  SELECT *, status IN ('ok', 'success') AND finished_at IS NOT NULL
+              AND finished_at <= TIMESTAMP '2025-12-28 12:00:00' AS ok,
+         date_diff('second', finished_at, TIMESTAMP '2025-12-28 12:00:00') / 60.0 AS age,
+         row_number() OVER (PARTITION BY job ORDER BY started_at DESC, run_id DESC) AS rn
+  FROM job_runs WHERE started_at <= TIMESTAMP '2025-12-28 12:00:00')
+WHERE rn = 1
+"""
+
+LOAD_FRESHNESS_SQL = """
+WITH m AS (
+  SELECT 'sales' AS mart, max(fetched_at) AS last_load, 2 AS g, 6 AS y FROM order_changes
+  WHERE fetched_at <= TIMESTAMP '2025-12-28 12:00:00'
+  UNION ALL
+  SELECT 'ads', max(fetched_at), 3, 8 FROM ad_stats WHERE fetched_at <= TIMESTAMP '2025-12-28 12:00:00'),
+h AS (
+  SELECT mart, last_load,
+         date_diff('hour', date_trunc('hour', last_load), TIMESTAMP '2025-12-28 12:00:00') AS hours, g, y FROM m),
+s AS (
+  SELECT mart, last_load, hours,
+         CASE WHEN hours IS NULL THEN 'red' WHEN hours <= g THEN 'green' WHEN hours <= y THEN 'yellow'
+              ELSE 'red' END AS status FROM h)
+SELECT * FROM s
+UNION ALL
+SELECT 'overall', max(last_load), max(hours),
+       CASE max(CASE status WHEN 'red' THEN 3 WHEN 'yellow' THEN 2 ELSE 1 END)
+            WHEN 3 THEN 'red' WHEN 2 THEN 'yellow' ELSE 'green' END FROM s
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "resolve_order_changes": RESOLVE_ORDER_CHANGES_SQL,
+    "rebuild_sales_mart": REBUILD_SALES_MART_SQL,
+    "capture_order_changes": CAPTURE_ORDER_CHANGES_SQL,
+    "expire_staging_rows": EXPIRE_STAGING_ROWS_SQL,
+    "sales_by_city_30d": SALES_BY_CITY_30D_SQL,
+    "reconcile_layers": RECONCILE_LAYERS_SQL,
+    "apply_city_aliases": APPLY_CITY_ALIASES_SQL,
+    "bi_sales_daily": BI_SALES_DAILY_SQL,
+    "load_sales_plan": LOAD_SALES_PLAN_SQL,
+    "job_status_stats": JOB_STATUS_STATS_SQL,
+    "job_success_rates": JOB_SUCCESS_RATES_SQL,
+    "job_health": JOB_HEALTH_SQL,
+    "load_freshness": LOAD_FRESHNESS_SQL,
+}
