@@ -115,11 +115,19 @@ def event_seat_totals(counted: DataFrame) -> DataFrame:
                        F.col("b.f").cast("bigint").alias("tickets_left"))
 
 
-def inventory_snapshot(records: DataFrame, maps: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Per event known by ``as_of``: name, city and seats total and left from its first tier."""
+def inventory_snapshot(records: DataFrame, maps: DataFrame, as_of: dt.datetime,
+                       counted_maps: DataFrame | None = None) -> DataFrame:
+    """Per event known by ``as_of``: name, city and seats total and left from its first tier.
+
+    ``counted_maps`` may hold every map already counted (:func:`count_seats` over ``maps``),
+    so that repeated snapshots do not walk the same payloads again.
+    """
     ts = F.lit(as_of).cast("timestamp_ntz")
     events = normalize_events(records.filter(F.col("fetched_at") <= ts)).select("event_id", "event_name", "city")
-    counted = count_seats(latest_seat_maps(maps, as_of))
+    if counted_maps is None:
+        counted = count_seats(latest_seat_maps(maps, as_of))
+    else:
+        counted = latest_seat_maps(counted_maps, as_of)
     seats = event_seat_totals(counted)
     ids = events.select("event_id").unionByName(counted.select("event_id")).distinct()
     out = ids.join(events, "event_id", "left").join(seats, "event_id", "left")
@@ -137,7 +145,7 @@ def sell_through(inventory: DataFrame) -> DataFrame:
             .withColumn("band", band))
 
 
-def capacity_inventory(current: DataFrame, maps: DataFrame) -> DataFrame:
+def capacity_inventory(current: DataFrame, maps: DataFrame, counted_maps: DataFrame | None = None) -> DataFrame:
     """Seats total and free over the distinct shows with live items in current orders.
 
     ``current`` is :func:`boxoffice.operators.orders.current_copies`. Each show counts its
@@ -148,8 +156,9 @@ def capacity_inventory(current: DataFrame, maps: DataFrame) -> DataFrame:
     live = items.select(F.explode(F.expr(f"filter(_items, it -> NOT {O._is_dead('it')})")).alias("it"))
     shows = live.select(J.col(f"try_cast({J.id_text(J.get('it', '$.show_id'))} AS BIGINT)").alias("show_id"))
     shows = shows.filter(F.col("show_id").isNotNull()).distinct()
-    show_maps = latest_seat_maps(maps.filter(F.col("tier") == 2)).join(shows, "show_id", "left_semi")
-    counted = count_seats(show_maps)
+    source = maps if counted_maps is None else counted_maps
+    show_maps = latest_seat_maps(source.filter(F.col("tier") == 2)).join(shows, "show_id", "left_semi")
+    counted = count_seats(show_maps) if counted_maps is None else show_maps
     return counted.groupBy("event_id").agg(F.sum("seats_total").cast("bigint").alias("tickets_total"),
                                            F.sum("seats_free").cast("bigint").alias("tickets_left"))
 

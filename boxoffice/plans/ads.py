@@ -16,15 +16,24 @@ from boxoffice.operators.cityguess import infer_ad_city as _infer_ad_city
 from boxoffice.plans import defaults as P
 from boxoffice.plans.orders import current_copies, sales_rows
 from boxoffice.plans.changes import sales_mart
+from boxoffice.sources.derived import derived_table
 from boxoffice.sources.tables import Tables
 
 
-def _vk(t: Tables) -> DataFrame:
-    return A.ingest_vk_stats(t.ad_stats, t.ad_catalog, t.city_aliases)
+def vk_facts(t: Tables) -> DataFrame:
+    """Typed daily VK facts, derived once per snapshot of their inputs and shared."""
+    return derived_table(t.spark, "vk_ad_facts", [t.path("ad_stats"), t.path("ad_catalog"), t.path("city_aliases")],
+                         lambda: A.ingest_vk_stats(t.ad_stats, t.ad_catalog, t.city_aliases))
 
 
-def _direct(t: Tables) -> DataFrame:
-    return A.ingest_direct_reports(t.ad_report_lines, t.city_aliases)
+def direct_facts(t: Tables) -> DataFrame:
+    """Typed daily Direct facts, derived once per snapshot of their inputs and shared."""
+    return derived_table(t.spark, "direct_ad_facts", [t.path("ad_report_lines"), t.path("city_aliases")],
+                         lambda: A.ingest_direct_reports(t.ad_report_lines, t.city_aliases))
+
+
+_vk = vk_facts
+_direct = direct_facts
 
 
 def ingest_vk_ad_stats(spark: SparkSession, root: str) -> DataFrame:

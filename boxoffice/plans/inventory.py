@@ -13,6 +13,7 @@ from boxoffice.operators import sales as S
 from boxoffice.operators import sheets as SH
 from boxoffice.plans import defaults as P
 from boxoffice.plans.orders import current_copies, sales_rows
+from boxoffice.sources.derived import derived_table
 from boxoffice.sources.tables import Tables
 
 
@@ -20,14 +21,20 @@ def normalize_events(spark: SparkSession, root: str) -> DataFrame:
     return D.normalize_events(Tables(spark, root).event_records)
 
 
+def counted_maps(t: Tables) -> DataFrame:
+    """Every seat map with its seat counts, derived once per snapshot of the maps and shared."""
+    return derived_table(t.spark, "counted_seat_maps", [t.path("seat_maps")],
+                         lambda: INV.count_seats(t.seat_maps))
+
+
 def count_seats(spark: SparkSession, root: str) -> DataFrame:
-    return INV.count_seats(Tables(spark, root).seat_maps).select(
+    return counted_maps(Tables(spark, root)).select(
         "event_id", "show_id", "tier", "fetched_at", "seats_total", "seats_free")
 
 
 def ingest_event_inventory(spark: SparkSession, root: str, as_of=P.AS_OF) -> DataFrame:
     t = Tables(spark, root)
-    return INV.inventory_snapshot(t.event_records, t.seat_maps, as_of)
+    return INV.inventory_snapshot(t.event_records, t.seat_maps, as_of, counted_maps(t))
 
 
 def sell_through(spark: SparkSession, root: str, as_of=P.AS_OF) -> DataFrame:
@@ -36,14 +43,14 @@ def sell_through(spark: SparkSession, root: str, as_of=P.AS_OF) -> DataFrame:
 
 def capacity_inventory(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return INV.capacity_inventory(current_copies(spark, root), t.seat_maps)
+    return INV.capacity_inventory(current_copies(spark, root), t.seat_maps, counted_maps(t))
 
 
 def event_dashboard(spark: SparkSession, root: str, as_of=P.AS_OF_DATE) -> DataFrame:
     t = Tables(spark, root)
     daily = S.sales_daily(sales_rows(spark, root))
     end_of_day = dt.datetime.combine(as_of, dt.time(23, 59, 59, 999999))
-    inventory = INV.inventory_snapshot(t.event_records, t.seat_maps, end_of_day)
+    inventory = INV.inventory_snapshot(t.event_records, t.seat_maps, end_of_day, counted_maps(t))
     return INV.event_dashboard(daily, inventory, D.normalize_events(t.event_records), as_of)
 
 
