@@ -41,13 +41,15 @@ def date_part(text: Column) -> Column:
         F.lit(0).cast("decimal(8,6)")).cast("date"))
 
 
-def orders_to_changes(changed: DataFrame) -> DataFrame:
-    """One change row per changed-order row (exact repeats once).
+def orders_to_changes(changed: DataFrame, distinct: bool = True) -> DataFrame:
+    """One change row per changed-order row (exact repeats once unless ``distinct`` is False).
 
     Net revenue is total minus refund. The operation is DELETE only when the order is
     cancelled and refunded, else UPSERT. The version is the fetch time in milliseconds.
+    Exact repeats cannot change the newest change of a key, so jobs that only resolve the
+    current state pass ``distinct=False`` and skip the shuffle that removing them costs.
     """
-    rows = changed.dropDuplicates()
+    rows = changed.dropDuplicates() if distinct else changed
     refund = F.coalesce(F.col("refund_amount"), F.lit(0).cast(MONEY))
     op = F.when((F.col("status") == "cancelled") & (refund > 0), F.lit("DELETE")).otherwise(F.lit("UPSERT"))
     out = rows.select(

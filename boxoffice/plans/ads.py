@@ -140,7 +140,7 @@ def query_roi_dataset(spark: SparkSession, root: str, cities=None, start=None, e
 
 
 def _state(spark, root):
-    return C.live_orders(C.orders_to_changes(Tables(spark, root).order_changes))
+    return C.live_orders(C.orders_to_changes(Tables(spark, root).order_changes, distinct=False))
 
 
 def marketing_daily(spark: SparkSession, root: str) -> DataFrame:

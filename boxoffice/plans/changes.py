@@ -18,7 +18,7 @@ def _changes(spark, root):
 
 
 def _state(spark, root):
-    return C.live_orders(_changes(spark, root))
+    return C.live_orders(C.orders_to_changes(Tables(spark, root).order_changes, distinct=False))
 
 
 def sales_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def rebuild_sales_mart(spark: SparkSession, root: str, start=P.RANGE_START, end=
 
 def refresh_sales_mart(spark: SparkSession, root: str, as_of=P.AS_OF_DATE, days: int = 3) -> DataFrame:
     """Refresh of a mart last built ``days`` days before ``as_of`` from the changes loaded by then."""
-    changes = _changes(spark, root)
+    changes = C.orders_to_changes(Tables(spark, root).order_changes, distinct=False)
     built_at = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
     stale = C.rebuild_sales_mart(C.live_orders(changes.filter(F.col("_loaded_at") < F.lit(built_at).cast("timestamp_ntz"))))
     return C.refresh_sales_mart(changes, stale, as_of, days)
