@@ -28,6 +28,30 @@ ROI_DAILY = Dataset("roi_daily", ["d", "city"], {
     "tickets_sold": "SUM", "net_revenue": "SUM", "impressions": "SUM", "clicks": "SUM",
     "spend": "SUM", "roas": "AVG", "cpc": "AVG", "cpt": "AVG", "loaded_ver": "LAST"})
 
+PLAN_VS_FACT = Dataset("plan_vs_fact", ["sales_date", "event_id", "city"], {
+    "plan_tickets": "SUM", "plan_revenue": "SUM", "fact_tickets": "SUM", "fact_revenue": "SUM",
+    "diff_tickets": "SUM", "diff_revenue": "SUM", "rel_tickets": "AVG", "rel_revenue": "AVG"}, "sales_date")
+
+ROMI_DAILY = Dataset("romi_daily", ["d", "utm_source", "utm_medium", "utm_campaign", "utm_content", "utm_term"], {
+    "revenue": "SUM", "tickets_sold": "SUM", "spend": "SUM", "roas": "AVG"})
+
+SALES_DAILY = Dataset("sales_daily", ["sales_date", "event_id", "city"], {
+    "tickets_sold": "SUM", "revenue": "SUM"}, "sales_date")
+
+SALES_UTM_DAILY = Dataset("sales_utm_daily", ["sales_date", "event_id", "city", "utm_source", "utm_medium",
+                                              "utm_campaign", "utm_content", "utm_term"], {
+    "tickets_sold": "SUM", "revenue": "SUM"}, "sales_date")
+
+ADS_DAILY = Dataset("ads_daily", ["stat_date", "city"], {
+    "impressions": "SUM", "clicks": "SUM", "spend": "SUM"}, "stat_date")
+
+OPS_FRESHNESS = Dataset("ops_freshness", ["mart"], {"hours": "LAST", "last_load": "LAST", "status": "LAST"},
+                        "last_load")
+
+#: The declared datasets by name.
+DATASETS = {d.name: d for d in (ROI_DAILY, PLAN_VS_FACT, ROMI_DAILY, SALES_DAILY, SALES_UTM_DAILY,
+                                ADS_DAILY, OPS_FRESHNESS)}
+
 _CASTS = {"tickets_sold": "bigint", "impressions": "bigint", "clicks": "bigint",
           "net_revenue": MONEY, "spend": MONEY, "revenue": MONEY}
 

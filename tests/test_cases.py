@@ -160,3 +160,17 @@ def test_old_paid_order_is_outside_the_window(spark):
     df = O.paid_orders_in_window(_payloads(spark, docs), dt.datetime(2025, 3, 1, 12), dt.datetime(2025, 2, 1), 24)
     ids = sorted(json.loads(r["payload"])["id"] for r in df.collect())
     assert ids == [2, 3]
+
+
+def test_dataset_slices_use_default_aggregations(spark):
+    from boxoffice.operators import bi as B
+    roi = spark.createDataFrame([(dt.date(2025, 5, 1), "msk", 1, Decimal("10.00"), 5, 2, Decimal("4.00"), 2.5, 2.0, 4.0, 7),
+                                 (dt.date(2025, 5, 9), "msk", 3, Decimal("30.00"), 5, 0, Decimal("0.00"), 0.0, None, 0.0, 8),
+                                 (dt.date(2025, 6, 1), "spb", 1, Decimal("1.00"), 0, 0, Decimal("0.00"), 0.0, None, 0.0, None)],
+                                "d date, city string, tickets_sold bigint, net_revenue decimal(18,2), impressions bigint, "
+                                "clicks bigint, spend decimal(18,2), roas double, cpc double, cpt double, loaded_ver bigint")
+    rows = {(r["month"], r["city"]): r for r in B.roi_by_month(roi).collect()}
+    may = rows[(dt.date(2025, 5, 1), "msk")]
+    assert may["tickets_sold"] == 4 and may["net_revenue"] == Decimal("40.00")
+    assert may["roas"] == 1.25 and may["cpc"] == 2.0
+    assert set(B.DATASETS) >= {"roi_daily", "plan_vs_fact", "sales_daily", "ads_daily"}
