@@ -189,3 +189,132 @@ ORACLE_SQL: dict[str, str] = {
     "job_health": JOB_HEALTH_SQL,
     "load_freshness": LOAD_FRESHNESS_SQL,
 }
+
+
+def _date_sql(x: str) -> str:
+    """First of yyyy-MM-dd, d.M.yyyy, d/M/yyyy, M/d/yyyy that reads ``x`` (trimmed) as a real date."""
+    t = _trim(x)
+    return (f"CAST(coalesce("
+            f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime({t}, '%Y-%m-%d') END, "
+            f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}') THEN try_strptime({t}, '%d.%m.%Y') END, "
+            f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime({t}, '%d/%m/%Y') END, "
+            f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime({t}, '%m/%d/%Y') END) AS DATE)")
+
+
+def _num_sql(x: str, integer: bool = False) -> str:
+    """Spaces removed, comma as the point; blank or unreadable is 0; integers truncate."""
+    v = (f"coalesce(try_cast(replace(regexp_replace({x}, '[\\s\\x{{00a0}}\\x{{202f}}]', '', 'g'), ',', '.') "
+         f"AS DECIMAL(38,6)), 0)")
+    return f"CAST(trunc({v}) AS BIGINT)" if integer else f"CAST({v} AS DECIMAL(18,2))"
+
+
+def _cell(name: str) -> str:
+    return f"CASE WHEN list_position(header, '{name}') > 0 THEN coalesce(cells[list_position(header, '{name}')], '') END"
+
+
+#: Data rows of the sales sheets with their export's header, exports missing a required column refused.
+_SHEET_SALES_ROWS = f"""
+SELECT r.export_id, r.row_no, r.exported_at, r.cells, h.header
+FROM sheet_rows r
+JOIN (SELECT export_id, list_transform(cells, lambda c: lower({_trim('c')})) AS header
+      FROM sheet_rows WHERE sheet = 'sales' AND row_no = 0) h USING (export_id)
+WHERE r.sheet = 'sales' AND r.row_no > 0
+  AND list_contains(h.header, 'date') AND list_contains(h.header, 'event_id') AND list_contains(h.header, 'city')
+  AND list_contains(h.header, 'tickets_sold') AND list_contains(h.header, 'revenue')
+"""
+
+#: Typed sales-sheet rows before one row per key is kept.
+TYPED_SHEET_SALES_SQL = f"""
+SELECT * FROM (
+  SELECT export_id, row_no, exported_at,
+         {_date_sql(_cell('date'))} AS sales_date,
+         {_trim(_cell('event_id'))} AS event_id,
+         lower({_trim(_cell('city'))}) AS city,
+         coalesce({_trim(_cell('event_name'))}, '') AS event_name,
+         {_num_sql(_cell('tickets_sold'), True)} AS tickets_sold,
+         {_num_sql(_cell('revenue'))} AS revenue,
+         {_num_sql("coalesce(" + _cell('refunds') + ", '')")} AS refunds,
+         CASE WHEN coalesce(upper({_trim(_cell('currency'))}), '') = '' THEN 'RUB'
+              ELSE upper({_trim(_cell('currency'))}) END AS currency,
+         sha256(concat_ws('|', {_cell('date')}, {_cell('event_id')}, {_cell('city')})) AS dedup_key
+  FROM ({_SHEET_SALES_ROWS}))
+WHERE coalesce(event_id, '') <> '' AND coalesce(city, '') <> '' AND sales_date IS NOT NULL
+"""
+
+#: Current reported sales: per date, event and city the newest export's row.
+CURRENT_SHEET_SALES_SQL = f"""
+SELECT sales_date, event_id, city, event_name, tickets_sold, revenue, refunds, currency, exported_at, dedup_key
+FROM (SELECT *, row_number() OVER (PARTITION BY sales_date, event_id, city
+                                   ORDER BY exported_at DESC, export_id DESC, row_no DESC) AS rn
+      FROM ({TYPED_SHEET_SALES_SQL}))
+WHERE rn = 1
+"""
+
+SALES_BREAKDOWN_SQL = f"""
+SELECT sales_date, city, count(*) AS rows, CAST(sum(tickets_sold) AS BIGINT) AS tickets_sold,
+       CAST(sum(revenue) AS DECIMAL(18,2)) AS gross_revenue,
+       CAST(sum(revenue - refunds) AS DECIMAL(18,2)) AS net_revenue, count(DISTINCT event_id) AS events
+FROM ({CURRENT_SHEET_SALES_SQL}) GROUP BY sales_date, city
+"""
+
+CHECK_RULES_SQL = f"""
+UNPIVOT (
+  SELECT count(*) FILTER (WHERE coalesce(event_id, '') = '' OR coalesce(city, '') = '') AS blank_key,
+         count(*) FILTER (WHERE tickets_sold <= 0) AS nonpositive_tickets,
+         count(*) FILTER (WHERE revenue <= 0) AS nonpositive_revenue,
+         count(*) FILTER (WHERE sales_date = DATE '1970-01-01') AS epoch_date,
+         count(*) FILTER (WHERE sales_date > DATE '2025-12-28') AS future_date,
+         count(*) FILTER (WHERE tickets_sold > 10000) AS tickets_over_10000,
+         count(*) FILTER (WHERE revenue > 1000000) AS revenue_over_1000000,
+         count(*) FILTER (WHERE refunds > revenue) AS refunds_over_revenue
+  FROM ({CURRENT_SHEET_SALES_SQL}))
+ON COLUMNS(*) INTO NAME rule VALUE violations
+"""
+
+SALES_MART_FROM_REPORTS_SQL = f"""
+SELECT sales_date, city, event_id, arg_max(event_name, (exported_at, event_name)) AS event_name,
+       CAST(sum(tickets_sold) AS BIGINT) AS tickets_sold, CAST(sum(revenue) * 100 AS BIGINT) AS revenue,
+       CAST(sum(refunds) * 100 AS BIGINT) AS refunds_amount,
+       CAST(sum(revenue - refunds) * 100 AS BIGINT) AS net_revenue
+FROM ({CURRENT_SHEET_SALES_SQL})
+WHERE sales_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+GROUP BY sales_date, city, event_id
+"""
+
+INSERT_NEW_SHEET_ROWS_SQL = f"""
+SELECT dedup_key, sales_date, event_id, city, tickets_sold, revenue, export_id, row_no
+FROM (SELECT *, row_number() OVER (PARTITION BY dedup_key ORDER BY exported_at, export_id, row_no) AS rn
+      FROM ({TYPED_SHEET_SALES_SQL}))
+WHERE rn = 1
+"""
+
+TYPE_SALES_FEED_SQL = f"""
+SELECT * FROM (
+  SELECT export_id, row_no,
+         CASE WHEN regexp_full_match({_cell('date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime({_cell('date')}, '%Y-%m-%d') AS DATE) END AS event_date,
+         {_trim(_cell('event_id'))} AS event_id,
+         coalesce({_trim(_cell('event_name'))}, '') AS event_name,
+         lower({_trim(_cell('city'))}) AS city,
+         CASE WHEN regexp_full_match({_cell('tickets_sold')}, '-?[0-9]+') THEN try_cast({_cell('tickets_sold')} AS BIGINT) END AS tickets_sold,
+         CASE WHEN regexp_full_match({_cell('revenue')}, '-?[0-9]+(\\.[0-9]+)?')
+              THEN CAST(try_cast({_cell('revenue')} AS DECIMAL(38,6)) AS DECIMAL(18,2)) END AS revenue,
+         CASE WHEN coalesce({_cell('refunds')}, '') = '' THEN CAST(0 AS DECIMAL(18,2))
+              WHEN regexp_full_match({_cell('refunds')}, '-?[0-9]+(\\.[0-9]+)?')
+              THEN CAST(try_cast({_cell('refunds')} AS DECIMAL(38,6)) AS DECIMAL(18,2)) END AS refunds,
+         CASE WHEN coalesce({_trim(_cell('currency'))}, '') = '' THEN 'RUB' ELSE {_trim(_cell('currency'))} END AS currency
+  FROM (SELECT r.export_id, r.row_no, r.cells, h.header FROM sheet_rows r
+        JOIN (SELECT export_id, list_transform(cells, lambda c: lower({_trim('c')})) AS header
+              FROM sheet_rows WHERE sheet = 'sales' AND row_no = 0) h USING (export_id)
+        WHERE r.sheet = 'sales' AND r.row_no > 0))
+WHERE event_date IS NOT NULL AND tickets_sold IS NOT NULL AND revenue IS NOT NULL AND refunds IS NOT NULL
+"""
+
+ORACLE_SQL.update({
+    "ingest_sheet_sales": CURRENT_SHEET_SALES_SQL,
+    "sales_breakdown": SALES_BREAKDOWN_SQL,
+    "check_rules": CHECK_RULES_SQL,
+    "sales_mart_from_reports": SALES_MART_FROM_REPORTS_SQL,
+    "insert_new_sheet_rows": INSERT_NEW_SHEET_ROWS_SQL,
+    "type_sales_feed": TYPE_SALES_FEED_SQL,
+})

@@ -38,10 +38,11 @@ def _new_rows(batch: DataFrame, out_path: str) -> DataFrame:
     first = first.select(*INTAKE_KEYS, "r.*")
     spark = batch.sparkSession
     if W.table_exists(spark, out_path):
-        # Only emitted keys that occur in this batch are needed; the batch's keys are bounded by
-        # the trigger size, so they are broadcast and the stored table is filtered where it lies.
+        # Only emitted keys that occur in this batch are needed. The batch is small next to the
+        # stored table, so adaptive execution broadcasts its keys after measuring them and
+        # falls back to a shuffle join when a batch is large.
         seen = spark.read.parquet(out_path).select(*INTAKE_KEYS)
-        seen = seen.join(F.broadcast(first.select(*INTAKE_KEYS)), INTAKE_KEYS, "left_semi")
+        seen = seen.join(first.select(*INTAKE_KEYS), INTAKE_KEYS, "left_semi")
         first = first.join(seen, INTAKE_KEYS, "left_anti")
     return first.select(*INTAKE_COLUMNS)
 
