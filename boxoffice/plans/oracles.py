@@ -318,3 +318,63 @@ ORACLE_SQL.update({
     "insert_new_sheet_rows": INSERT_NEW_SHEET_ROWS_SQL,
     "type_sales_feed": TYPE_SALES_FEED_SQL,
 })
+
+
+_UTM_CONTENT = "^([A-Za-zА-Яа-яЁё-]+)_([0-9]{2})_([0-9]{2})$"
+
+
+def _decoded_city_sql(content: str) -> str:
+    """Canonical city of a valid ``city_dd_mm`` tag ('' when invalid), via the alias table."""
+    t = _trim(content)
+    letters = f"regexp_extract({t}, '{_UTM_CONTENT}', 1)"
+    clean = f"regexp_replace(lower({_trim(letters)}), '[^\\p{{L}}\\p{{Nd}}_-]', '', 'g')"
+    day = f"try_cast(regexp_extract({t}, '{_UTM_CONTENT}', 2) AS INTEGER)"
+    month = f"try_cast(regexp_extract({t}, '{_UTM_CONTENT}', 3) AS INTEGER)"
+    valid = f"(regexp_matches({t}, '{_UTM_CONTENT}') AND {day} BETWEEN 1 AND 31 AND {month} BETWEEN 1 AND 12)"
+    return (f"CASE WHEN {valid} THEN coalesce((SELECT a.city FROM city_aliases a WHERE lower(a.alias) = {clean}), {clean}) "
+            f"ELSE '' END"), f"CASE WHEN {valid} THEN {day} ELSE 0 END", f"CASE WHEN {valid} THEN {month} ELSE 0 END"
+
+
+_F = "string_split(regexp_replace(line, '[\\r\\n]+$', ''), '\t')"
+
+_DIRECT_LINES = f"""
+SELECT report_id, account, fetched_at, len(f) AS n,
+       CASE WHEN regexp_full_match(trim(f[1]), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN CAST(try_strptime(trim(f[1]), '%Y-%m-%d') AS DATE) END AS stat_date,
+       CASE WHEN regexp_full_match(trim(f[2]), '[0-9]+') THEN try_cast(trim(f[2]) AS BIGINT) END AS campaign_id,
+       CASE WHEN regexp_full_match(trim(f[3]), '[0-9]+') THEN try_cast(trim(f[3]) AS BIGINT) END AS ad_group_id,
+       CASE WHEN regexp_full_match(trim(f[4]), '[0-9]+') THEN try_cast(trim(f[4]) AS BIGINT) END AS ad_id,
+       CASE WHEN regexp_full_match(trim(f[5]), '[0-9]+') THEN try_cast(trim(f[5]) AS BIGINT) END AS impressions,
+       CASE WHEN regexp_full_match(trim(f[6]), '[0-9]+') THEN try_cast(trim(f[6]) AS BIGINT) END AS clicks,
+       CASE WHEN regexp_full_match(trim(f[7]), '-?[0-9]+(\\.[0-9]+)?')
+            THEN CAST(try_cast(trim(f[7]) AS DECIMAL(38,6)) AS DECIMAL(18,2)) END AS spend,
+       coalesce(trim(f[8]), '') AS utm_source, coalesce(trim(f[9]), '') AS utm_medium,
+       coalesce(trim(f[10]), '') AS utm_campaign, coalesce(trim(f[11]), '') AS utm_content,
+       coalesce(trim(f[12]), '') AS utm_term
+FROM (SELECT *, {_F} AS f FROM ad_report_lines WHERE line_no > 0)
+"""
+
+_DIRECT_PER_REPORT = f"""
+SELECT stat_date, account, campaign_id, ad_group_id, ad_id, fetched_at, report_id,
+       CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+       CAST(sum(spend) AS DECIMAL(18,2)) AS spend, max(utm_source) AS utm_source, max(utm_medium) AS utm_medium,
+       max(utm_campaign) AS utm_campaign, max(utm_content) AS utm_content, max(utm_term) AS utm_term
+FROM ({_DIRECT_LINES})
+WHERE n = 12 AND stat_date IS NOT NULL AND campaign_id IS NOT NULL AND ad_group_id IS NOT NULL
+  AND ad_id IS NOT NULL AND impressions IS NOT NULL AND clicks IS NOT NULL AND spend IS NOT NULL
+GROUP BY stat_date, account, campaign_id, ad_group_id, ad_id, fetched_at, report_id
+"""
+
+_CITY, _DAY, _MONTH = _decoded_city_sql("utm_content")
+
+INGEST_DIRECT_REPORTS_SQL = f"""
+SELECT stat_date, 'direct' AS network, account, campaign_id, ad_group_id, ad_id, impressions, clicks, spend,
+       utm_source, utm_medium, utm_campaign, utm_content, utm_term,
+       {_CITY} AS utm_city, {_DAY} AS utm_day, {_MONTH} AS utm_month
+FROM (SELECT *, row_number() OVER (PARTITION BY stat_date, account, campaign_id, ad_group_id, ad_id
+                                   ORDER BY fetched_at DESC, report_id DESC) AS rn
+      FROM ({_DIRECT_PER_REPORT}))
+WHERE rn = 1
+"""
+
+ORACLE_SQL["ingest_direct_reports"] = INGEST_DIRECT_REPORTS_SQL
