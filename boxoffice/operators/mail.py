@@ -182,9 +182,12 @@ def _header_value(target: str) -> Column:
     return F.coalesce(*picks)
 
 
-def ingest_mail_reports(messages: DataFrame) -> DataFrame:
-    """Latest mailed sales per event date, city and event name; the newest message wins."""
-    rows = mail_table_rows(messages)
+def ingest_mail_reports(messages: DataFrame, table_rows: DataFrame | None = None) -> DataFrame:
+    """Latest mailed sales per event date, city and event name; the newest message wins.
+
+    ``table_rows`` may hold :func:`mail_table_rows` already extracted from ``messages``.
+    """
+    rows = mail_table_rows(messages) if table_rows is None else table_rows
     cur = strip(_header_value("currency"))
     typed = rows.select(
         "msg_id", "received_at", "internal_date", "table_no", "row_no",

@@ -9,12 +9,11 @@ from boxoffice.operators import ads as A
 from boxoffice.operators import bi as B
 from boxoffice.operators import changes as C
 from boxoffice.operators import marketing as M
-from boxoffice.operators import orders as O
 from boxoffice.operators import sales as S
 from boxoffice.operators.dimensions import normalize_events
 from boxoffice.operators.cityguess import infer_ad_city as _infer_ad_city
 from boxoffice.plans import defaults as P
-from boxoffice.plans.orders import current_copies, sales_rows
+from boxoffice.plans.orders import sales_rows
 from boxoffice.plans.changes import sales_mart
 from boxoffice.sources.derived import derived_table
 from boxoffice.sources.tables import Tables
@@ -32,6 +31,12 @@ def direct_facts(t: Tables) -> DataFrame:
                          lambda: A.ingest_direct_reports(t.ad_report_lines, t.city_aliases))
 
 
+def ad_change_rows(t: Tables) -> DataFrame:
+    """Always-UPSERT ad change rows of every fetched day, derived once per input snapshot."""
+    return derived_table(t.spark, "ad_change_rows", [t.path("ad_stats"), t.path("ad_catalog")],
+                         lambda: A.ad_stats_to_changes(t.ad_stats, t.ad_catalog))
+
+
 _vk = vk_facts
 _direct = direct_facts
 
@@ -66,8 +71,9 @@ def infer_ad_city(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capture_ad_changes(spark: SparkSession, root: str, as_of=P.AS_OF_DATE, watermark=None) -> DataFrame:
-    t = Tables(spark, root)
-    return A.capture_ad_changes(t.ad_stats, t.ad_catalog, as_of, watermark)
+    start, end = A.ad_capture_window(as_of, watermark)
+    rows = ad_change_rows(Tables(spark, root))
+    return rows.filter(F.col("stat_date").between(F.lit(start), F.lit(end))).select(*A.AD_CHANGE_COLUMNS)
 
 
 def _ads_mart(t: Tables) -> DataFrame:
@@ -83,7 +89,7 @@ def refresh_ads_mart(spark: SparkSession, root: str, as_of=P.AS_OF_DATE, days: i
     """Refresh of an ads mart last built from the changes loaded before ``as_of - days``."""
     import datetime as dt
     t = Tables(spark, root)
-    changes = A.ad_stats_to_changes(t.ad_stats, t.ad_catalog)
+    changes = ad_change_rows(t)
     built_at = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
     stale = A.ad_mart_rows(changes.filter(F.col("_loaded_at") < F.lit(built_at).cast("timestamp_ntz")), t.city_aliases)
     return A.refresh_ads_mart(changes, stale, t.city_aliases, as_of, days)

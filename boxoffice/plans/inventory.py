@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxoffice.operators import dimensions as D
 from boxoffice.operators import inventory as INV
-from boxoffice.operators import orders as O
 from boxoffice.operators import sales as S
 from boxoffice.operators import sheets as SH
 from boxoffice.plans import defaults as P

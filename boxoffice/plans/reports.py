@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxoffice.operators import mail as ML
 from boxoffice.operators import sheets as SH
 from boxoffice.plans import defaults as P
+from boxoffice.sources.derived import derived_table
 from boxoffice.sources.tables import Tables
 
 
@@ -44,14 +45,24 @@ def sales_mart_from_reports(spark: SparkSession, root: str, start=P.RANGE_START,
     return SH.sales_mart_from_reports(SH.current_sheet_sales(Tables(spark, root).sheet_rows), start, end)
 
 
+def extracted_mail_rows(t: Tables) -> DataFrame:
+    """Table rows of every mailed report, extracted once per snapshot of the messages and shared."""
+    return derived_table(t.spark, "mail_table_rows", [t.path("mail_messages")],
+                         lambda: ML.mail_table_rows(t.mail_messages))
+
+
+def mail_reports(t: Tables) -> DataFrame:
+    return ML.ingest_mail_reports(t.mail_messages, extracted_mail_rows(t))
+
+
 def mail_table_rows(spark: SparkSession, root: str) -> DataFrame:
-    return ML.mail_table_rows(Tables(spark, root).mail_messages).drop("internal_date")
+    return extracted_mail_rows(Tables(spark, root)).drop("internal_date")
 
 
 def ingest_mail_reports(spark: SparkSession, root: str) -> DataFrame:
-    return ML.ingest_mail_reports(Tables(spark, root).mail_messages)
+    return mail_reports(Tables(spark, root))
 
 
 def combined_sales(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return ML.combined_sales(ML.ingest_mail_reports(t.mail_messages), SH.current_sheet_sales(t.sheet_rows))
+    return ML.combined_sales(mail_reports(t), SH.current_sheet_sales(t.sheet_rows))

@@ -9,7 +9,6 @@ idempotent: a replayed batch id overwrites its own output instead of adding to i
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
