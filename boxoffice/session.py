@@ -13,7 +13,7 @@ LOCAL_ZONE = "Europe/Moscow"
 
 
 def build_session(app: str = "boxoffice", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the settings the jobs rely on.
 
     The session zone is pinned to UTC so that no expression depends on the machine's zone;
@@ -33,6 +33,8 @@ def build_session(app: str = "boxoffice", master: str | None = None,
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
@@ -46,7 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not path:
         path = tempfile.mkdtemp(prefix="boxoffice-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
