@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from boxoffice.functions.keys import sha256_key
 from boxoffice.functions.numbers import MONEY, clean_report_number
 from boxoffice.functions.text import blank, lower_strip, strip
 from boxoffice.functions.times import clean_date, utc_millis_to_local
@@ -200,11 +201,24 @@ def ingest_mail_reports(messages: DataFrame, table_rows: DataFrame | None = None
         F.substring(F.when(blank(cur), F.lit("RUB")).otherwise(cur), 1, 8).alias("currency"))
     typed = typed.filter(F.col("event_date").isNotNull() & ~blank(F.col("city")))
     order = [F.col("internal_date").try_cast("bigint"), "table_no", "row_no"]
-    latest = latest_rows(typed, ["event_date", "city", "event_name"], order)
+    distinct = dedupe_by_content(typed, order)
+    latest = latest_rows(distinct, ["event_date", "city", "event_name"], order)
     return latest.select("event_date", "city", "event_name", "tickets_sold", "revenue", "refunds",
                          "currency", "msg_id", "received_at")
 
 
+def dedupe_by_content(rows: DataFrame, order) -> DataFrame:
+    """Keep the last of identical report rows.
+
+    Identity is the date, lower-cased event name and city, the three measures and the
+    currency, hashed into one key; the last copy by ``order`` is kept.
+    """
+    key = sha256_key(F.col("event_date"), F.lower("event_name"), F.lower("city"), F.col("tickets_sold"),
+                     F.col("revenue"), F.col("refunds"), F.col("currency"))
+    keyed = rows.withColumn("_content_key", key)
+    return latest_rows(keyed, ["_content_key"], order).drop("_content_key")
+
+
 def combined_sales(mail: DataFrame, sheet: DataFrame) -> DataFrame:
     """Mailed and sheet-reported sales stacked in one shape with net revenue."""
     cols = ["source", "event_date", "city", "event_name", "tickets_sold", "revenue", "refunds",

@@ -177,6 +177,7 @@ SELECT 'overall', max(last_load), max(hours),
 ORACLE_SQL: dict[str, str] = {
     "resolve_order_changes": RESOLVE_ORDER_CHANGES_SQL,
     "rebuild_sales_mart": REBUILD_SALES_MART_SQL,
+    "sales_mart_total": SALES_MART_SQL,
     "capture_order_changes": CAPTURE_ORDER_CHANGES_SQL,
     "expire_staging_rows": EXPIRE_STAGING_ROWS_SQL,
     "sales_by_city_30d": SALES_BY_CITY_30D_SQL,
