@@ -191,13 +191,16 @@ AD_CHANGE_COLUMNS = ["stat_date", "city", "campaign_id", "ad_id", "impressions",
 
 
 def ad_stats_to_changes(stats: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Always-UPSERT change rows per ad and day; city is the link's utm_content or ``unknown``."""
+    """Always-UPSERT change rows per ad and day; city is the link's utm_content or ``unknown``.
+
+    The campaign id is the catalog's, as text ('' when the ad has none).
+    """
     ads = latest_catalog(catalog).select("ad_id", F.col("campaign_id").alias("_cat_campaign"), "utm_content")
     rows = vk_day_rows(stats).join(ads, "ad_id", "left")
     city = lower_strip(F.col("utm_content"))
     return rows.select(
         "stat_date", F.when(F.coalesce(city, F.lit("")) == "", F.lit("unknown")).otherwise(city).alias("city"),
-        F.coalesce(F.col("_cat_campaign"), F.col("ad_id")).cast("string").alias("campaign_id"),
+        F.coalesce(F.col("_cat_campaign").cast("string"), F.lit("")).alias("campaign_id"),
         F.col("ad_id").cast("string").alias("ad_id"), "impressions", "clicks", "spend",
         F.lit("UPSERT").alias("_op"), epoch_millis(F.col("fetched_at")).alias("_ver"),
         F.col("fetched_at").alias("_loaded_at"))
