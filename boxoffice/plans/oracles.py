@@ -379,3 +379,215 @@ WHERE rn = 1
 """
 
 ORACLE_SQL["ingest_direct_reports"] = INGEST_DIRECT_REPORTS_SQL
+
+
+
+def _link_tag_sql(url: str, tag: str) -> str:
+    """First non-blank percent-decoded value of query parameter ``tag`` ('' when none)."""
+    q = f"regexp_extract({url}, '^[^?#]*\\?([^#]*)', 1)"
+    value = ("CASE WHEN strpos(p, '=') > 0 THEN " + _trim("url_decode(replace(substr(p, strpos(p, '=') + 1), '+', '%20'))")
+             + " ELSE '' END")
+    return (f"coalesce(list_filter(list_transform(list_filter(string_split({q}, '&'), lambda p: split_part(p, '=', 1) = '{tag}'), "
+            f"lambda p: {value}), lambda v: v <> '')[1], '')")
+
+
+_TAGS = ["utm_source", "utm_medium", "utm_campaign", "utm_content", "utm_term"]
+
+#: The newest catalog row per ad (ties: greatest link) with its link tags.
+LATEST_CATALOG_SQL = f"""
+SELECT ad_id, campaign_id, campaign_name, name, link_url, {", ".join(f"{_link_tag_sql('link_url', t)} AS {t}" for t in _TAGS)}
+FROM (SELECT *, row_number() OVER (PARTITION BY ad_id ORDER BY fetched_at DESC, link_url DESC NULLS LAST) AS rn
+      FROM ad_catalog) WHERE rn = 1
+"""
+
+_VK_DAYS = f"""
+SELECT ad_id, account, fetched_at,
+       coalesce(CASE WHEN regexp_full_match({_trim('s.day')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                     THEN CAST(try_strptime({_trim('s.day')}, '%Y-%m-%d') AS DATE) END,
+                CASE WHEN regexp_full_match({_trim('s.day')}, '[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{4}}')
+                     THEN CAST(try_strptime({_trim('s.day')}, '%d.%m.%Y') AS DATE) END) AS stat_date,
+       CASE WHEN coalesce({_trim('s.spent')}, '') = '' THEN CAST(0 AS DECIMAL(18,2))
+            ELSE CAST(try_cast({_trim('s.spent')} AS DECIMAL(38,6)) AS DECIMAL(18,2)) END AS spend,
+       coalesce(s.clicks, 0) AS clicks, coalesce(s.impressions, 0) AS impressions
+FROM (SELECT ad_id, account, fetched_at, unnest(stats) AS s FROM ad_stats)
+"""
+
+_VK_DAY_ROWS = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY ad_id, stat_date
+                               ORDER BY fetched_at DESC, spend DESC, clicks DESC, impressions DESC) AS rn
+  FROM ({_VK_DAYS}) WHERE stat_date IS NOT NULL AND spend IS NOT NULL)
+WHERE rn = 1
+"""
+
+_VK_CITY, _VK_DAY, _VK_MONTH = _decoded_city_sql("coalesce(c.utm_content, '')")
+
+INGEST_VK_AD_STATS_SQL = f"""
+SELECT d.stat_date, 'vk' AS network, d.account, coalesce(c.campaign_id, d.ad_id) AS campaign_id,
+       d.ad_id AS ad_group_id, d.ad_id, coalesce(c.name, '') AS ad_name, coalesce(c.campaign_name, '') AS campaign_name,
+       CAST(d.impressions AS BIGINT) AS impressions, CAST(d.clicks AS BIGINT) AS clicks, d.spend,
+       {", ".join(f"coalesce(c.{t}, '') AS {t}" for t in _TAGS)},
+       {_VK_CITY} AS utm_city, {_VK_DAY} AS utm_day, {_VK_MONTH} AS utm_month
+FROM ({_VK_DAY_ROWS}) d LEFT JOIN ({LATEST_CATALOG_SQL}) c ON c.ad_id = d.ad_id
+"""
+
+_ALIAS_CITY = "coalesce((SELECT a.city FROM city_aliases a WHERE lower(a.alias) = lower({x})), lower({x}))"
+
+
+def _alias_city(x: str) -> str:
+    return _ALIAS_CITY.format(x=_trim(x))
+
+
+_ADS_MART_ALL = f"""
+SELECT stat_date, city, CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+       CAST(sum(spend) * 100 AS BIGINT) AS spend
+FROM (SELECT *, {_alias_city("CASE WHEN coalesce(" + _trim('utm_city') + ", '') = '' THEN 'unknown' ELSE utm_city END")} AS city
+      FROM ({INGEST_VK_AD_STATS_SQL}))
+GROUP BY stat_date, city
+"""
+
+ADS_MART_SQL = f"SELECT * FROM ({_ADS_MART_ALL}) WHERE stat_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'"
+
+BI_ADS_DAILY_SQL = f"""
+SELECT stat_date, lower({_trim('city')}) AS city, CAST(sum(impressions) AS BIGINT) AS impressions,
+       CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(spend) / 100 AS DECIMAL(18,2)) AS spend
+FROM ({_ADS_MART_ALL}) GROUP BY 1, 2
+"""
+
+
+def _div(n: str, d: str) -> str:
+    return f"CASE WHEN {d} = 0 OR {d} IS NULL THEN NULL ELSE CAST({n} AS DOUBLE) / CAST({d} AS DOUBLE) END"
+
+
+ROI_BY_CITY_SQL = f"""
+SELECT s.d, s.city, s.net_revenue, s.tickets_sold, coalesce(a.spend, 0) AS spend, coalesce(a.clicks, 0) AS clicks,
+       coalesce({_div('s.net_revenue', 'coalesce(a.spend, 0)')}, 0.0) AS roas,
+       coalesce({_div('coalesce(a.spend, 0)', 'coalesce(a.clicks, 0)')}, 0.0) AS cpc,
+       coalesce({_div('coalesce(a.spend, 0)', 's.tickets_sold')}, 0.0) AS cpt
+FROM (SELECT event_date AS d, city, CAST(sum(net_revenue) AS BIGINT) AS net_revenue,
+             CAST(sum(tickets_sold) AS BIGINT) AS tickets_sold FROM ({SALES_MART_SQL}) GROUP BY 1, 2) s
+LEFT JOIN (SELECT stat_date AS d, city, CAST(sum(spend) AS BIGINT) AS spend, CAST(sum(clicks) AS BIGINT) AS clicks
+           FROM ({_ADS_MART_ALL}) GROUP BY 1, 2) a ON a.d = s.d AND a.city = s.city
+"""
+
+ROI_DAILY_SQL = f"""
+SELECT d, city, tickets_sold, net_revenue, impressions, clicks, spend,
+       coalesce({_div('net_revenue', 'spend')}, 0.0) AS roas, {_div('spend', 'clicks')} AS cpc,
+       {_div('spend', 'tickets_sold')} AS cpt, loaded_ver
+FROM (
+  SELECT coalesce(s.d, a.d) AS d, coalesce(s.city, a.city) AS city,
+         coalesce(s.tickets_sold, 0) AS tickets_sold, coalesce(s.net_revenue, 0) AS net_revenue,
+         coalesce(a.impressions, 0) AS impressions, coalesce(a.clicks, 0) AS clicks,
+         coalesce(a.spend, 0) AS spend, s.loaded_ver
+  FROM (SELECT event_date AS d, city, CAST(sum(tickets_sold) AS BIGINT) AS tickets_sold,
+               CAST(sum(net_revenue) AS DECIMAL(18,2)) AS net_revenue, max(last_ver) AS loaded_ver
+        FROM ({BI_SALES_DAILY_SQL}) GROUP BY 1, 2) s
+  FULL OUTER JOIN (SELECT stat_date AS d, city, CAST(sum(impressions) AS BIGINT) AS impressions,
+                          CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(spend) AS DECIMAL(18,2)) AS spend
+                   FROM ({BI_ADS_DAILY_SQL}) GROUP BY 1, 2) a
+  ON s.d = a.d AND s.city = a.city)
+"""
+
+KPI_SUMMARY_SQL = f"""
+SELECT CAST(sum(tickets_sold) AS BIGINT) AS tickets_sold, CAST(sum(net_revenue) AS DECIMAL(18,2)) AS net_revenue,
+       CAST(sum(spend) AS DECIMAL(18,2)) AS spend, CAST(sum(clicks) AS BIGINT) AS clicks,
+       {_div('sum(net_revenue)', 'sum(spend)')} AS roas, {_div('sum(spend)', 'sum(clicks)')} AS cpc,
+       {_div('sum(spend)', 'sum(tickets_sold)')} AS cpt, {_div('sum(net_revenue)', 'sum(tickets_sold)')} AS avg_ticket,
+       count(DISTINCT city) AS cities
+FROM ({ROI_DAILY_SQL})
+"""
+
+CITY_SCORECARD_SQL = f"""
+SELECT city, CAST(sum(net_revenue) AS DECIMAL(18,2)) AS net_revenue, CAST(sum(spend) AS DECIMAL(18,2)) AS spend,
+       CAST(sum(tickets_sold) AS BIGINT) AS tickets_sold, CAST(sum(clicks) AS BIGINT) AS clicks,
+       CAST(sum(impressions) AS BIGINT) AS impressions, avg(roas) AS avg_roas, avg(cpc) AS avg_cpc, avg(cpt) AS avg_cpt
+FROM ({ROI_DAILY_SQL}) GROUP BY city
+"""
+
+TOP_CITIES_BY_REVENUE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY net_revenue DESC, city) AS INTEGER) AS rank, city, net_revenue
+FROM ({CITY_SCORECARD_SQL}) ORDER BY rank LIMIT 20
+"""
+
+_CITY_ROAS = f"""
+SELECT city, {_div('sum(net_revenue)', 'sum(spend)')} AS roas FROM ({ROI_DAILY_SQL})
+GROUP BY city HAVING sum(spend) > 0
+"""
+
+BEST_ROAS_CITIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY roas DESC, city) AS INTEGER) AS rank, city, roas FROM ({_CITY_ROAS})
+ORDER BY rank LIMIT 10
+"""
+
+WORST_ROAS_CITIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY roas, city) AS INTEGER) AS rank, city, roas FROM ({_CITY_ROAS})
+ORDER BY rank LIMIT 10
+"""
+
+QUERY_ROI_DATASET_SQL = f"""
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, city, CAST(sum(tickets_sold) AS BIGINT) AS tickets_sold,
+       CAST(sum(net_revenue) AS DECIMAL(18,2)) AS net_revenue, CAST(sum(impressions) AS BIGINT) AS impressions,
+       CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(spend) AS DECIMAL(18,2)) AS spend,
+       avg(roas) AS roas, avg(cpc) AS cpc, avg(cpt) AS cpt
+FROM ({ROI_DAILY_SQL}) GROUP BY 1, 2
+"""
+
+DERIVED_METRICS_DAILY_SQL = f"""
+SELECT d, city, tickets_sold, net_revenue, impressions, clicks, spend,
+       {_div('net_revenue', 'tickets_sold')} AS avg_ticket, {_div('clicks * 100', 'impressions')} AS ctr_pct,
+       {_div('spend', 'clicks')} AS cpc2, {_div('spend * 1000', 'impressions')} AS cpm,
+       CAST(net_revenue - spend AS DECIMAL(18,2)) AS profit,
+       {_div('(net_revenue - spend) * 100', 'net_revenue')} AS margin_pct,
+       {_div('tickets_sold * 100', 'clicks')} AS conversion_pct
+FROM ({ROI_DAILY_SQL})
+"""
+
+_FACTS = f"""
+SELECT stat_date, network, utm_source, utm_medium, utm_campaign, utm_content, utm_term, spend, clicks, impressions
+FROM ({INGEST_VK_AD_STATS_SQL})
+UNION ALL
+SELECT stat_date, network, utm_source, utm_medium, utm_campaign, utm_content, utm_term, spend, clicks, impressions
+FROM ({INGEST_DIRECT_REPORTS_SQL})
+"""
+
+MARKETING_COSTS_SQL = f"""
+SELECT stat_date, network, utm_source, utm_medium, utm_campaign, utm_content, utm_term,
+       CAST(sum(spend) AS DECIMAL(18,2)) AS spend, CAST(sum(clicks) AS BIGINT) AS clicks,
+       CAST(sum(impressions) AS BIGINT) AS impressions
+FROM ({_FACTS}) GROUP BY ALL
+"""
+
+MARKETING_DAILY_SQL = f"""
+SELECT d, net_revenue, vk_spend, direct_spend, CAST(vk_spend + direct_spend AS DECIMAL(18,2)) AS total_spend,
+       CASE WHEN vk_spend + direct_spend > 0 THEN {_div('net_revenue', 'vk_spend + direct_spend')} END AS romi
+FROM (
+  SELECT s.d, s.net_revenue, coalesce(a.vk, 0) AS vk_spend, coalesce(a.direct, 0) AS direct_spend
+  FROM (SELECT event_date AS d, CAST(sum(net_revenue) AS DECIMAL(18,2)) AS net_revenue FROM ({LIVE_ORDERS_SQL}) GROUP BY 1) s
+  LEFT JOIN (SELECT stat_date AS d, CAST(sum(spend) FILTER (WHERE network = 'vk') AS DECIMAL(18,2)) AS vk,
+                    CAST(sum(spend) FILTER (WHERE network = 'direct') AS DECIMAL(18,2)) AS direct
+             FROM ({_FACTS}) GROUP BY 1) a ON a.d = s.d)
+"""
+
+ROMI_KPI_SQL = f"""
+SELECT d, net_revenue, total_spend, romi,
+       CASE WHEN romi > 1.5 THEN 'green' WHEN romi >= 1 THEN 'yellow' ELSE 'red' END AS status
+FROM ({MARKETING_DAILY_SQL}) WHERE d >= DATE '2025-11-28'
+"""
+
+ORACLE_SQL.update({
+    "ingest_vk_ad_stats": INGEST_VK_AD_STATS_SQL,
+    "ads_mart": ADS_MART_SQL,
+    "bi_ads_daily": BI_ADS_DAILY_SQL,
+    "roi_by_city": ROI_BY_CITY_SQL,
+    "roi_daily": ROI_DAILY_SQL,
+    "kpi_summary": KPI_SUMMARY_SQL,
+    "city_scorecard": CITY_SCORECARD_SQL,
+    "top_cities_by_revenue": TOP_CITIES_BY_REVENUE_SQL,
+    "best_roas_cities": BEST_ROAS_CITIES_SQL,
+    "worst_roas_cities": WORST_ROAS_CITIES_SQL,
+    "query_roi_dataset": QUERY_ROI_DATASET_SQL,
+    "derived_metrics_daily": DERIVED_METRICS_DAILY_SQL,
+    "marketing_costs": MARKETING_COSTS_SQL,
+    "marketing_daily": MARKETING_DAILY_SQL,
+    "romi_kpi": ROMI_KPI_SQL,
+})
