@@ -591,3 +591,33 @@ ORACLE_SQL.update({
     "marketing_daily": MARKETING_DAILY_SQL,
     "romi_kpi": ROMI_KPI_SQL,
 })
+
+
+AD_LINK_UTM_TAGS_SQL = f"""
+SELECT ad_id, fetched_at, link_url, {", ".join(f"{_link_tag_sql('link_url', t)} AS {t}" for t in _TAGS)}
+FROM ad_catalog
+"""
+
+_DEC_CITY, _DEC_DAY, _DEC_MONTH = _decoded_city_sql("utm_content")
+
+DECODE_UTM_CONTENT_SQL = f"""
+SELECT utm_content, {_DEC_CITY} AS utm_city, {_DEC_DAY} AS utm_day, {_DEC_MONTH} AS utm_month,
+       coalesce(regexp_matches({_trim('utm_content')}, '{_UTM_CONTENT}') AND {_DEC_DAY} > 0, false) AS valid
+FROM (SELECT DISTINCT utm_content FROM ({AD_LINK_UTM_TAGS_SQL}) WHERE utm_content IS NOT NULL)
+"""
+
+CAPTURE_AD_CHANGES_SQL = f"""
+SELECT d.stat_date,
+       CASE WHEN coalesce(lower({_trim('c.utm_content')}), '') = '' THEN 'unknown' ELSE lower({_trim('c.utm_content')}) END AS city,
+       coalesce(CAST(c.campaign_id AS VARCHAR), '') AS campaign_id, CAST(d.ad_id AS VARCHAR) AS ad_id,
+       CAST(d.impressions AS BIGINT) AS impressions, CAST(d.clicks AS BIGINT) AS clicks, d.spend,
+       'UPSERT' AS _op, epoch_ms(d.fetched_at) AS _ver
+FROM ({_VK_DAY_ROWS}) d LEFT JOIN ({LATEST_CATALOG_SQL}) c ON c.ad_id = d.ad_id
+WHERE d.stat_date BETWEEN DATE '2025-12-24' AND DATE '2025-12-27'
+"""
+
+ORACLE_SQL.update({
+    "ad_link_utm_tags": AD_LINK_UTM_TAGS_SQL,
+    "decode_utm_content": DECODE_UTM_CONTENT_SQL,
+    "capture_ad_changes": CAPTURE_AD_CHANGES_SQL,
+})
