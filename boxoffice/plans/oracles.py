@@ -621,3 +621,65 @@ ORACLE_SQL.update({
     "decode_utm_content": DECODE_UTM_CONTENT_SQL,
     "capture_ad_changes": CAPTURE_AD_CHANGES_SQL,
 })
+
+
+_ISO_T = "^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?(?:[.,][0-9]+)?\\s*(Z|z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
+_DMY_HM_T = "^([0-9]{1,2})\\.([0-9]{1,2})\\.([0-9]{4})[ T]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?$"
+_DMY_T = "^([0-9]{1,2})\\.([0-9]{1,2})\\.([0-9]{4})$"
+_YMD_T = "^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+
+
+def _moscow_sql(x: str) -> str:
+    """Wall-clock Moscow time of ISO (offset converted, none is UTC), dd.MM.yyyy[ HH:mm[:ss]] or yyyy-MM-dd text."""
+    t = f"trim({x})"
+
+    def g(p, i):
+        return f"regexp_extract({t}, '{p}', {i})"
+
+    def stamp(y, mo, d, h, mi, sec, off):
+        text = (f"concat({y}, '-', lpad({mo}, 2, '0'), '-', lpad({d}, 2, '0'), ' ', lpad({h}, 2, '0'), ':', "
+                f"{mi}, ':', CASE WHEN {sec} = '' THEN '00' ELSE {sec} END, {off})")
+        return f"timezone('Europe/Moscow', try_strptime({text}, '%Y-%m-%d %H:%M:%S%z'))"
+
+    off = g(_ISO_T, 7)
+    off_norm = (f"CASE WHEN {off} IN ('', 'Z', 'z') THEN '+00:00' ELSE "
+                f"regexp_replace(replace({off}, ':', ''), '^([+-][0-9]{{2}})([0-9]{{2}})?$', '\\1:\\2') END")
+    off_fix = f"CASE WHEN length({off_norm}) = 4 THEN {off_norm} || '00' ELSE {off_norm} END"
+    iso = stamp(g(_ISO_T, 1), g(_ISO_T, 2), g(_ISO_T, 3), g(_ISO_T, 4), g(_ISO_T, 5), g(_ISO_T, 6), off_fix)
+    dmy_hm = stamp(g(_DMY_HM_T, 3), g(_DMY_HM_T, 2), g(_DMY_HM_T, 1), g(_DMY_HM_T, 4), g(_DMY_HM_T, 5),
+                   g(_DMY_HM_T, 6), "'+00:00'")
+    dmy = stamp(g(_DMY_T, 3), g(_DMY_T, 2), g(_DMY_T, 1), "'0'", "'00'", "''", "'+00:00'")
+    ymd = stamp(g(_YMD_T, 1), g(_YMD_T, 2), g(_YMD_T, 3), "'0'", "'00'", "''", "'+00:00'")
+    return (f"CASE WHEN regexp_matches({t}, '{_ISO_T}') THEN {iso} "
+            f"WHEN regexp_matches({t}, '{_DMY_HM_T}') THEN {dmy_hm} "
+            f"WHEN regexp_matches({t}, '{_DMY_T}') THEN {dmy} "
+            f"WHEN regexp_matches({t}, '{_YMD_T}') THEN {ymd} END")
+
+
+NORMALIZE_EVENTS_SQL = f"""
+SELECT event_id, coalesce({_trim('name')}, '') AS event_name, coalesce(lower({_trim('city')}), '') AS city,
+       CAST({_moscow_sql('start_date')} AS DATE) AS start_date, CAST({_moscow_sql('finish_date')} AS DATE) AS end_date,
+       CASE WHEN regexp_full_match({_trim('tickets_total')}, '[+-]?[0-9]+') THEN try_cast({_trim('tickets_total')} AS BIGINT) END
+         AS tickets_total
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY fetched_at DESC, name DESC NULLS LAST,
+                                   city DESC NULLS LAST) AS rn
+      FROM event_records WHERE event_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+_CANON = "regexp_replace(lower({x}), '[^\\p{{L}}\\p{{Nd}}_-]', '', 'g')"
+
+EVENT_UTM_CONTENT_SQL = f"""
+SELECT event_id,
+       concat(coalesce((SELECT a.city FROM city_aliases a WHERE lower(a.alias) = {_CANON.format(x=_trim('e.city'))}),
+                       {_CANON.format(x=_trim('e.city'))}),
+              '_', lpad(CAST(day(start_date) AS VARCHAR), 2, '0'), '_', lpad(CAST(month(start_date) AS VARCHAR), 2, '0'))
+         AS utm_content
+FROM ({NORMALIZE_EVENTS_SQL}) e
+WHERE start_date IS NOT NULL AND {_trim('city')} <> ''
+"""
+
+ORACLE_SQL.update({
+    "normalize_events": NORMALIZE_EVENTS_SQL,
+    "event_utm_content": EVENT_UTM_CONTENT_SQL,
+})
