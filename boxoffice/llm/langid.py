@@ -93,7 +93,7 @@ def identify_language(docs: DataFrame, trees: ContextTrees) -> DataFrame:
             known = lettered.to_numpy(zero_copy_only=False).astype(bool) & bool(languages)
             names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
             if known.any():
-                bits = scorer.code_lengths([t for t, ok in zip(texts, known) if ok])
+                bits = np.concatenate([scorer.code_lengths(group) for group in _groups([t for t, ok in zip(texts, known) if ok])])
                 gap = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000))
                 names[known] = np.array(languages, object)[bits.argmin(axis=1)]
                 scores[known] = 1 / gap.sum(axis=1)
@@ -106,6 +106,13 @@ def identify_language(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
+def _groups(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in groups of about ``SLAB`` bytes."""
+    ends = np.cumsum([len(t) for t in texts]) // SLAB
+    for at in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
+        yield texts[at[0]:at[-1] + 1]
+
+
 def _letters_and_gaps(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All texts in one byte array and where each begins.
 
@@ -120,7 +127,8 @@ def _letters_and_gaps(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     keep = ~blank
     keep[1:] |= ~blank[:-1]
     keep[_opening(starts)] = True
-    at = np.cumsum(keep)[starts] - 1
+    at = np.cumsum(np.add.reduceat(keep, starts, dtype=np.int64))
+    at = np.concatenate(([0], at[:-1]))
     return np.where(blank[keep], np.uint8(32), data[keep]), at
 
 
