@@ -66,7 +66,7 @@ def train_trees(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS) ->
                     ["lang", "gram", "n"])
 
     found = rows.select("lang", "text").mapInArrow(run, "lang string, gram long, n long")
-    table = found.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+    table = found.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     if not len(table):
         return ContextTrees((), np.zeros(0, np.int64), np.zeros((0, 0)))
     wide = table.pivot(index="gram", columns="lang", values="n").fillna(0)
