@@ -14,13 +14,8 @@ def clean_city(col: Column) -> Column:
 
 
 def alias_lookup(aliases: DataFrame) -> DataFrame:
-    """The alias table keyed on its lower-cased alias.
-
-    The table has a fixed size and unique aliases, so it is broadcast to every task and the
-    lookup needs no shuffle of the large side.
-    """
-    return F.broadcast(aliases.select(F.lower(F.col("alias")).alias("_alias_key"),
-                                      F.col("city").alias("_alias_city")))
+    """The alias table keyed on its lower-cased alias; the planner broadcasts it while it is small."""
+    return aliases.select(F.lower(F.col("alias")).alias("_alias_key"), F.col("city").alias("_alias_city"))
 
 
 def map_city(df: DataFrame, key: Column, aliases: DataFrame, out: str = "city") -> DataFrame:

@@ -25,7 +25,7 @@ def link_tag(url: Column, tag: str) -> Column:
     values = F.transform(
         F.filter(pairs, lambda p: F.substring_index(p, "=", 1) == tag),
         lambda p: strip(_decode(F.when(F.instr(p, "=") > 0,
-                                       F.substring(p, F.instr(p, "=") + 1, 1 << 20))
+                                       F.substr(p, F.instr(p, "=") + 1))
                                 .otherwise(F.lit("")))))
     first = F.try_element_at(F.filter(values, lambda v: v != ""), F.lit(1))
     return F.coalesce(first, F.lit(""))

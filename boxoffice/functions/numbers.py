@@ -21,8 +21,9 @@ def clean_number(text: Column, as_integer: bool = False) -> Column:
 
 
 def clean_report_number(text: Column, as_integer: bool = False) -> Column:
-    """Mailed-report numbers: also drops currency text and symbols around the digits."""
-    s = F.regexp_replace(text, "[^0-9,.+-]", "")
+    """Mailed-report numbers: also drops currency text, with its full stop, around the digits."""
+    s = F.regexp_replace(text, r"\p{L}+\.?", "")
+    s = F.regexp_replace(s, "[^0-9,.+-]", "")
     s = F.regexp_replace(s, ",", ".")
     val = F.coalesce(s.try_cast("decimal(38,6)"), F.lit(0).cast("decimal(38,6)"))
     return val.cast("bigint") if as_integer else val.cast(MONEY)

@@ -56,7 +56,7 @@ _CASTS = {"tickets_sold": "bigint", "impressions": "bigint", "clicks": "bigint",
           "net_revenue": MONEY, "spend": MONEY, "revenue": MONEY}
 
 
-def _agg(name: str, how: str) -> Column:
+def _agg(name: str, how: str, date_column: str) -> Column:
     c = F.col(name)
     if how == "SUM":
         out = F.sum(c)
@@ -64,7 +64,7 @@ def _agg(name: str, how: str) -> Column:
     if how == "AVG":
         return F.avg(c).cast("double").alias(name)
     if how == "LAST":
-        return F.max(c).alias(name)
+        return F.max_by(c, date_column).alias(name)
     raise ValueError(how)
 
 
@@ -79,7 +79,7 @@ def query_dataset(df: DataFrame, dataset: Dataset, by: Sequence[Column | str], m
         rows = rows.filter(F.col(dataset.date_column) >= F.lit(start))
     if end is not None:
         rows = rows.filter(F.col(dataset.date_column) <= F.lit(end))
-    return rows.groupBy(*by).agg(*[_agg(m, dataset.measures[m]) for m in measures])
+    return rows.groupBy(*by).agg(*[_agg(m, dataset.measures[m], dataset.date_column) for m in measures])
 
 
 def roi_by_month(roi: DataFrame, cities=None, start=None, end=None) -> DataFrame:

@@ -1,56 +1,35 @@
-"""Guessing an ad's city from its tags and names.
-
-The first city-like value among utm_term, utm_campaign, the ad name, the campaign name and the
-catalog's city field is taken, then normalized: lower case, ё folded to е, runs of spaces and
-hyphens collapsed, spaces around hyphens removed, punctuation dropped.
-"""
+"""Guessing an ad's city by looking the words of its tags and names up in the alias table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxoffice.functions.text import lower_strip
+from boxoffice.functions.cities import clean_city
 from boxoffice.operators.ads import vk_day_rows
 
-#: Large cities recognised by name.
-BIG_CITIES = ["москва", "санкт-петербург", "новосибирск", "екатеринбург", "нижний новгород", "казань",
-              "челябинск", "омск", "самара", "ростов-на-дону", "уфа", "красноярск", "воронеж", "пермь",
-              "волгоград"]
-#: Marketing words that are all Cyrillic but are not cities.
-STOP_WORDS = ["реклама", "продвижение", "маркетинг", "продажи", "акция", "скидка"]
-
-_CITY_PATTERNS = ["|".join(BIG_CITIES), r"(?U)город|г\s+\w+", r"[а-яё\-]+\s*\([а-яё\-]+\)"]
-
-
-def city_like(text: Column) -> Column:
-    """True when the text looks like a city name."""
-    s = lower_strip(text)
-    known = F.lit(False)
-    for p in _CITY_PATTERNS:
-        known = known | s.rlike(p)
-    cyrillic = s.rlike(r"^[а-яё\s\-]+$") & ~s.isin(*STOP_WORDS)
-    return F.coalesce((F.length(s) >= 2) & (known | cyrillic), F.lit(False))
-
-
-def normalize_city_text(text: Column) -> Column:
-    s = F.regexp_replace(lower_strip(text), "ё", "е")
-    s = F.regexp_replace(s, r"(?U)\s+", " ")
-    s = F.regexp_replace(s, "-+", "-")
-    s = F.regexp_replace(s, r"(?U)\s*-\s*", "-")
-    s = F.regexp_replace(s, r"(?U)[^\w\s\-]", "")
-    return F.trim(s)
+#: Texts that may name the city, the most telling first.
+PLACES = ["utm_term", "utm_campaign", "name", "campaign_name", "utm_content"]
+#: Most words of a city's name.
+NAME_WORDS = 3
 
 
-def infer_ad_city(catalog: DataFrame, stats: DataFrame) -> DataFrame:
+def infer_ad_city(catalog: DataFrame, stats: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per ad of the catalog (with link tags): the guessed city, lower-cased tags and total spend.
 
-    ``catalog`` is :func:`boxoffice.operators.ads.latest_catalog`.
+    Every run of up to three words is looked up among the aliases and the cities they stand for.
+    The first text with a hit decides; within it the longest name, then the earliest. The city is
+    blank if no text names one. ``catalog`` is :func:`boxoffice.operators.ads.latest_catalog`.
     """
-    candidates = [F.col("utm_term"), F.col("utm_campaign"), F.col("name"), F.col("campaign_name"), F.col("cities")]
-    guess = F.coalesce(*[F.when(city_like(c), normalize_city_text(c)) for c in candidates], F.lit(""))
+    known = aliases.select("city", F.explode(F.array("alias", "city")).alias("name"))
+    known = known.groupBy(clean_city(F.col("name")).alias("phrase")).agg(F.min("city").alias("city")).where("phrase != ''")
+    texts = catalog.select("ad_id", F.posexplode(F.array(*PLACES)).alias("place", "text"))
+    words = texts.select("ad_id", "place", F.split(F.lower("text"), r"[^\p{L}\p{Nd}-]+").alias("words"))
+    starts = words.select("ad_id", "place", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("at"))
+    phrases = starts.select("ad_id", "place", "at", F.explode(F.array(*map(F.lit, range(1, NAME_WORDS + 1)))).alias("n"), "words").select(
+        "ad_id", "place", (-F.col("n")).alias("shorter"), "at", clean_city(F.array_join(F.slice("words", F.col("at"), F.col("n")), "")).alias("phrase"))
+    found = phrases.join(known, "phrase").groupBy("ad_id").agg(F.min(F.struct("place", "shorter", "at", "city"))["city"].alias("city"))
     spend = vk_day_rows(stats).groupBy("ad_id").agg(F.sum("spend").cast("decimal(18,2)").alias("spend"))
-    out = catalog.select("ad_id", F.col("name").alias("ad_name"), F.coalesce("campaign_name", F.lit("")).alias("campaign_name"),
-                         F.lower(F.trim("utm_term")).alias("utm_term"),
-                         F.lower(F.trim("utm_campaign")).alias("utm_campaign"), guess.alias("city"))
-    return out.join(spend, "ad_id", "left").fillna(0, ["spend"])
+    ads = catalog.select("ad_id", F.col("name").alias("ad_name"), F.coalesce("campaign_name", F.lit("")).alias("campaign_name"),
+                         F.lower(F.trim("utm_term")).alias("utm_term"), F.lower(F.trim("utm_campaign")).alias("utm_campaign"))
+    return ads.join(found, "ad_id", "left").fillna("", ["city"]).join(spend, "ad_id", "left").fillna(0, ["spend"])

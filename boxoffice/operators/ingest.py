@@ -67,7 +67,7 @@ def run_ingest(payloads: DataFrame, warehouse: str, as_of: dt.datetime, ver: int
     except Exception as exc:  # the run is logged as failed, then the error propagates
         if not dry_run:
             W.log_run(spark, os.path.join(warehouse, "job_runs"), "ticket_api", run_id, started,
-                      dt.datetime.now(), "error", 0, str(exc)[:500],
+                      dt.datetime.now(), "error", 0, str(exc),
                       json.dumps({"duration": round(time.monotonic() - t0, 3)}))
         raise
     rows = {r["table_name"]: r["rows"] for r in result}

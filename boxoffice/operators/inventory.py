@@ -1,17 +1,15 @@
 """Seat maps and inventory: seat counts, per-event snapshots and sell-through.
 
-Seat maps nest seats under ``zones``, ``seats`` (a list or an object keyed by id), ``offers``
-and ``data``. :func:`count_seats` walks that tree inside each row with built-in higher-order
-functions, one level per projection, keeping each seat's position in document order so that
-the first occurrence of a repeated seat id is the one counted. Object members are read with
-``from_json`` into ``map<string,string>``, which keeps document order. The walk goes to a
-declared depth and fails loudly on a deeper map rather than undercounting it.
+Seat maps nest seats under ``zones``, ``seats``, ``offers`` and ``data`` to any depth. Each map is
+parsed once and walked by a small Python function over Arrow batches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,81 +19,54 @@ from boxoffice.operators import orders as O
 from boxoffice.operators.dimensions import normalize_events
 from boxoffice.operators.versions import latest_rows
 
-#: Deepest nesting level of seat-map trees that the walk unrolls.
-MAX_SEAT_DEPTH = 12
-
-_NODE = "ARRAY<STRUCT<path: ARRAY<INT>, s: STRING>>"
-_FREE_TEXTS = "('true', '1', 'True')"
-
-
-def _children(n: str) -> str:
-    """Child nodes of node ``n`` (a struct of path and JSON text), in document order."""
-    def of_object(m):
-        def listed(slot, key, allow_object):
-            v = f"{m}['{key}']"
-            elems = f"from_json({v}, 'array<string>')"
-            vals = f"map_values(from_json({v}, 'map<string,string>'))"
-            src = (f"CASE WHEN ltrim({v}) LIKE '[%' THEN {elems} "
-                   + (f"WHEN ltrim({v}) LIKE '{{%' THEN {vals} " if allow_object else "")
-                   + "END")
-            return (f"coalesce(transform({src}, (e, i) -> named_struct('path', concat({n}.path, array({slot}, i)), 's', e)), "
-                    f"CAST(array() AS {_NODE}))")
-        data = (f"CASE WHEN ltrim({m}['data']) LIKE '{{%' OR ltrim({m}['data']) LIKE '[%' "
-                f"THEN array(named_struct('path', concat({n}.path, array(3)), 's', {m}['data'])) "
-                f"ELSE CAST(array() AS {_NODE}) END")
-        return f"concat({listed(0, 'zones', False)}, {listed(1, 'seats', True)}, {listed(2, 'offers', True)}, {data})"
-
-    as_list = (f"coalesce(transform(from_json({n}.s, 'array<string>'), (e, i) -> "
-               f"named_struct('path', concat({n}.path, array(i)), 's', e)), CAST(array() AS {_NODE}))")
-    as_object = J.let(f"from_json({n}.s, 'map<string,string>')",
-                      lambda m: f"coalesce({of_object(m)}, CAST(array() AS {_NODE}))")
-    return (f"CASE WHEN ltrim({n}.s) LIKE '[%' THEN {as_list} "
-            f"WHEN ltrim({n}.s) LIKE '{{%' THEN {as_object} ELSE CAST(array() AS {_NODE}) END")
-
-
-def _seat(n: str) -> str:
-    """The seat a node describes (path, id, free), or NULL when it is not a seat."""
-    def body(m):
-        is_seat = (f"(map_contains_key({m}, 'seat_id') OR map_contains_key({m}, 'available') "
-                   f"OR map_contains_key({m}, 'admission'))")
-        free = " OR ".join(f"coalesce({m}['{k}'] IN {_FREE_TEXTS}, false)" for k in ("available", "admission", "is_free"))
-        return (f"CASE WHEN {m} IS NOT NULL AND {is_seat} THEN named_struct("
-                f"'id', coalesce({m}['seat_id'], {m}['id']), 'path', {n}.path, 'free', {free}) END")
-    return (f"CASE WHEN ltrim({n}.s) LIKE '{{%' THEN "
-            f"{J.let(f'from_json({n}.s, ' + chr(39) + 'map<string,string>' + chr(39) + ')', body)} END")
+_FREE = (True, 1, "1", "true", "True")
+
+
+def seat_counts(payload: str | None) -> tuple[int, int]:
+    """Seats and free seats of one map, walked in document order with a stack of its own."""
+    try:
+        waiting = [json.loads(payload or "null")]
+    except ValueError:
+        return 0, 0
+    seen: set[str] = set()
+    total = free = 0
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, list):
+            waiting += reversed(node)
+        if not isinstance(node, dict):
+            continue
+        if not {"seat_id", "available", "admission"}.isdisjoint(node):
+            seat = node.get("seat_id") if node.get("seat_id") is not None else node.get("id")
+            name = seat if isinstance(seat, str) or seat is None else json.dumps(seat)
+            if name is None or name not in seen:
+                total += 1
+                free += any(node.get(k) in _FREE for k in ("available", "admission", "is_free"))
+            seen.add(name)
+        zones, seats, offers, data = map(node.get, ("zones", "seats", "offers", "data"))
+        below = [data if isinstance(data, (list, dict)) else None,
+                 list(offers.values()) if isinstance(offers, dict) else None,
+                 list(seats.values()) if isinstance(seats, dict) else seats,
+                 zones if isinstance(zones, list) else None]
+        waiting += [part for part in below if isinstance(part, (list, dict))]
+    return total, free
 
 
 def count_seats(maps: DataFrame, payload: str = "payload") -> DataFrame:
-    """Adds ``seats_total`` and ``seats_free`` for each seat-map payload.
+    """Adds ``seats_total`` and ``seats_free`` for each seat-map payload, however deep it nests.
 
     A list walks each element; an object is a seat when it has ``seat_id``, ``available`` or
-    ``admission``, and its ``zones``, ``seats``, ``offers`` and ``data`` are walked, in that
-    order. The first occurrence of a seat id counts; seats without an id all count. A seat is
-    free when ``available``, ``admission`` or ``is_free`` is true, 1, "1", "true" or "True".
+    ``admission``, and its ``zones`` (a list), ``seats`` (a list or an object's values), ``offers``
+    (an object's values) and ``data`` are walked, in that order. The first occurrence of a seat id
+    counts; seats without an id all count. A seat is free when ``available``, ``admission`` or
+    ``is_free`` is true, 1, "1", "true" or "True". An empty or unreadable payload has no seats.
     """
-    cols = maps.columns
-    df = maps.withColumn("_nodes", F.expr(
-        f"CASE WHEN {payload} IS NULL THEN CAST(array() AS {_NODE}) "
-        f"ELSE array(named_struct('path', CAST(array() AS ARRAY<INT>), 's', {payload})) END"))
-    df = df.withColumn("_seats", F.expr(
-        "CAST(array() AS ARRAY<STRUCT<id: STRING, path: ARRAY<INT>, free: BOOLEAN>>)"))
-    for _ in range(MAX_SEAT_DEPTH):
-        df = df.select(*cols, "_nodes",
-                       F.expr(f"concat(_seats, filter(transform(_nodes, n -> {_seat('n')}), x -> x IS NOT NULL))")
-                       .alias("_seats"))
-        df = df.select(*cols, F.expr(f"flatten(transform(_nodes, n -> {_children('n')}))").alias("_nodes"),
-                       "_seats")
-    too_deep = F.size("_nodes") > 0
-    df = df.select(*cols, F.when(too_deep, F.raise_error(F.lit(
-        f"seat map nested deeper than {MAX_SEAT_DEPTH} levels"))).alias("_check"), "_seats")
-    # Sorted by id, then document position: the first seat of each id is its first occurrence.
-    kept = J.let("sort_array(_seats)",
-                 lambda srt: f"filter({srt}, (x, i) -> x.id IS NULL OR i = 0 OR {srt}[i - 1].id IS NULL "
-                             f"OR {srt}[i - 1].id <> x.id)")
-    out = df.select(*cols, "_check", F.expr(kept).alias("_kept"))
-    return out.select(*cols, F.coalesce(F.col("_check").cast("bigint"), F.size("_kept").cast("bigint"))
-                      .alias("seats_total"),
-                      F.expr("size(filter(_kept, x -> x.free))").cast("bigint").alias("seats_free"))
+    @F.pandas_udf("seats_total bigint, seats_free bigint")
+    def counted(payloads: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([seat_counts(p) for p in payloads], columns=["seats_total", "seats_free"])
+
+    rows = maps.withColumn("_counted", counted(F.col(payload)))
+    return rows.select(*maps.columns, "_counted.seats_total", "_counted.seats_free")
 
 
 def latest_seat_maps(maps: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:

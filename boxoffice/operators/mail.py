@@ -40,33 +40,35 @@ class _Tables(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tables: list[list[list[str]]] = []
-        self._depth = 0
-        self._row = None
-        self._cell = None
+        # Of each open table: its rows, the row being read and the cell being read.
+        self._open: list[dict] = []
 
     def handle_starttag(self, tag, attrs):
         if tag == "table":
-            self._depth += 1
             self.tables.append([])
-        elif tag == "tr" and self._depth:
-            self._row = []
-        elif tag in ("td", "th") and self._row is not None:
-            self._cell = []
+            self._open.append({"rows": self.tables[-1], "row": None, "cell": None})
+        elif self._open and tag == "tr":
+            self._open[-1]["row"] = []
+        elif self._open and tag in ("td", "th") and self._open[-1]["row"] is not None:
+            self._open[-1]["cell"] = []
 
     def handle_endtag(self, tag):
-        if tag in ("td", "th") and self._cell is not None:
-            self._row.append("".join(self._cell).strip())
-            self._cell = None
-        elif tag == "tr" and self._row is not None:
-            if self._row:
-                self.tables[-1].append(self._row)
-            self._row = None
-        elif tag == "table" and self._depth:
-            self._depth -= 1
+        if not self._open:
+            return
+        table = self._open[-1]
+        if tag in ("td", "th") and table["cell"] is not None:
+            table["row"].append("".join(table["cell"]).strip())
+            table["cell"] = None
+        elif tag == "tr" and table["row"] is not None:
+            if table["row"]:
+                table["rows"].append(table["row"])
+            table["row"] = None
+        elif tag == "table":
+            self._open.pop()
 
     def handle_data(self, data):
-        if self._cell is not None:
-            self._cell.append(data)
+        if self._open and self._open[-1]["cell"] is not None:
+            self._open[-1]["cell"].append(data)
 
 
 def _decode(data: str) -> bytes:
@@ -107,7 +109,10 @@ def _part_tables(part: dict) -> list[list[list[str]]]:
     data = (part.get("body") or {}).get("data")
     if not data:
         return []
-    raw = _decode(data)
+    try:
+        raw = _decode(data)
+    except ValueError:  # a body cut off in transit holds no readable table
+        return []
     mime = (part.get("mimeType") or "").lower()
     name = (part.get("filename") or "").lower()
     if mime == "text/csv" or name.endswith(".csv"):

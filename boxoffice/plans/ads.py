@@ -67,7 +67,7 @@ def event_utm_content(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_ad_city(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return _infer_ad_city(A.latest_catalog(t.ad_catalog), t.ad_stats)
+    return _infer_ad_city(A.latest_catalog(t.ad_catalog), t.ad_stats, t.city_aliases)
 
 
 def capture_ad_changes(spark: SparkSession, root: str, as_of=P.AS_OF_DATE, watermark=None) -> DataFrame:
@@ -91,7 +91,9 @@ def refresh_ads_mart(spark: SparkSession, root: str, as_of=P.AS_OF_DATE, days: i
     t = Tables(spark, root)
     changes = ad_change_rows(t)
     built_at = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
-    stale = A.ad_mart_rows(changes.filter(F.col("_loaded_at") < F.lit(built_at).cast("timestamp_ntz")), t.city_aliases)
+    # What was fetched by then, not what is left of it after later fetches replaced days.
+    fetched = t.ad_stats.filter(F.col("fetched_at") < F.lit(built_at).cast("timestamp_ntz"))
+    stale = A.ad_mart_rows(A.ad_stats_to_changes(fetched, t.ad_catalog), t.city_aliases)
     return A.refresh_ads_mart(changes, stale, t.city_aliases, as_of, days)
 
 

@@ -57,7 +57,8 @@ def sales_by_city_30d(spark: SparkSession, root: str, as_of=P.AS_OF_DATE) -> Dat
 
 
 def expire_staging_rows(spark: SparkSession, root: str, as_of=P.AS_OF) -> DataFrame:
-    return C.expire_rows(_changes(spark, root), "_loaded_at", as_of).select(*C.CHANGE_COLUMNS)
+    changes = C.orders_to_changes(Tables(spark, root).order_changes, distinct=False)
+    return C.expire_rows(changes, "_loaded_at", as_of).select(*C.CHANGE_COLUMNS)
 
 
 def apply_city_aliases(spark: SparkSession, root: str) -> DataFrame:

@@ -65,9 +65,12 @@ WHERE updated_at >= TIMESTAMP '2025-12-25 11:15:00' AND updated_at < TIMESTAMP '
   AND event_date IS NOT NULL
 """
 
+# Exact repeats stay, so the change rows are taken from the table as it is.
+_ALL_CHANGE_ROWS_SQL = CHANGE_ROWS_SQL.replace("(SELECT DISTINCT * FROM order_changes)", "order_changes")
+
 EXPIRE_STAGING_ROWS_SQL = f"""
 SELECT event_date, event_id, city, order_id, tickets_sold, net_revenue, currency, _op, _ver
-FROM ({CHANGE_ROWS_SQL})
+FROM ({_ALL_CHANGE_ROWS_SQL})
 WHERE _loaded_at >= TIMESTAMP '2025-11-28 12:00:00' AND event_date IS NOT NULL
 """
 

@@ -29,8 +29,11 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return reader.parquet(path)
 
 
-def _new_rows(batch: DataFrame, out_path: str) -> DataFrame:
-    """Sales rows of a batch whose tuple has not been emitted, each with its earliest fetch."""
+def _new_rows(batch: DataFrame, out_path: str, batch_id: int) -> DataFrame:
+    """Sales rows of a batch whose tuple no other batch has emitted, each with its earliest fetch.
+
+    What an earlier attempt at this batch wrote is about to be replaced, so it doesn't count.
+    """
     rows = O.landed_sales(batch).select(*INTAKE_COLUMNS)
     first = rows.groupBy(*INTAKE_KEYS).agg(
         F.min_by(F.struct("city", "tickets_sold", "currency", "fetched_at"), F.col("fetched_at")).alias("r"))
@@ -40,7 +43,7 @@ def _new_rows(batch: DataFrame, out_path: str) -> DataFrame:
         # Only emitted keys that occur in this batch are needed. The batch is small next to the
         # stored table, so adaptive execution broadcasts its keys after measuring them and
         # falls back to a shuffle join when a batch is large.
-        seen = spark.read.parquet(out_path).select(*INTAKE_KEYS)
+        seen = spark.read.parquet(out_path).filter(F.col("_batch") != batch_id).select(*INTAKE_KEYS)
         seen = seen.join(first.select(*INTAKE_KEYS), INTAKE_KEYS, "left_semi")
         first = first.join(seen, INTAKE_KEYS, "left_anti")
     return first.select(*INTAKE_COLUMNS)
@@ -54,7 +57,7 @@ def stream_order_intake(spark: SparkSession, source: str, out_path: str, checkpo
     to its own ``_batch`` partition with overwrite, so a replayed batch replaces itself.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        new = _new_rows(batch, out_path).withColumn("_batch", F.lit(batch_id))
+        new = _new_rows(batch, out_path, batch_id).withColumn("_batch", F.lit(batch_id))
         W.replace_partitions(new, out_path, "_batch",
                              spark.createDataFrame([(batch_id,)], "_batch int"))
 

@@ -104,8 +104,6 @@ def _walk(node, seen, out):
     offers = node.get("offers")
     if isinstance(offers, dict):
         _walk(list(offers.values()), seen, out)
-    elif isinstance(offers, list):
-        _walk(offers, seen, out)
     if isinstance(node.get("data"), (dict, list)):
         _walk(node["data"], seen, out)
 
