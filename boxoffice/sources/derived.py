@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from boxoffice.session import checkpoint_root
 
 
+#: Raised whenever a rule that a derived table depends on changes, so that old copies aren't read.
+RULES_VERSION = 2
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -43,7 +47,7 @@ def derived_table(spark: SparkSession, name: str, inputs: Sequence[str],
                   build: Callable[[], DataFrame]) -> DataFrame:
     """Read derived table ``name`` for the current input files, building and writing it first
     when no complete copy exists."""
-    folder = os.path.join(checkpoint_root(spark), "derived", f"{name}-{input_signature(spark, inputs)}")
+    folder = os.path.join(checkpoint_root(spark), "derived", f"{name}-v{RULES_VERSION}-{input_signature(spark, inputs)}")
     done, fs = _fs(spark, os.path.join(folder, "_SUCCESS"))
     if not fs.exists(done):
         build().write.mode("overwrite").parquet(folder)
