@@ -1,8 +1,10 @@
 """One order ingest run: landed payloads to staging, current sales, daily facts and archive.
 
-The run fans the payloads out to its tables, counts what each receives and logs one run row
-with status, times and counts, also when it fails. A dry run computes the same counts and
-writes nothing. Counts are one-row aggregates; only those numbers reach the driver.
+The run types its payloads once and fans them out to its tables. The stored sales table holds one
+row per order, so the daily facts of a touched day are summed from every order of that day, not
+only from those of the run. The run counts what each table receives and logs one row with status,
+times and counts, also when it fails. A dry run computes the same counts and writes nothing to the
+warehouse. Counts are one-row aggregates; only those numbers reach the driver.
 """
 
 from __future__ import annotations
@@ -19,17 +21,16 @@ from pyspark.sql import functions as F
 from boxoffice.operators import orders as O
 from boxoffice.operators.dimensions import mask_personal_data
 from boxoffice.operators.sales import sales_daily, sales_utm_daily
+from boxoffice.operators.versions import latest_rows
 from boxoffice.sources import writers as W
 
 
 def run_tables(payloads: DataFrame, ver: int) -> dict[str, DataFrame]:
-    """The tables one run writes: staging copies, current sales and both daily facts."""
-    landed = O.landed_sales(payloads)
-    staging = landed.dropDuplicates(["fetched_at", "poll_id", "payload"])
-    staging = staging.withColumn("_dedup_key", O.staging_key(staging))
-    sales = O.current_sales(payloads, ver)
-    return {"staging": staging, "sales": sales, "sales_daily": sales_daily(sales),
-            "sales_utm_daily": sales_utm_daily(sales)}
+    """What one run brings: staging copies, current sales and both daily facts of its orders."""
+    landed = W.staged(O.landed_sales(payloads.dropDuplicates()), "landed-sales")
+    sales = O.sales_from_copies(O.current_copies(landed), ver)
+    return {"staging": landed.withColumn("_dedup_key", O.staging_key(landed)), "sales": sales,
+            "sales_daily": sales_daily(sales), "sales_utm_daily": sales_utm_daily(sales)}
 
 
 def run_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -42,6 +43,43 @@ def run_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def merge_sales(sales: DataFrame, path: str) -> DataFrame:
+    """Merge a run's sales rows into the stored table at ``path``; returns the sale dates it touched.
+
+    The stored table has one row per order, in the partition of its sale date. The later fetch of
+    an order wins. An order whose sale date changed leaves its old date, so that date is rewritten too.
+    """
+    spark = sales.sparkSession
+    batch = sales.withColumn("sales_date", F.to_date("sale_ts"))
+    if not W.table_exists(spark, path):
+        touched = W.staged(batch.select("sales_date").distinct(), "touched-dates")
+        W.replace_partitions(batch, path, "sales_date", touched)
+        return touched
+    stored = W.read_table_rows(spark, path)
+    known = stored.join(batch.select("order_id"), "order_id", "left_semi")
+    either = W.staged(known.unionByName(batch), "merged-sales")
+    touched = W.staged(either.select("sales_date").distinct(), "touched-dates")
+    others = (stored.join(touched, "sales_date", "left_semi")
+              .join(either.select("order_id").distinct(), "order_id", "left_anti"))
+    winners = latest_rows(either, ["order_id"], ["fetched_at", "_ver"])
+    W.replace_partitions(others.unionByName(winners), path, "sales_date", touched)
+    return touched
+
+
+def _write(tables: dict[str, DataFrame], payloads: DataFrame, warehouse: str, as_of: dt.datetime, ver: int) -> None:
+    spark = payloads.sparkSession
+    staging = tables["staging"].withColumn("sales_date", F.to_date("sale_ts"))
+    W.append_versioned(staging.drop("payload"), os.path.join(warehouse, "order_staging"), ver,
+                       "sales_date", ["order_id"])
+    stored = os.path.join(warehouse, "sales")
+    touched = merge_sales(tables["sales"], stored)
+    current = W.read_table_rows(spark, stored).join(touched, "sales_date", "left_semi").drop("sales_date")
+    for name, fact in (("sales_daily", sales_daily), ("sales_utm_daily", sales_utm_daily)):
+        W.replace_partitions(fact(current), os.path.join(warehouse, name), "sales_date", touched)
+    archive = W.archive_raw(mask_personal_data(payloads.select("payload")), "ticket_api", "orders", as_of)
+    archive.write.mode("append").parquet(os.path.join(warehouse, "raw_archive"))
+
+
 def run_ingest(payloads: DataFrame, warehouse: str, as_of: dt.datetime, ver: int,
                dry_run: bool = False) -> DataFrame:
     """Load one batch of landed orders into ``warehouse`` and log the run; returns the counts."""
@@ -49,30 +87,21 @@ def run_ingest(payloads: DataFrame, warehouse: str, as_of: dt.datetime, ver: int
     started = dt.datetime.now()
     run_id = str(uuid.uuid4())
     t0 = time.monotonic()
-    tables = run_tables(payloads, ver)
+
+    def log(status: str, rows: dict[str, int], message: str) -> None:
+        if not dry_run:
+            metrics = {"duration": round(time.monotonic() - t0, 3), "rows": rows}
+            W.log_run(spark, os.path.join(warehouse, "job_runs"), "ticket_api", run_id, started,
+                      dt.datetime.now(), status, rows.get("sales", 0), message, json.dumps(metrics))
+
     try:
+        tables = run_tables(payloads, ver)
         counts = run_counts(tables)
+        rows = {r["table_name"]: r["rows"] for r in counts.collect()}
         if not dry_run:
-            staging = tables["staging"].withColumn("sales_date", F.to_date("sale_ts"))
-            W.append_versioned(staging.drop("payload"), os.path.join(warehouse, "order_staging"), ver,
-                               "sales_date", ["order_id"])
-            for name in ("sales_daily", "sales_utm_daily"):
-                fact = tables[name]
-                touched = fact.select("sales_date").distinct()
-                W.replace_partitions(fact, os.path.join(warehouse, name), "sales_date", touched)
-            archive = W.archive_raw(mask_personal_data(payloads.select("payload")), "ticket_api", "orders", as_of)
-            archive.write.mode("append").parquet(os.path.join(warehouse, "raw_archive"))
-        result = counts.collect()
-        status, message = "ok", ""
+            _write(tables, payloads, warehouse, as_of, ver)
     except Exception as exc:  # the run is logged as failed, then the error propagates
-        if not dry_run:
-            W.log_run(spark, os.path.join(warehouse, "job_runs"), "ticket_api", run_id, started,
-                      dt.datetime.now(), "error", 0, str(exc),
-                      json.dumps({"duration": round(time.monotonic() - t0, 3)}))
+        log("error", {}, str(exc))
         raise
-    rows = {r["table_name"]: r["rows"] for r in result}
-    if not dry_run:
-        W.log_run(spark, os.path.join(warehouse, "job_runs"), "ticket_api", run_id, started,
-                  dt.datetime.now(), status, int(rows.get("sales", 0)), message,
-                  json.dumps({"duration": round(time.monotonic() - t0, 3), "rows": rows}))
+    log("ok", rows, "")
     return counts

@@ -32,7 +32,6 @@ from boxoffice.functions.links import UTM_TAGS
 from boxoffice.functions.numbers import MONEY
 from boxoffice.functions.times import local_time
 from boxoffice.operators.versions import latest_rows
-from boxoffice.sources.tables import spread
 
 DOC = "_doc"
 #: Spark SQL literal of a pattern matching white space at either end of a text.
@@ -193,7 +192,7 @@ def landed_sales(payloads: DataFrame) -> DataFrame:
 
 def _typed_landed(payloads: DataFrame) -> DataFrame:
     """Typed copies of paid orders with a ``_valid`` flag (order id, time and event present)."""
-    df = with_document(spread(payloads))
+    df = with_document(payloads)
     df = df.filter(J.col(order_paid_sql()))
     out = _typed_orders(df, ["fetched_at", "poll_id", "payload"]).drop("raw_time")
     return out.withColumn("_valid", F.col("order_id").isNotNull() & F.col("sale_ts").isNotNull()
@@ -210,9 +209,10 @@ def current_copies_of(payloads: DataFrame) -> DataFrame:
 
     The validity test rides in the aggregate (``max_by`` skips rows whose ordering is NULL)
     instead of a filter, which the optimizer would push below the typing projection and so
-    evaluate the event and time rules twice.
+    evaluate the event and time rules twice. Rows that overlapping polls landed twice are reduced
+    first: typing a payload costs far more than moving it, and the shuffle evens out landed files.
     """
-    typed = _typed_landed(payloads)
+    typed = _typed_landed(payloads.dropDuplicates())
     cols = [c for c in typed.columns if c not in ("order_id", "_valid")]
     order = F.when(F.col("_valid"), F.struct("fetched_at", "payload"))
     agg = typed.groupBy("order_id").agg(F.max_by(F.struct(*cols), order).alias("_row"),
@@ -240,7 +240,7 @@ def staging_key(df: DataFrame) -> Column:
 
 
 def staging_keys(payloads: DataFrame) -> DataFrame:
-    landed = landed_sales(payloads)
+    landed = landed_sales(payloads.dropDuplicates())
     rows = landed.select("order_id", "event_id", "sale_ts", "revenue").distinct()
     return rows.withColumn("dedup_key", staging_key(rows))
 

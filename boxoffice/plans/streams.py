@@ -42,7 +42,7 @@ def stream_recent_sales(spark: SparkSession, root: str, as_of=P.AS_OF_DATE) -> D
     work = scratch_path(spark, "recent")
     out = os.path.join(work, "totals")
     ST.stream_recent_sales(spark, intake, out, os.path.join(work, "checkpoint"), as_of)
-    return spark.read.parquet(out)
+    return ST.read_recent_sales(spark, out)
 
 
 def stream_changes_to_mart(spark: SparkSession, root: str) -> DataFrame:

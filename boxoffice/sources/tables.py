@@ -94,19 +94,3 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy per-row work.
-
-    A landed table held in a single file arrives as one partition, so a JSON-parsing job over
-    it would run in one task. When the input has fewer partitions than the cluster has cores
-    it is redistributed round-robin; large inputs already arrive in many partitions and pass
-    through untouched, so no shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

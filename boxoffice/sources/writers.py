@@ -1,11 +1,11 @@
 """Writers of the warehouse tables: versioned appends, date-range replacement, archives.
 
-Tables are Parquet folders partitioned by a date column. Replacing a date range rewrites only
-the partitions it touches, with dynamic partition overwrite. A touched date that ends up with
-no rows is written as a single tombstone row (all keys NULL, ``_tombstone`` true) so that the
-stale partition is replaced rather than left behind; :func:`read_table_rows` drops tombstones.
-New content is first written to a staging folder under the session's checkpoint root and read
-back, so a job never overwrites a path it is still reading.
+Tables are Parquet folders partitioned by a date or batch column. Replacing a date range rewrites
+only the partitions it touches, with dynamic partition overwrite: new files are written beside the
+table and take the old ones' place when the job commits, so a job may read the table it replaces
+partitions of. Every touched partition also gets a tombstone row (all keys NULL, ``_tombstone``
+true), so that one left without rows is replaced too; :func:`read_table_rows` drops tombstones.
+Rows are rebalanced over tasks before a write, which splits a partition value that holds many rows.
 """
 
 from __future__ import annotations
@@ -41,49 +41,37 @@ def append_versioned(df: DataFrame, path: str, version: int, partition_col: str,
     """Append a batch stamped with ``_ver``, partitioned by ``partition_col`` and sorted by key.
 
     Sorting within partitions gives tight row-group statistics on the key, so later reads
-    skip row groups by key as well as by partition.
+    skip row groups by key as well as by partition. A batch that lacks a column of the stored
+    table is refused.
     """
     out = df.withColumn("_ver", F.lit(version).cast("bigint"))
-    (out.repartition(partition_col).sortWithinPartitions(*sort_keys)
+    if table_exists(df.sparkSession, path):
+        missing = set(df.sparkSession.read.parquet(path).columns) - set(out.columns)
+        if missing:
+            raise ValueError(f"the batch lacks columns of {path}: {', '.join(sorted(missing))}")
+    (out.hint("rebalance", partition_col).sortWithinPartitions(*sort_keys)
      .write.mode("append").partitionBy(partition_col).parquet(path))
     return out
 
 
-def _stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the checkpoint root and read back, for jobs that use it several times."""
+    path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.parquet(path), path
-
-
-def _drop_stage(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module wrote in the same run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    return df.sparkSession.read.parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str, touched: DataFrame) -> None:
     """Replace the partitions listed in ``touched`` (one column, ``partition_col``) with ``df``'s rows.
 
-    Touched values without rows get a tombstone, so they read back empty. Other partitions
-    are not rewritten. Replaying the same call gives the same table.
+    Touched values without rows read back empty. Other partitions are not rewritten. Replaying
+    the same call gives the same table.
     """
-    spark = df.sparkSession
     rows = df.withColumn(TOMBSTONE, F.lit(False))
-    emptied = touched.distinct().join(df.select(partition_col).distinct(), partition_col, "left_anti")
-    stones = emptied.select(*[F.col(partition_col) if c == partition_col else F.lit(None).cast(rows.schema[c].dataType).alias(c)
-                              for c in rows.columns if c != TOMBSTONE], F.lit(True).alias(TOMBSTONE))
-    content = rows.unionByName(stones.select(*rows.columns))
-    staged, stage_path = _stage(content, "replace")
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (staged.repartition(partition_col).write.mode("overwrite")
-         .partitionBy(partition_col).parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-        _drop_stage(spark, stage_path)
+    stones = touched.distinct().withColumn(TOMBSTONE, F.lit(True))
+    (rows.unionByName(stones, allowMissingColumns=True).hint("rebalance", partition_col)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
 
 
 def replace_date_range(df: DataFrame, path: str, date_col: str, start: dt.date, end: dt.date) -> None:
@@ -97,7 +85,7 @@ def replace_date_range(df: DataFrame, path: str, date_col: str, start: dt.date,
 
 def archive_raw(df: DataFrame, source: str, tab: str, as_of: dt.datetime) -> DataFrame:
     """Each input row as JSON with its origin, SHA-256 hash and ingest time."""
-    payload = F.to_json(F.struct(*df.columns))
+    payload = F.to_json(F.struct(*sorted(df.columns)))
     return df.select(F.lit(source).alias("source"), F.lit(tab).alias("tab"), payload.alias("raw"),
                      F.sha2(payload, 256).alias("row_hash"),
                      F.lit(as_of).cast("timestamp_ntz").alias("ingested_at"))

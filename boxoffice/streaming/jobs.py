@@ -1,8 +1,7 @@
 """Streaming jobs over landed files.
 
-Each job reads a folder of landed Parquet files as a stream and keeps its state either in
-Spark's state store (running totals) or in the table it writes (intake and mart refresh),
-so that it survives stops and restarts from its checkpoint. Per-batch writes are
+Each job reads a folder of landed Parquet files as a stream and keeps its state in the tables it
+writes, so that it survives stops and restarts from its checkpoint. Per-batch writes are
 idempotent: a replayed batch id overwrites its own output instead of adding to it.
 """
 
@@ -10,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice.operators import changes as C
@@ -75,26 +74,38 @@ def stream_recent_sales(spark: SparkSession, intake_path: str, out_path: str, ch
                         as_of: dt.date) -> None:
     """Running totals per event and city of sales rows from ``as_of - 14`` days (midnight).
 
-    A streaming aggregation keeps the totals in the state store; each trigger rewrites the
-    result table with the complete, small per-event table.
+    Totals are kept for each intake batch. New files tell which intake batches were written, and
+    the totals of those are computed anew from the stored rows, so an intake batch that is
+    written again replaces its totals. :func:`read_recent_sales` adds the batches up.
     """
     since = dt.datetime.combine(as_of - dt.timedelta(days=14), dt.time())
     schema = spark.read.parquet(intake_path).schema
-    rows = spark.readStream.schema(schema).parquet(intake_path)
-    totals = (rows.filter(F.col("sale_ts") >= F.lit(since).cast("timestamp_ntz"))
-              .groupBy("event_id", "city")
-              .agg(F.sum("tickets_sold").cast("bigint").alias("tickets_sold"),
-                   F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
-                   F.max("sale_ts").alias("last_sale_ts")))
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+    def per_batch(files: DataFrame, batch_id: int) -> None:
+        written = files.select("_batch").distinct()
+        rows = W.read_table_rows(spark, intake_path).join(written, "_batch", "left_semi")
+        totals = (rows.filter(F.col("sale_ts") >= F.lit(since).cast("timestamp_ntz"))
+                  .groupBy("_batch", "event_id", "city").agg(*_totals("sale_ts")))
+        W.replace_partitions(totals, out_path, "_batch", written)
 
-    q = (totals.writeStream.outputMode("complete").foreachBatch(per_batch)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    # A listed file may be gone when its intake batch was written again; the new file follows.
+    files = spark.readStream.schema(schema).option("ignoreMissingFiles", True).parquet(intake_path)
+    q = (files.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def _totals(last: str) -> list[Column]:
+    return [F.sum("tickets_sold").cast("bigint").alias("tickets_sold"),
+            F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
+            F.max(last).alias("last_sale_ts")]
+
+
+def read_recent_sales(spark: SparkSession, out_path: str) -> DataFrame:
+    """The totals that :func:`stream_recent_sales` keeps, one row per event and city."""
+    return W.read_table_rows(spark, out_path).groupBy("event_id", "city").agg(*_totals("last_sale_ts"))
+
+
 def stream_changes_to_mart(spark: SparkSession, source: str, log_path: str, mart_path: str,
                            checkpoint: str, files_per_batch: int = 1) -> None:
     """Append change rows as they arrive and refresh the mart dates each batch touches.
