@@ -9,6 +9,7 @@ they name, so they are idempotent and a replay changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from boxoffice.functions.cities import apply_city_aliases
 from boxoffice.functions.numbers import MONEY, from_kopecks, to_kopecks
 from boxoffice.functions.text import blank, lower_strip
 from boxoffice.operators.versions import resolve_changes
+from boxoffice.sources.writers import read_watermark, staged, table_exists, write_watermark
 
 CHANGE_COLUMNS = ["event_date", "event_id", "city", "order_id", "tickets_sold", "net_revenue",
                   "currency", "_op", "_ver"]
@@ -171,3 +173,100 @@ def city_alias_table(df: DataFrame, col: str, aliases: DataFrame) -> DataFrame:
     """Each distinct non-NULL raw city with its alias-mapped city."""
     raw = df.select(F.col(col).alias("raw_city")).filter(F.col("raw_city").isNotNull()).distinct()
     return apply_city_aliases(raw, "raw_city", aliases).select("raw_city", "city")
+
+
+def event_refunds(changed: DataFrame) -> DataFrame:
+    """Refunded money as a share of gross revenue per event, cancelled orders included.
+
+    Each order counts with its latest fetched state. ``refund_rate`` is a percentage, NULL for an
+    event without gross revenue.
+    """
+    state = F.struct("fetched_at", "updated_at", "refund_amount", "total_amount", "event_id")
+    orders = changed.groupBy("id").agg(F.max(state).alias("o")).select("o.*")
+    refund = F.coalesce("refund_amount", F.lit(0).cast(MONEY))
+    events = orders.groupBy(F.col("event_id").cast("string").alias("event_id")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(refund > 0).alias("refunded_orders"),
+        F.sum("total_amount").cast(MONEY).alias("gross_revenue"), F.sum(refund).cast(MONEY).alias("refunds"))
+    gross = F.col("gross_revenue").cast("double")
+    return events.withColumn("refund_rate", F.when(gross != 0, F.col("refunds").cast("double") * 100 / gross))
+
+
+def incremental_against_full(changes: DataFrame, as_of: dt.date, days: int = 3) -> DataFrame:
+    """Per event date, the mart kept by daily refreshes beside a full rebuild, both as of ``as_of``.
+
+    A daily refresh rebuilds the event dates from ``days`` days back. The last one that reaches an
+    event date runs ``days`` days after it, so the incremental mart holds what was loaded by then:
+    one filter replays all refreshes. Changes loaded later show up as differing rows.
+    """
+    loaded_on = F.to_date("_loaded_at")
+    loaded = changes.filter(loaded_on <= F.lit(as_of))
+    in_time = loaded.filter(loaded_on <= F.date_add("event_date", days))
+    both = (mart_rows(live_orders(in_time)).withColumn("full", F.lit(False))
+            .unionByName(mart_rows(live_orders(loaded)).withColumn("full", F.lit(True))))
+    values = F.struct("tickets_sold", "net_revenue", "_ver")
+    incremental, full = ~F.col("full"), F.col("full")
+    keys = both.groupBy(*MART_KEYS).agg(
+        F.count_if(incremental).alias("incremental_rows"), F.count_if(full).alias("full_rows"),
+        F.sum(F.when(incremental, F.col("net_revenue"))).alias("incremental_net"),
+        F.sum(F.when(full, F.col("net_revenue"))).alias("full_net"),
+        ((F.count(F.lit(1)) < 2) | ~F.min(values).eqNullSafe(F.max(values))).alias("differs"))
+    totals = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+              for c in ("incremental_rows", "full_rows", "incremental_net", "full_net")]
+    dates = keys.groupBy("event_date").agg(*totals, F.count_if("differs").alias("differing_rows"))
+    return dates.withColumn("same", F.col("differing_rows") == 0)
+
+
+def missed_changes(changed: DataFrame, first_run: dt.datetime, as_of: dt.datetime,
+                   interval: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
+    """Change rows that scheduled capture never loaded because they were fetched too late.
+
+    Capture ran at ``first_run`` and every ``interval`` after it up to ``as_of``, each run with the
+    watermark of the one before. Of the runs whose window holds a row, the last saw the most
+    fetches, so only that run has to be looked at, and its number follows from ``updated_at``.
+    """
+    runs = (as_of - first_run) // interval
+    start, end, _ = capture_window(first_run, None)
+    lag = first_run - end
+    later = first_run + interval
+    reach = later - capture_window(later, capture_window(first_run, None)[2])[0]
+    last_end = end + runs * interval
+
+    def micros(since: dt.datetime, until) -> Column:
+        return F.timestamp_diff("MICROSECOND", F.lit(since).cast("timestamp_ntz"), until)
+
+    def length(span: dt.timedelta) -> int:
+        return span // dt.timedelta(microseconds=1)
+
+    updated, fetched = micros(first_run, F.col("updated_at")), micros(first_run, F.col("fetched_at"))
+    run = F.least(F.floor((updated + length(reach)) / length(interval)), F.lit(runs))
+    run_time = run * length(interval)
+    by_later = (run >= 1) & (updated < run_time - length(lag)) & (fetched <= run_time)
+    by_first = (updated >= length(start - first_run)) & (updated < -length(lag)) & (fetched <= 0)
+    known = changed.filter((F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
+                           & (F.col("updated_at") < F.lit(last_end).cast("timestamp_ntz")))
+    return orders_to_changes(known.filter(~(by_later | by_first))).select(*CHANGE_COLUMNS)
+
+
+def append_changes(changes: DataFrame, log_path: str) -> None:
+    """Append the change rows that the log at ``log_path`` doesn't hold yet; a replay adds nothing."""
+    spark = changes.sparkSession
+    rows = changes.select(*CHANGE_COLUMNS)
+    if table_exists(spark, log_path):
+        rows = staged(rows.exceptAll(spark.read.parquet(log_path).select(*CHANGE_COLUMNS)), "new-changes")
+    rows.write.mode("append").parquet(log_path)
+
+
+def run_capture(changed: DataFrame, warehouse: str, as_of: dt.datetime) -> DataFrame:
+    """One scheduled capture: read the watermark, append the window's changes, then advance it.
+
+    The watermark moves only after the write, so a run that fails is repeated from the same place.
+    """
+    spark = changed.sparkSession
+    marks = os.path.join(warehouse, "watermarks")
+    stored = read_watermark(spark, marks, "ticket_api", "order_changes")
+    watermark = dt.datetime.fromisoformat(stored) if stored else None
+    rows = capture_order_changes(changed, as_of, watermark)
+    append_changes(rows, os.path.join(warehouse, "order_changes"))
+    following = capture_window(as_of, watermark)[2]
+    write_watermark(spark, marks, "ticket_api", "order_changes", following.isoformat(), as_of)
+    return rows

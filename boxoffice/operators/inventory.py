@@ -10,11 +10,11 @@ import datetime as dt
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxoffice.functions import jsonvalues as J
-from boxoffice.functions.text import blank
+from boxoffice.functions.text import blank, lower_strip, strip
 from boxoffice.operators import orders as O
 from boxoffice.operators.dimensions import normalize_events
 from boxoffice.operators.versions import latest_rows
@@ -164,3 +164,41 @@ def sales_with_inventory(daily: DataFrame, sheet_inventory: DataFrame, as_of: dt
                     & (F.lower(F.trim(recent["city"])) == inv["_inv_city"]), "left")
     return j.select("sales_date", recent["event_id"], "city", "event_name", "tickets_sold", "revenue",
                     "tickets_total", "tickets_left")
+
+
+def inventory_history(records: DataFrame, counted_maps: DataFrame) -> DataFrame:
+    """Every event's seat counts at each time one of its seat maps was fetched.
+
+    A map counts until a newer one of the same event, show and tier replaces it, so each fetch
+    adds its difference from the map it replaces, and running sums give the counts of each tier at
+    every time without comparing snapshots with maps. The first tier with seats decides. Names
+    come from the newest event record known by then. ``sold_since_last`` is the drop in free seats.
+    """
+    show = F.coalesce("show_id", F.lit(-1)).alias("show")
+    maps = counted_maps.groupBy("event_id", show, "tier", "fetched_at").agg(
+        F.max(F.struct("payload", "seats_total", "seats_free")).alias("m"))
+    replaced = Window.partitionBy("event_id", "show", "tier").orderBy("fetched_at")
+    more = [(F.col(f"m.{c}") - F.coalesce(F.lag(f"m.{c}").over(replaced), F.lit(0))).alias(c)
+            for c in ("seats_total", "seats_free")]
+    changes = maps.select("event_id", "tier", "fetched_at", *more)
+    tiers = (1, 2, 3, 4)
+    fetches = changes.groupBy("event_id", "fetched_at").agg(*[
+        F.sum(F.when(F.col("tier") == t, F.col(c)).otherwise(0)).alias(f"{c}_{t}")
+        for t in tiers for c in ("seats_total", "seats_free")], F.lit(True).alias("snapshot"))
+    known = records.filter(F.col("event_id").isNotNull()).groupBy("event_id", "fetched_at").agg(
+        F.max(F.struct("fetched_at", "name", "city")).alias("record"))
+
+    so_far = Window.partitionBy("event_id").orderBy("fetched_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    timeline = fetches.unionByName(known, allowMissingColumns=True)
+    seats = F.coalesce(*[F.when(F.sum(f"seats_total_{t}").over(so_far) > 0, F.struct(
+        F.sum(f"seats_total_{t}").over(so_far).alias("total"), F.sum(f"seats_free_{t}").over(so_far).alias("left")))
+        for t in tiers])
+    rows = timeline.select("event_id", F.col("fetched_at").alias("snapshot_ts"), "snapshot", seats.alias("seats"),
+                           F.max("record").over(so_far).alias("record")).filter("snapshot")
+    name = F.when(F.col("record").isNotNull(), F.coalesce(strip(F.col("record.name")), F.lit("")))
+    city = F.when(F.col("record").isNotNull(), F.coalesce(lower_strip(F.col("record.city")), F.lit("")))
+    in_order = Window.partitionBy("event_id").orderBy("snapshot_ts")
+    out = rows.select("event_id", "snapshot_ts", name.alias("event_name"), city.alias("city"),
+                      F.col("seats.total").alias("tickets_total"), F.col("seats.left").alias("tickets_left"))
+    return out.withColumns({"sold_since_last": F.lag("tickets_left").over(in_order) - F.col("tickets_left"),
+                            "is_latest": F.lead("snapshot_ts").over(in_order).isNull()})

@@ -13,10 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxoffice.functions import jsonvalues as J
 from boxoffice.functions.links import UTM_TAGS
 from boxoffice.functions.numbers import MONEY
 from boxoffice.functions.text import blank
 from boxoffice.functions.times import calendar_columns, period_range
+from boxoffice.operators import orders as O
 
 DAILY_KEYS = ["sales_date", "event_id", "city"]
 
@@ -154,3 +156,57 @@ def recent_sales_by_event(daily: DataFrame, events: DataFrame, as_of: dt.date) -
     dates = events.select(F.col("event_id").cast("string").alias("event_id"),
                           F.col("start_date").alias("event_date"))
     return _sums(recent.join(dates, "event_id", "left"), ["event_date", "city", "event_id"])
+
+
+def forecast_event_sales(daily: DataFrame, events: DataFrame, as_of: dt.date) -> DataFrame:
+    """Final ticket sales of each coming event, judged by how early past events sold theirs.
+
+    ``pace`` is the share of all past events' tickets that was sold at least ``days_left`` days
+    before the start; the forecast is the tickets sold so far divided by it. Events without a
+    start date take no part.
+    """
+    today = F.lit(as_of)
+    sold = daily.filter(F.col("sales_date") <= today)
+    dated = events.filter(F.col("start_date").isNotNull()).select(
+        "event_id", "start_date", F.col("event_id").cast("string").alias("_event"))
+    past = dated.filter(F.col("start_date") < today)
+    coming = dated.filter(F.col("start_date") > today).withColumn("days_left", F.date_diff("start_date", today))
+
+    leads = (sold.join(past, sold["event_id"] == past["_event"])
+             .groupBy(F.date_diff("start_date", "sales_date").alias("days_left")).agg(F.sum("tickets_sold").alias("tickets")))
+    asked = coming.select("days_left", F.lit(0).cast("bigint").alias("tickets")).distinct()
+    # One row per number of days, however many events and sales there are, so one task sums them.
+    by_lead = leads.unionByName(asked).groupBy("days_left").agg(F.sum("tickets").alias("tickets"))
+    earliest_first = Window.orderBy(F.desc("days_left"))
+    everything = Window.partitionBy()
+    total = F.sum("tickets").over(everything)
+    pace = by_lead.select("days_left", F.when(total != 0, F.sum("tickets").over(earliest_first) / total).alias("pace"))
+
+    so_far = sold.groupBy(F.col("event_id").alias("_event")).agg(F.sum("tickets_sold").alias("tickets_sold"))
+    out = coming.join(so_far, "_event", "left").join(pace, "days_left", "left")
+    tickets = F.coalesce("tickets_sold", F.lit(0)).cast("bigint")
+    return out.select("event_id", "start_date", "days_left", tickets.alias("tickets_sold"), "pace",
+                      F.when(F.col("pace") != 0, tickets / F.col("pace")).alias("forecast"))
+
+
+def promo_code_results(current: DataFrame, promo_codes: DataFrame) -> DataFrame:
+    """Orders, tickets and revenue of each promo code, and its uses outside the dates it was valid.
+
+    ``current`` is :func:`boxoffice.operators.orders.current_copies`, ``promo_codes`` the promo code
+    dimension. Orders without a code are one row with a blank ``promo_id``. Orders are summed per
+    code and day before the dates are looked up.
+    """
+    promo = J.id_text(J.get(O.DOC, "$.promo_code.id"))
+    orders = O.with_document(current.select("payload", "sale_ts", "tickets_sold", "revenue")).select(
+        J.col(promo).alias("_id"), F.to_date("sale_ts").alias("day"), "tickets_sold", "revenue")
+    days = orders.groupBy(F.when(blank(F.col("_id")), "").otherwise(F.col("_id")).alias("promo_id"), "day").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("tickets_sold").alias("tickets_sold"), F.sum("revenue").alias("revenue"))
+    known = promo_codes.filter(~blank(F.col("promo_id")))
+    outside = (F.col("day") < F.col("valid_from")) | (F.col("day") > F.col("valid_to"))
+    out = days.join(known, "promo_id", "left").groupBy("promo_id", "code", "discount_type", "discount_value").agg(
+        F.sum("orders").alias("orders"), F.sum("tickets_sold").cast("bigint").alias("tickets_sold"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.coalesce(F.sum(F.when(outside, F.col("orders"))), F.lit(0)).alias("outside_validity"))
+    average = F.col("revenue").cast("double") / F.col("orders")
+    return out.select("promo_id", "code", "discount_type", "discount_value", "orders", "tickets_sold", "revenue",
+                      average.alias("avg_order"), "outside_validity")

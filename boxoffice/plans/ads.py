@@ -11,6 +11,7 @@ from boxoffice.operators import changes as C
 from boxoffice.operators import marketing as M
 from boxoffice.operators import sales as S
 from boxoffice.operators.dimensions import normalize_events
+from boxoffice.operators.cityguess import ad_city_spend as _ad_city_spend
 from boxoffice.operators.cityguess import infer_ad_city as _infer_ad_city
 from boxoffice.plans import defaults as P
 from boxoffice.plans.orders import sales_rows
@@ -70,6 +71,12 @@ def infer_ad_city(spark: SparkSession, root: str) -> DataFrame:
     return _infer_ad_city(A.latest_catalog(t.ad_catalog), t.ad_stats, t.city_aliases)
 
 
+def ad_city_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Ad spend by tagged city beside the city guessed from names."""
+    t = Tables(spark, root)
+    return _ad_city_spend(_vk(t), t.city_aliases)
+
+
 def capture_ad_changes(spark: SparkSession, root: str, as_of=P.AS_OF_DATE, watermark=None) -> DataFrame:
     start, end = A.ad_capture_window(as_of, watermark)
     rows = ad_change_rows(Tables(spark, root))

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxoffice.functions.numbers import MONEY
 from boxoffice.operators import changes as C
 from boxoffice.plans import defaults as P
 from boxoffice.sources.tables import Tables
@@ -70,5 +69,17 @@ def bi_sales_daily(spark: SparkSession, root: str) -> DataFrame:
     return C.bi_sales_daily(sales_mart(spark, root), Tables(spark, root).city_aliases)
 
 
-def sales_by_city_total(state: DataFrame) -> DataFrame:
-    return state.groupBy("city").agg(F.sum("net_revenue").cast(MONEY).alias("net_revenue"))
+def event_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Refund rate of every event."""
+    return C.event_refunds(Tables(spark, root).order_changes)
+
+
+def mart_incremental_vs_full(spark: SparkSession, root: str, as_of=P.AS_OF_DATE) -> DataFrame:
+    """Event dates on which a daily refreshed sales mart differs from a full rebuild."""
+    changes = C.orders_to_changes(Tables(spark, root).order_changes, distinct=False)
+    return C.incremental_against_full(changes, as_of)
+
+
+def backfill_missed_changes(spark: SparkSession, root: str, first_run=P.FIRST_CAPTURE, as_of=P.AS_OF) -> DataFrame:
+    """Order changes that arrived after every capture window that would have held them."""
+    return C.missed_changes(Tables(spark, root).order_changes, first_run, as_of)

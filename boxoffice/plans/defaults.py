@@ -5,6 +5,8 @@ import datetime as dt
 #: Reporting time used in place of "now" by the ready-made jobs.
 AS_OF = dt.datetime(2025, 12, 28, 12, 0, 0)
 AS_OF_DATE = AS_OF.date()
+#: Time of the first scheduled change capture.
+FIRST_CAPTURE = dt.datetime(2025, 1, 1)
 #: Version stamped on rows loaded by a run.
 RUN_VERSION = 1
 #: Look-back of an incremental order load, in hours.

@@ -36,6 +36,12 @@ def ingest_event_inventory(spark: SparkSession, root: str, as_of=P.AS_OF) -> Dat
     return INV.inventory_snapshot(t.event_records, t.seat_maps, as_of, counted_maps(t))
 
 
+def inventory_history(spark: SparkSession, root: str) -> DataFrame:
+    """Seat counts of every event at each time its seat maps were fetched."""
+    t = Tables(spark, root)
+    return INV.inventory_history(t.event_records, counted_maps(t))
+
+
 def sell_through(spark: SparkSession, root: str, as_of=P.AS_OF) -> DataFrame:
     return INV.sell_through(ingest_event_inventory(spark, root, as_of))
 

@@ -165,3 +165,14 @@ def plan_vs_fact(spark: SparkSession, root: str) -> DataFrame:
     """How each event sold against plan per day and city."""
     t = Tables(spark, root)
     return _plan_vs_fact(SH.load_sales_plan(t.plan_rows, P.RUN_VERSION), S.sales_daily(_current(spark, root)))
+
+
+def forecast_event_sales(spark: SparkSession, root: str, as_of=P.AS_OF_DATE) -> DataFrame:
+    """Forecast of the final ticket sales of each coming event."""
+    events = D.normalize_events(Tables(spark, root).event_records)
+    return S.forecast_event_sales(S.sales_daily(_current(spark, root)), events, as_of)
+
+
+def promo_code_results(spark: SparkSession, root: str) -> DataFrame:
+    """What each promo code brought in, beside orders without one."""
+    return S.promo_code_results(current_copies(spark, root), D.normalize_promo_codes(Tables(spark, root).order_payloads))
