@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxoffice.functions.numbers import MONEY
@@ -26,7 +26,7 @@ class Dataset:
 
 ROI_DAILY = Dataset("roi_daily", ["d", "city"], {
     "tickets_sold": "SUM", "net_revenue": "SUM", "impressions": "SUM", "clicks": "SUM",
-    "spend": "SUM", "roas": "AVG", "cpc": "AVG", "cpt": "AVG", "loaded_ver": "LAST"})
+    "spend": "SUM", "roas": "AVG", "cpc": "AVG", "cpt": "AVG"})
 
 PLAN_VS_FACT = Dataset("plan_vs_fact", ["sales_date", "event_id", "city"], {
     "plan_tickets": "SUM", "plan_revenue": "SUM", "fact_tickets": "SUM", "fact_revenue": "SUM",
@@ -35,18 +35,17 @@ PLAN_VS_FACT = Dataset("plan_vs_fact", ["sales_date", "event_id", "city"], {
 ROMI_DAILY = Dataset("romi_daily", ["d", "utm_source", "utm_medium", "utm_campaign", "utm_content", "utm_term"], {
     "revenue": "SUM", "tickets_sold": "SUM", "spend": "SUM", "roas": "AVG"})
 
-SALES_DAILY = Dataset("sales_daily", ["sales_date", "event_id", "city"], {
-    "tickets_sold": "SUM", "revenue": "SUM"}, "sales_date")
+SALES_DAILY = Dataset("sales_daily", ["event_date", "event_id", "city"], {
+    "tickets_sold": "SUM", "net_revenue": "SUM"}, "event_date")
 
 SALES_UTM_DAILY = Dataset("sales_utm_daily", ["sales_date", "event_id", "city", "utm_source", "utm_medium",
                                               "utm_campaign", "utm_content", "utm_term"], {
     "tickets_sold": "SUM", "revenue": "SUM"}, "sales_date")
 
-ADS_DAILY = Dataset("ads_daily", ["stat_date", "city"], {
+ADS_DAILY = Dataset("vk_ads_daily", ["stat_date", "city"], {
     "impressions": "SUM", "clicks": "SUM", "spend": "SUM"}, "stat_date")
 
-OPS_FRESHNESS = Dataset("ops_freshness", ["mart"], {"hours": "LAST", "last_load": "LAST", "status": "LAST"},
-                        "last_load")
+OPS_FRESHNESS = Dataset("ops_freshness", ["d"], {"hours_sales": "LAST", "hours_ads": "LAST"})
 
 #: The declared datasets by name.
 DATASETS = {d.name: d for d in (ROI_DAILY, PLAN_VS_FACT, ROMI_DAILY, SALES_DAILY, SALES_UTM_DAILY,
@@ -146,3 +145,37 @@ def best_roas_cities(roi: DataFrame, k: int = 10) -> DataFrame:
 
 def worst_roas_cities(roi: DataFrame, k: int = 10) -> DataFrame:
     return ranked(city_roas(roi), [F.asc("roas"), F.asc("city")], k, ["city", "roas"])
+
+
+def freshness_by_month(sales_loads: DataFrame, ad_loads: DataFrame, as_of: dt.date) -> DataFrame:
+    """Hours since the last load of both marts at 00:00 of each month's last day, up to ``as_of``.
+
+    Inputs are one-column DataFrames of load times (``t``). A month counts once both marts have a
+    load. Loads are reduced to one row per month before months are put in order.
+    """
+    midnight = F.to_date("t").cast("timestamp_ntz")
+    seen = F.when(F.col("t") == midnight, F.to_date("t")).otherwise(F.date_add(F.to_date("t"), 1))
+
+    def newest(loads: DataFrame, name: str) -> DataFrame:
+        return loads.filter(seen <= F.lit(as_of)).groupBy(F.trunc(seen, "month").alias("month")).agg(F.max("t").alias(name))
+
+    both = newest(sales_loads, "sales").unionByName(newest(ad_loads, "ads"), allowMissingColumns=True)
+    calendar = both.agg(F.min("month").alias("first")).select(
+        F.explode(F.expr(f"sequence(first, trunc(date'{as_of}', 'month'), interval 1 month)")).alias("month"))
+    months = both.unionByName(calendar, allowMissingColumns=True).groupBy("month").agg(F.max("sales").alias("sales"), F.max("ads").alias("ads"))
+    day = F.least(F.last_day("month"), F.lit(as_of))
+    so_far = Window.orderBy("month")
+
+    def hours(name: str) -> Column:
+        last = F.max(name).over(so_far)
+        return F.timestamp_diff("HOUR", F.date_trunc("hour", last), F.date_trunc("hour", day.cast("timestamp_ntz")))
+
+    rows = months.select(day.alias("d"), hours("sales").cast("bigint").alias("hours_sales"), hours("ads").cast("bigint").alias("hours_ads"))
+    return rows.filter(F.col("hours_sales").isNotNull() & F.col("hours_ads").isNotNull())
+
+
+def monthly_measures(df: DataFrame, dataset: Dataset) -> DataFrame:
+    """Each measure of a dataset per month under its default aggregation: (dataset, month, measure, value)."""
+    months = query_dataset(df, dataset, [F.trunc(dataset.date_column, "month").alias("month")], list(dataset.measures))
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in dataset.measures])
+    return months.select(F.lit(dataset.name).alias("dataset"), "month", F.inline(values))

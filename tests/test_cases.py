@@ -173,4 +173,4 @@ def test_dataset_slices_use_default_aggregations(spark):
     may = rows[(dt.date(2025, 5, 1), "msk")]
     assert may["tickets_sold"] == 4 and may["net_revenue"] == Decimal("40.00")
     assert may["roas"] == 1.25 and may["cpc"] == 2.0
-    assert set(B.DATASETS) >= {"roi_daily", "plan_vs_fact", "sales_daily", "ads_daily"}
+    assert set(B.DATASETS) >= {"roi_daily", "plan_vs_fact", "sales_daily", "vk_ads_daily"}

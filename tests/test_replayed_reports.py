@@ -7,6 +7,7 @@ import random
 import tempfile
 from decimal import Decimal
 
+from boxoffice.operators import bi as B
 from boxoffice.operators import changes as C
 from boxoffice.operators import cityguess as G
 from boxoffice.operators import ingest as I
@@ -173,3 +174,16 @@ def test_recent_totals_stay_when_an_intake_batch_is_written_again(spark):
         assert [(r["event_id"], r["tickets_sold"], r["revenue"]) for r in totals] == [("9", 2, Decimal("30.00"))]
         rows = W.staged(W.read_table_rows(spark, intake), "again")
         W.replace_partitions(rows, intake, "_batch", rows.select("_batch"))
+
+
+def test_monthly_freshness_looks_at_each_last_day(spark):
+    def loads(*times):
+        return spark.createDataFrame([(dt.datetime(*t),) for t in times], "t timestamp_ntz")
+    sales = loads((2025, 1, 5, 1), (2025, 2, 28, 0), (2025, 2, 28, 3), (2025, 4, 20, 1))
+    ads = loads((2025, 2, 1, 7, 30), (2025, 4, 10))
+    got = B.freshness_by_month(sales, ads, dt.date(2025, 4, 10))
+    want = {(dt.date(2025, 2, 28), 0, 26 * 24 + 17), (dt.date(2025, 3, 31), 30 * 24 + 21, 57 * 24 + 17),
+            (dt.date(2025, 4, 10), 40 * 24 + 21, 0)}
+    assert {tuple(r) for r in got.collect()} == want
+    values = {(r["month"].month, r["measure"]): r["value"] for r in B.monthly_measures(got, B.OPS_FRESHNESS).collect()}
+    assert values[2, "hours_sales"] == 0.0 and values[4, "hours_ads"] == 0.0 and len(values) == 6
