@@ -53,8 +53,9 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
         for batch in batches:
             ids = batch.column(batch.schema.get_field_index("ids"))
-            texts = [x.as_py() and vocabulary.decode(x.as_py()) if x.is_valid else None for x in ids]
-            texts = ["" if t == [] else t for t in texts]
+            values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist()
+            spans = zip(ids.is_valid().to_pylist(), ends, ends[1:])
+            texts = [(vocabulary.decode(values[a:b].tolist()) if a < b else "") if valid else None for valid, a, b in spans]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     rows = encoded.drop("decoded")
