@@ -40,15 +40,14 @@ def _landed_objects(payloads: DataFrame) -> DataFrame:
     return O.with_document(payloads.select("fetched_at", "payload"))
 
 
-def normalize_buyers(payloads: DataFrame) -> DataFrame:
-    """Buyer dimension from ``client`` blocks; the newest copy of each client id wins."""
-    df = _landed_objects(payloads)
+def client_fields(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Id, contacts and names in the ``client`` block of parsed orders; orders without a client id are dropped."""
     c = J.get(O.DOC, "$.client")
 
     def txt(x):
         return f"coalesce({J.text(x)}, '')"
 
-    df = df.select("fetched_at", "payload", *[J.col(e).alias(n) for n, e in {
+    return df.select(*keep, *[J.col(e).alias(n) for n, e in {
         "client_id": J.id_text(J.get(c, "$.id")),
         "email": f"lower(trim({txt(J.first_of(J.get(c, '$.email')))}))",
         "phone": txt(J.first_of(J.get(c, "$.details.phone"), J.get(c, "$.phone"))),
@@ -56,6 +55,11 @@ def normalize_buyers(payloads: DataFrame) -> DataFrame:
         "surname": txt(J.first_of(J.get(c, "$.details.surname"))),
         "middlename": txt(J.first_of(J.get(c, "$.details.middlename"))),
     }.items()]).filter(F.col("client_id").isNotNull())
+
+
+def normalize_buyers(payloads: DataFrame) -> DataFrame:
+    """Buyer dimension from ``client`` blocks; the newest copy of each client id wins."""
+    df = client_fields(_landed_objects(payloads), ["fetched_at", "payload"])
     latest = latest_rows(df, ["client_id"], ["fetched_at", "payload"])
     return latest.select("client_id", "email", "phone", "name", "surname", "middlename")
 

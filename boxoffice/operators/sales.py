@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from boxoffice.functions import jsonvalues as J
 from boxoffice.functions.links import UTM_TAGS
 from boxoffice.functions.numbers import MONEY
-from boxoffice.functions.text import blank
+from boxoffice.functions.text import blank, lower_strip
 from boxoffice.functions.times import calendar_columns, period_range
 from boxoffice.operators import orders as O
 
@@ -210,3 +210,34 @@ def promo_code_results(current: DataFrame, promo_codes: DataFrame) -> DataFrame:
     average = F.col("revenue").cast("double") / F.col("orders")
     return out.select("promo_id", "code", "discount_type", "discount_value", "orders", "tickets_sold", "revenue",
                       average.alias("avg_order"), "outside_validity")
+
+
+def unify_event_sales(daily: DataFrame, sheet: DataFrame, mail: DataFrame, events: DataFrame) -> DataFrame:
+    """One sales figure per event from sources that overlap, the most trusted one that has the event.
+
+    ``daily`` are the daily sales of the ticket API, ``sheet`` and ``mail`` the current reported sales
+    and ``events`` the event dimension. Reported revenue is net of refunds. Mailed rows name no id: they
+    belong to the one event of that name (ignoring case) and start date, and the last received
+    row stands for the event. Sources are never added up.
+    """
+    net = (F.col("revenue") - F.col("refunds")).cast(MONEY)
+    name = lower_strip(F.col("event_name"))
+    named = events.where(name != "").groupBy(F.col("start_date").alias("event_date"), name.alias("_name")).agg(
+        F.count("*").alias("_fitting"), F.min("event_id").cast("string").alias("event_id")).where("_fitting = 1")
+    mailed = mail.select("event_date", name.alias("_name"), "received_at", "tickets_sold", net.alias("revenue"))
+    last = F.struct("received_at", "tickets_sold", "revenue")
+    by_source = {
+        "api": _sums(daily, ["event_id"]),
+        "sheet": _sums(sheet.withColumn("revenue", net), ["event_id"]),
+        "mail": mailed.join(named, ["event_date", "_name"]).groupBy("event_id").agg(F.max(last).alias("_last"))
+        .select("event_id", "_last.tickets_sold", "_last.revenue"),
+    }
+    out = None
+    for source, sums in by_source.items():
+        sums = sums.where("event_id IS NOT NULL").select(
+            "event_id", F.col("tickets_sold").alias(f"{source}_tickets"), F.col("revenue").alias(f"{source}_revenue"))
+        out = sums if out is None else out.join(sums, "event_id", "full")
+    first = F.coalesce(*[F.when(F.col(f"{s}_tickets").isNotNull(), F.struct(
+        F.lit(s).alias("source"), F.col(f"{s}_tickets").alias("tickets_sold"), F.col(f"{s}_revenue").alias("revenue")))
+        for s in by_source])
+    return out.withColumn("_first", first).select(*out.columns, "_first.*")

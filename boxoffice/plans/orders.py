@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.functions.cities import canonicalize_city
 from boxoffice.operators import dimensions as D
+from boxoffice.operators import identities as ID
 from boxoffice.operators import ingest as I
 from boxoffice.operators import orders as O
 from boxoffice.operators import sales as S
@@ -176,3 +177,14 @@ def forecast_event_sales(spark: SparkSession, root: str, as_of=P.AS_OF_DATE) ->
 def promo_code_results(spark: SparkSession, root: str) -> DataFrame:
     """What each promo code brought in, beside orders without one."""
     return S.promo_code_results(current_copies(spark, root), D.normalize_promo_codes(Tables(spark, root).order_payloads))
+
+
+def buyer_map(spark: SparkSession, root: str) -> DataFrame:
+    """Buyer id of every client id, written once per landed snapshot and shared."""
+    return derived_table(spark, "buyers_of_clients", [Tables(spark, root).path("order_payloads")],
+                         lambda: ID.buyers_of_clients(ID.orders_with_clients(current_copies(spark, root))))
+
+
+def buyer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases of each buyer over all client ids that share an e-mail or phone."""
+    return ID.buyer_totals(ID.orders_with_clients(current_copies(spark, root)), buyer_map(spark, root))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxoffice.operators import dimensions as D
 from boxoffice.operators import mail as ML
+from boxoffice.operators import sales as S
 from boxoffice.operators import sheets as SH
 from boxoffice.plans import defaults as P
+from boxoffice.plans.orders import sales_rows
 from boxoffice.sources.derived import derived_table
 from boxoffice.sources.tables import Tables
 
@@ -66,3 +69,10 @@ def ingest_mail_reports(spark: SparkSession, root: str) -> DataFrame:
 def combined_sales(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return ML.combined_sales(mail_reports(t), SH.current_sheet_sales(t.sheet_rows))
+
+
+def unify_event_sales(spark: SparkSession, root: str) -> DataFrame:
+    """One sales figure per event: the ticket API's, else the sheets', else the mailed reports'."""
+    t = Tables(spark, root)
+    return S.unify_event_sales(S.sales_daily(sales_rows(spark, root)), SH.current_sheet_sales(t.sheet_rows),
+                               mail_reports(t), D.normalize_events(t.event_records))
