@@ -33,14 +33,18 @@ class KMeansTree:
     centres: np.ndarray
     children: list[list[int]] = field(default_factory=list)
 
-    def leaves(self, vector: np.ndarray, most: int) -> list[int]:
-        """Up to ``most`` leaves, nearest first: the nearest node waiting is always opened next."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < most:
+    def leaves(self, vector: np.ndarray, visits: int, sizes: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The ``visits`` nearest leaves: the nearest node waiting is always opened next.
+
+        ``sizes`` says how many vectors each leaf holds; more leaves follow until they hold ``least``.
+        """
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < visits or held < least):
             _, node = heapq.heappop(queue)
             below = self.children[node]
             if not below:
                 found.append(node)
+                held += (sizes or {}).get(node, 0)
                 continue
             gaps = ((self.centres[below] - vector) ** 2).sum(axis=1)
             for gap, child in zip(gaps.tolist(), below):
@@ -68,7 +72,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, recall
     ``vectors`` needs ``vec_id`` and ``embedding`` (array of numbers); ``is_query`` picks the queries.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` (the distance in double
     precision), ties in order of ``vec_id``. Enough leaves are visited for the share ``recall`` of
-    true neighbours among queries whose neighbours were also found by brute force.
+    true neighbours among queries whose neighbours were also found by brute force, and more where
+    those hold under ``k`` others.
 
     Vectors that are null, empty or zero, hold a null or non-finite component, lack a ``vec_id`` or
     differ in length from most others take no part. If a ``vec_id`` is repeated, its nearest vector counts.
@@ -90,7 +95,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, recall
     # A leaf that holds many vectors is split, and queries that visit it go to each part.
     parts = filed.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
     stock = filed.join(parts, "leaf").select("leaf", F.pmod(F.xxhash64("vec_id"), "parts").alias("part"), "vec_id", "embedding")
-    asked = _visits(filed.where("asks"), tree, visits).join(parts, "leaf").select(
+    # The tree, and so the number of its leaves, is bounded by the sample.
+    sizes = {r["leaf"]: r["n"] for r in filed.groupBy("leaf").agg(F.count_distinct("vec_id").alias("n")).collect()}
+    asked = _visits(filed.where("asks"), tree, visits, sizes, k + 1).join(parts, "leaf").select(
         "leaf", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "vec_id", "embedding")
 
     def compare(queries: pa.Table, stock: pa.Table) -> pa.Table:
@@ -166,14 +173,15 @@ def _filed(rows: DataFrame, tree: KMeansTree) -> DataFrame:
     return rows.mapInArrow(run, with_fields(rows, leaf="long"))
 
 
-def _visits(queries: DataFrame, tree: KMeansTree, visits: int) -> DataFrame:
+def _visits(queries: DataFrame, tree: KMeansTree, visits: int, sizes: dict[int, int], least: int) -> DataFrame:
     """A row for each leaf that each query visits."""
-    shared = queries.sparkSession.sparkContext.broadcast(tree)
+    shared = queries.sparkSession.sparkContext.broadcast((tree, sizes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, sizes = shared.value
         for batch in batches:
             if batch.num_rows:
-                found = [shared.value.leaves(v, visits) for v in _matrix(batch.column("embedding"))]
+                found = [tree.leaves(v, visits, sizes, least) for v in _matrix(batch.column("embedding"))]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], [*batch.schema.names, "leaves"])
 
     rows = queries.select("vec_id", "embedding")
