@@ -14,15 +14,14 @@ from boxoffice.operators import sales as S
 from boxoffice.operators import sheets as SH
 from boxoffice.operators.marketing import plan_vs_fact as _plan_vs_fact
 from boxoffice.plans import defaults as P
-from boxoffice.sources.derived import derived_table
-from boxoffice.sources.tables import Tables
+from boxoffice.sources.derived import derived_table, extended_table
+from boxoffice.sources.tables import SCHEMAS, Tables
 
 
 def current_copies(spark: SparkSession, root: str) -> DataFrame:
-    """Newest typed copy of each paid order, written once per landed snapshot and shared."""
-    t = Tables(spark, root)
-    return derived_table(spark, "current_order_copies", [t.path("order_payloads")],
-                         lambda: O.current_copies_of(t.order_payloads))
+    """Newest typed copy of each paid order, shared by all reports; only newly landed files are typed."""
+    return extended_table(spark, "current_order_copies", Tables(spark, root).path("order_payloads"),
+                          O.current_copies_of, O.current_copies, SCHEMAS["order_payloads"])
 
 
 def sales_rows(spark: SparkSession, root: str, ver: int = P.RUN_VERSION) -> DataFrame:

@@ -1,25 +1,30 @@
 """Derived tables written once per input snapshot and shared by the reports that read them.
 
 Typed sales rows are costly to derive from raw JSON and are read by many reports. A derived
-table is written under the session's checkpoint root, in a folder named after the input files'
-paths, sizes and modification times, and read back by every later report in any session
-sharing that root. Writing it also cuts the lineage of the jobs that read it. New or changed
-input files give a new folder, so a stale table is never read.
+table is written under the session's checkpoint root and read back by every later report in any
+session sharing that root. Writing it also cuts the lineage of the jobs that read it. Which copy
+fits is decided by the input files' paths, sizes and modification times, so a stale table is never
+read. A table built by :func:`extended_table` takes in new files without reading the old ones again.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boxoffice.session import checkpoint_root
 
 
 #: Raised whenever a rule that a derived table depends on changes, so that old copies aren't read.
-RULES_VERSION = 2
+RULES_VERSION = 3
+
+_FILE = ["path", "length", "modificationTime"]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,19 +33,16 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def input_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Path, length and modification time of every file under ``paths``; no content is read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).select(*_FILE)
+
+
 def input_signature(spark: SparkSession, paths: Sequence[str]) -> str:
     """Hash of the names, sizes and modification times of every file under ``paths``."""
-    h = hashlib.sha256()
-    for path in sorted(paths):
-        p, fs = _fs(spark, path)
-        it = fs.listFiles(p, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
-    return h.hexdigest()[:24]
+    hashes = [F.sum(F.xxhash64(F.lit(seed), *_FILE).cast("decimal(38,0)")) for seed in (1, 2)]
+    found = input_files(spark, paths).agg(F.count("*"), *hashes).first()
+    return hashlib.sha256(repr([sorted(paths), *map(str, found)]).encode()).hexdigest()[:24]
 
 
 def derived_table(spark: SparkSession, name: str, inputs: Sequence[str],
@@ -52,3 +54,36 @@ def derived_table(spark: SparkSession, name: str, inputs: Sequence[str],
     if not fs.exists(done):
         build().write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
+
+
+def extended_table(spark: SparkSession, name: str, source: str, build: Callable[[DataFrame], DataFrame],
+                   merge: Callable[[DataFrame], DataFrame], schema: StructType) -> DataFrame:
+    """Read derived table ``name`` of the landed table ``source``, first taking in files that it lacks.
+
+    ``build`` derives rows from landed ones (read with ``schema``) and ``merge`` reduces the rows of the
+    last copy and of the new files to one table. If a file that the last copy holds was changed or
+    removed, all files are read again. Every copy has its own folder: its rows, then the list of files
+    that they come from, whose completion publishes it. Readers of an older copy aren't disturbed, and
+    two sessions that take in the same files don't harm each other.
+    """
+    key = hashlib.sha256(source.encode()).hexdigest()[:24]
+    root = os.path.join(checkpoint_root(spark), "derived", f"{name}-v{RULES_VERSION}-{key}")
+    landed = input_files(spark, [source])
+    pattern, fs = _fs(spark, os.path.join(root, "*", "files", "_SUCCESS"))
+    copies = sorted((s.getModificationTime(), s.getPath().getParent().getParent().toString()) for s in fs.globStatus(pattern) or [])
+    old, rows = None, spark.read.schema(schema).parquet(source)
+    if copies:
+        last = copies[-1][1]
+        known = spark.read.parquet(f"{last}/files")
+        if known.join(landed, _FILE, "left_anti").isEmpty():
+            old = spark.read.parquet(f"{last}/rows")
+            # As many names as one load lands, which the scan of those files holds anyway.
+            new = [r["path"] for r in landed.join(known, _FILE, "left_anti").select("path").collect()]
+            if not new:
+                return old
+            rows = spark.read.schema(schema).parquet(*new)
+    folder = os.path.join(root, uuid.uuid4().hex)
+    derived = build(rows)
+    (merge(old.unionByName(derived)) if old is not None else derived).write.parquet(f"{folder}/rows")
+    landed.write.parquet(f"{folder}/files")
+    return spark.read.parquet(f"{folder}/rows")

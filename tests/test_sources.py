@@ -4,7 +4,10 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from boxoffice.sources.api_pages import read_api_pages
+from boxoffice.sources.derived import extended_table
 from boxoffice.sources.tables import SCHEMAS, Tables
 
 
@@ -32,3 +35,30 @@ def test_declared_schemas_read_every_landed_table(spark, data_dir):
         df = getattr(t, name)
         assert df.schema == SCHEMAS[name]
         df.limit(1).collect()
+
+
+def test_only_new_files_are_read_into_an_extended_table(spark):
+    source = tempfile.mkdtemp(prefix="landed-test-")
+    read = []
+
+    def build(rows):
+        read.append(sorted(r["n"] for r in rows.collect()))
+        return rows
+
+    def newest(rows):
+        return rows.groupBy("key").agg(F.max("n").alias("n"))
+
+    def land(*rows):
+        spark.createDataFrame(rows, "key string, n int").coalesce(1).write.mode("append").parquet(source)
+
+    def table():
+        schema = spark.createDataFrame([], "key string, n int").schema
+        return {r["key"]: r["n"] for r in extended_table(spark, "newest", source, build, newest, schema).collect()}
+
+    land(("a", 1), ("b", 2))
+    assert table() == table() == {"a": 1, "b": 2}
+    land(("b", 5), ("c", 3))
+    assert table() == table() == {"a": 1, "b": 5, "c": 3}
+    assert read == [[1, 2], [3, 5]]
+    spark.createDataFrame([("a", 7)], "key string, n int").write.mode("overwrite").parquet(source)
+    assert table() == {"a": 7} and read[2:] == [[7]]
