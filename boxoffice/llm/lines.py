@@ -6,6 +6,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,11 @@ from boxoffice.llm.tables import stored
 
 #: Words that an aligned block of lines needs to be deleted; shorter ones repeat by chance.
 MIN_BLOCK_WORDS = 5
-#: A line held by more documents is common: it needs no alignment to show where it belongs.
+#: Lines held by more documents are common: they need no alignment to show where they belong.
 RARE_DOCS = 100
+#: What counts as a further word in scripts without spaces: two Chinese or Japanese characters, or
+#: four Thai, Lao, Burmese or Khmer ones.
+_UNSPACED = r"[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}]{2}|[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]{4}"
 
 _BLANK = 0
 
@@ -23,9 +27,10 @@ _BLANK = 0
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """Delete from every document the blocks of lines that an earlier document has already.
 
-    Documents overlap if they share a rare line. Each is aligned with the first holder of every
-    rare line it shares, and the aligned common blocks of at least ``MIN_BLOCK_WORDS`` words are
-    deleted from the one with the larger ``doc_id``. A line held by more than ``RARE_DOCS``
+    Documents overlap if they share a rare run: a line and as many after or before it as it takes to
+    reach ``MIN_BLOCK_WORDS`` words, so that blocks of short lines count too. Each is aligned with the
+    first holder of every rare run it shares, and the aligned common blocks of at least so many
+    words are deleted from the one with the larger ``doc_id``. A run held by more than ``RARE_DOCS``
     documents stays in its first holder only, so no repeat escapes by being frequent.
 
     ``docs`` needs ``doc_id`` and ``text``. Returns all its columns with the shortened ``text``,
@@ -37,16 +42,15 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     version = F.xxhash64(text)  # tells apart rows that share a doc_id but not a text
     hashed = F.transform(F.split(text, "\n"), lambda line: F.struct(
         F.when(line.rlike(r"\S"), F.xxhash64(line)).otherwise(_BLANK).alias("h"),
-        F.size(F.split(F.trim(line), r"\s+")).alias("words")))
+        F.when(line.rlike(r"\S"), F.size(F.split(F.trim(line), r"\s+")) + F.regexp_count(line, F.lit(_UNSPACED))).otherwise(0).alias("words")))
     sketches = stored(docs.where("doc_id is not null").select(
         F.struct(F.col("doc_id").cast("long").alias("id"), version.alias("version")).alias("doc"),
         hashed.alias("lines")), "lines")
 
-    held = sketches.select("doc", F.posexplode("lines").alias("at", "line")).select(
-        "doc", "at", F.col("line.h").alias("h")).where((F.col("line.h") != _BLANK) & (F.col("line.words") >= MIN_BLOCK_WORDS))
+    held = sketches.mapInArrow(_runs, "doc struct<id:long,version:long>, at int, end int, h long")
     holders = held.groupBy("h").agg(F.min("doc").alias("first"), F.max("doc.id").alias("last"), F.count("*").alias("n"))
     shared = stored(held.join(holders.where("last != first.id"), "h").where("doc.id != first.id"), "shared-lines")
-    common = shared.where(F.col("n") > RARE_DOCS).select("doc", "at")
+    common = shared.where(F.col("n") > RARE_DOCS).select("doc", F.explode(F.sequence("at", "end")).alias("at"))
     pairs = shared.where(F.col("n") <= RARE_DOCS).select("doc", "first").distinct()
     cuts = common.union(_aligned(pairs, sketches)).groupBy("doc").agg(F.collect_set("at").alias("cut"))
 
@@ -62,6 +66,41 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     return rows.select(*columns, F.coalesce(F.size("cut"), F.lit(0)).alias("cut_lines"))
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash ``h`` of each shortest run of lines, ``at`` to ``end``, that has ``MIN_BLOCK_WORDS`` words."""
+    for batch in batches:
+        lines = batch.column("lines")
+        sizes = lines.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        hashes, words = (lines.flatten().field(n).to_numpy(zero_copy_only=False) for n in ("h", "words"))
+        text, first = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+        start, end = run_bounds(words, text)
+        # Sum of the hashes, each times a power that tells its place in the run.
+        key, power = np.zeros(len(start), np.uint64), np.uint64(1)
+        for n in range(int((end - start).max(initial=-1)) + 1):
+            inside = np.flatnonzero(start + n <= end) if n else slice(None)
+            key[inside] += hashes.view(np.uint64)[start[inside] + n] * power
+            power = np.uint64(int(power) * 0x9E3779B97F4A7C15 % 2**64)
+        own = text[start]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc").take(pa.array(own)), pa.array((start - first[own]).astype(np.int32)),
+             pa.array((end - first[own]).astype(np.int32)), pa.array(key.view(np.int64))], ["doc", "at", "end", "h"])
+
+
+def run_bounds(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last lines of the shortest runs of ``MIN_BLOCK_WORDS`` words from and up to each line.
+
+    Together they cover every line of any block that has so many words. No run leaves its text.
+    """
+    total = np.cumsum(words, dtype=np.int64)
+    before, filled = total - words, np.flatnonzero(words > 0)
+    end = np.searchsorted(total, before[filled] + MIN_BLOCK_WORDS)
+    start = np.searchsorted(before, total[filled] - MIN_BLOCK_WORDS, "right") - 1
+    bounds = np.concatenate((np.stack((filled, end), 1)[end < len(words)], np.stack((start, filled), 1)[start >= 0]))
+    bounds = bounds[text[bounds[:, 0]] == text[bounds[:, 1]]]
+    keys = np.unique(bounds[:, 0] * (len(words) + 1) + bounds[:, 1])
+    return keys // (len(words) + 1), keys % (len(words) + 1)
+
+
 def _aligned(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Lines (``doc``, ``at``) of each pair's later document that lie in a block common to both."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
