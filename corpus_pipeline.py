@@ -2,7 +2,7 @@
 
 ``STAGES`` lists the steps in order. Each takes the session, what the step before it kept, and
 the folder of the input tables, and returns documents with the columns they came with; the last
-adds the token ids. ``run`` writes each step's result under the shared checkpoint folder and
+adds the token ids and each document's ``position``, by which the stream is ordered. ``run`` writes each step's result under the shared checkpoint folder and
 reads it back, so a lost executor costs no more than the step that runs.
 """
 
@@ -46,8 +46,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of each text and their number."""
-    return encode_texts(docs, piece_model())
+    """Add the SentencePiece ids of each text, their number, and the text's ``position`` in the stream.
+
+    Files are read in any order, so the position names the file of the mixed documents and the row in it.
+    """
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("int")
+    position = F.struct(number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)\.").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return encode_texts(docs.select("*", position.alias("position")), piece_model())
 
 
 STAGES = [
