@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice.llm.classlm import score_texts, train_class_model
+from boxoffice.llm.clusters import cluster_vectors
 from boxoffice.llm.langid import identify_language, train_trees
 from boxoffice.llm.lines import dedup_lines
 from boxoffice.llm.mixing import mix_sources
@@ -19,6 +20,7 @@ from boxoffice.llm.passages import repeated_passages
 from boxoffice.llm.pieces import decode_ids, encode_texts
 from boxoffice.llm.quality import quality_rules
 from boxoffice.llm.simhash import simhash_groups
+from boxoffice.llm.suffixes import remove_repeated_strings
 from boxoffice.llm.webpages import extract_main_text
 
 
@@ -96,3 +98,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts of every document and whether it is kept."""
     return quality_rules(_table(spark, root, "documents"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Size and hash of what is left of every text without the 100-byte strings that stand earlier too."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
+    return remove_repeated_strings(_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding of 64 components after ten rounds of integer k-means."""
+    return cluster_vectors(_table(spark, root, "embeddings"))
