@@ -59,12 +59,13 @@ def remove_repeated_strings(docs: DataFrame, width: int = WIDTH, crowded: int =
         F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"))
     marked = rows.join(known, ["owner", "version"], "left")
 
-    strings = marked.where("anchors is not null").select("owner", "version", "text", "anchors", "crowded").mapInArrow(
+    # With the same columns as below, both steps read one shuffle of the texts.
+    strings = marked.where("anchors is not null").mapInArrow(
         lambda batches: _surroundings(batches, width), "anchor long, string binary, owner long, version long, start long")
     first = strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: _first_strings(batches, width), "owner long, version long, start long, stop long")
     first = first.groupBy("owner", "version").agg(F.collect_list(F.struct("start", "stop")).alias("first"))
-    return marked.join(first, ["owner", "version"], "left").select("doc_id", "text", "anchors", "first").mapInArrow(
+    return marked.join(first, ["owner", "version"], "left").mapInArrow(
         lambda batches: _cut(batches, width), "doc_id long, n_bytes long, kept binary, spans array<struct<start:long,stop:long>>")
 
 
