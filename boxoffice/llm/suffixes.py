@@ -12,6 +12,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ ANCHOR_BYTES = 32
 #: Places of an anchor beyond which its strings are dealt one by one instead of together.
 CROWDED = 200_000
 #: Bytes that are hashed, and strings that are ordered, at once.
-SLAB_BYTES = 1 << 20
+SLAB_BYTES = 1 << 17
 COLLECTION = 1500
 
 #: Document (as two numbers) and place in it where a string starts.
@@ -48,32 +49,34 @@ def remove_repeated_strings(docs: DataFrame, width: int = WIDTH, crowded: int =
     around anchors that occur again are compared, all strings of an anchor in one task. Of equal
     surroundings each task passes on the first, so a passage that very many documents hold stays small.
     """
+    if not 0 < width < 255:
+        raise ValueError("width must be from 1 to 254 bytes")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.cast("binary").alias("text")).select(
-        "doc_id", F.coalesce("doc_id", F.lit(-1 << 63)).alias("owner"), F.xxhash64("text").alias("version"), "text")
+        "doc_id", F.coalesce("doc_id", F.lit(-1 << 63)).alias("owner"), F.hash("text").alias("version"), "text")
 
     anchors = rows.select("owner", "version", "text").mapInArrow(
-        lambda batches: _anchor_rows(batches, width), "anchor long, owner long, version long, places int")
-    again = anchors.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor", (F.col("n") > crowded).alias("crowded"))
+        lambda batches: _anchor_rows(batches, width), "anchor long, owner long, version int, range long")
+    again = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") > crowded).alias("crowded"))
     known = anchors.join(again, "anchor").groupBy("owner", "version").agg(
-        F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"))
+        F.collect_set(F.struct("anchor", F.when(F.col("crowded"), -F.col("range")).otherwise(F.col("range")).alias("range"))).alias("known"))
+    # Both steps below take the same columns, so that they read one shuffle of the texts.
     marked = rows.join(known, ["owner", "version"], "left")
 
-    # With the same columns as below, both steps read one shuffle of the texts.
-    strings = marked.where("anchors is not null").mapInArrow(
-        lambda batches: _surroundings(batches, width), "anchor long, string binary, owner long, version long, start long")
+    strings = marked.where("known is not null").mapInArrow(
+        lambda batches: _surroundings(batches, width), "anchor long, place int, string binary, owner long, version int, start long")
     first = strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        lambda batches: _first_strings(batches, width), "owner long, version long, start long, stop long")
+        lambda batches: _first_strings(batches, width), "owner long, version int, start long, stop long")
     first = first.groupBy("owner", "version").agg(F.collect_list(F.struct("start", "stop")).alias("first"))
     return marked.join(first, ["owner", "version"], "left").mapInArrow(
         lambda batches: _cut(batches, width), "doc_id long, n_bytes long, kept binary, spans array<struct<start:long,stop:long>>")
 
 
-def anchored_ranges(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def anchored_ranges(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Anchor of all strings of ``width`` bytes in each text.
 
-    Yields for each text the hashes of the anchors, and the ``starts`` and ``stops`` of the strings that each
-    is the anchor of. Of equal hashes in a string the leftmost is its anchor.
+    Yields for each text the hashes of the anchors, their places, and where the strings that each is the anchor
+    of start, from ``starts`` to before ``stops``. Of equal hashes in a string the leftmost is its anchor.
     """
     held: list[bytes] = []
     size = 0
@@ -86,12 +89,12 @@ def anchored_ranges(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray
     yield from _slab_ranges(held, width)
 
 
-def _slab_ranges(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _slab_ranges(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray, ...]]:
     ends = np.cumsum([0, *map(len, texts)])
     symbols = np.frombuffer(b"".join(texts), np.uint8)
     gram = min(ANCHOR_BYTES, width)
     if len(symbols) < width:
-        yield from ((np.zeros(0, np.int64),) * 3 for _ in texts)
+        yield from ((np.zeros(0, np.int64),) * 4 for _ in texts)
         return
     hashes, span = symbols.astype(np.uint64) + np.uint64(1), 1
     while span < gram:
@@ -110,46 +113,48 @@ def _slab_ranges(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray, n
     new = np.flatnonzero(places[1:] != places[:-1]) + 1
     for begin, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
         if end - begin < width:
-            yield (np.zeros(0, np.int64),) * 3
+            yield (np.zeros(0, np.int64),) * 4
             continue
         inner = new[np.searchsorted(new, begin, "right"):np.searchsorted(new, end - width + 1)]
         starts = np.concatenate(([begin], inner))
-        yield hashes[places[starts]].view(np.int64), starts - begin, np.append(inner, end - width + 1) - begin
+        at = places[starts]
+        yield hashes[at].view(np.int64), at - begin, starts - begin, np.append(inner, end - width + 1) - begin
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Anchors with the range of their strings in one number: its start, the anchor's place in it, the strings' number."""
     for batch in batches:
-        found = [np.unique(a, return_counts=True) for a, _, _ in anchored_ranges(batch.column("text").to_pylist(), width)]
+        found = list(anchored_ranges(batch.column("text").to_pylist(), width))
         if not found:
             continue
-        sizes = [len(a) for a, _ in found]
-        owner, version = (np.repeat(batch.column(c).to_numpy(), sizes) for c in ("owner", "version"))
-        columns = [np.concatenate([a for a, _ in found]), owner, version, np.concatenate([n for _, n in found]).astype(np.int32)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "owner", "version", "places"])
+        anchors, places, starts, stops = (np.concatenate(c) for c in zip(*found))
+        owner, version = (np.repeat(batch.column(c).to_numpy(), [len(each[0]) for each in found]) for c in ("owner", "version"))
+        columns = [anchors, owner, version, (starts << 16) + (places - starts << 8) + stops - starts]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "owner", "version", "range"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The bytes around each anchor that occurs again, once for each batch, with their first place."""
     for batch in batches:
-        texts = batch.column("text").to_pylist()
+        first: dict[tuple[int, int, bytes], Place] = {}
         owners = zip(batch.column("owner").to_pylist(), batch.column("version").to_pylist())
-        first: dict[tuple[int, bytes], Place] = {}
-        for text, owner, known, crowded, (anchors, starts, stops) in zip(
-                texts, owners, batch.column("anchors"), batch.column("crowded"), anchored_ranges(texts, width)):
-            again = np.isin(anchors, known.values.to_numpy())
-            alone = set(crowded.as_py())
-            for anchor, start, stop in zip(anchors[again].tolist(), starts[again].tolist(), stops[again].tolist()):
-                if anchor not in alone:
-                    pieces = [(anchor, start, text[start:stop + width - 1])]
+        for text, (owner, version), known in zip(batch.column("text"), owners, batch.column("known")):
+            text = text.as_py()
+            # The range of a crowded anchor is negative.
+            for anchor, strings in zip(*(known.values.field(c).to_pylist() for c in ("anchor", "range"))):
+                start, at, count = abs(strings) >> 16, abs(strings) >> 8 & 255, abs(strings) & 255
+                if strings > 0:
+                    pieces = [(anchor, at, start, text[start:start + count + width - 1])]
                 else:
-                    pieces = [(_hash(text[s:s + width]), s, text[s:s + width]) for s in range(start, stop)]
-                for key, at, piece in pieces:
-                    place = (*owner, at)
-                    if first.setdefault((key, piece), place) > place:
-                        first[key, piece] = place
+                    pieces = [(_hash(text[s:s + width]), start + at - s, s, text[s:s + width]) for s in range(start, start + count)]
+                for key, at, begin, piece in pieces:
+                    place = owner, version, begin
+                    if first.setdefault((key, at, piece), place) > place:
+                        first[key, at, piece] = place
         if first:
-            keys, places = zip(*first), zip(*first.values())
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*keys, *places)], ["anchor", "string", "owner", "version", "start"])
+            columns = (*zip(*first), *zip(*first.values()))
+            types = [pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int32(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["anchor", "place", "string", "owner", "version", "start"])
 
 
 def _hash(string: bytes) -> int:
@@ -158,33 +163,67 @@ def _hash(string: bytes) -> int:
 
 def _first_strings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Ranges of the strings that start nowhere earlier, from rows in order of their anchor."""
-    lone: list[tuple[bytes, Place]] = []
+    lone: list[tuple[int, int, int, int]] = []
     rivals: list[tuple[bytes, Place]] = []
-    first: dict[bytes, Place] = {}
+    first: dict[tuple[int, bytes], Place] = {}
     last = None
+
+    def close() -> None:
+        # Only strings with the same bytes around their anchor can be equal; one alone has nothing to be compared with.
+        for group in _by_context(first, width).values():
+            if len(group) == 1:
+                (string, (owner, version, start)), = group.items()
+                lone.append((owner, version, start, start + len(string) - width + 1))
+            else:
+                rivals.extend(group.items())
+
     for batch in batches:
-        rows = zip(*(batch.column(c).to_pylist() for c in ("anchor", "string", "owner", "version", "start")))
-        for anchor, string, *at in rows:
+        rows = zip(*(batch.column(c).to_pylist() for c in ("anchor", "place", "string", "owner", "version", "start")))
+        for anchor, at, string, *start in rows:
             if anchor != last:
-                # Only strings of one anchor can share a part; one alone has nothing to be compared with.
-                (lone if len(first) == 1 else rivals).extend(first.items())
+                close()
                 first, last = {}, anchor
                 if len(rivals) >= COLLECTION:
                     yield _first_ranges(rivals, width)
-                    rivals = []
-            place = tuple(at)
-            if first.setdefault(string, place) > place:
-                first[string] = place
+                    rivals.clear()
+            place = tuple(start)
+            if first.setdefault((at, string), place) > place:
+                first[at, string] = place
         if lone:
-            yield _ranges(*((*place[:2], place[2], place[2] + len(string) - width + 1) for string, place in lone))
-            lone = []
-    rivals.extend(first.items())
+            yield _ranges(*zip(*lone))
+            lone.clear()
+    close()
+    if lone:
+        yield _ranges(*zip(*lone))
     if rivals:
         yield _first_ranges(rivals, width)
 
 
-def _ranges(*rows: tuple[int, int, int, int]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["owner", "version", "start", "stop"])
+def _by_context(held: dict[tuple[int, bytes], Place], width: int) -> dict[tuple[bool, bytes], dict[bytes, Place]]:
+    """The strings around an anchor, cut in two and grouped by the bytes at one side of it.
+
+    A string of ``width`` bytes reaches at least half of what the anchor leaves to the one side of it or to the other.
+    """
+    gram = min(ANCHOR_BYTES, width)
+    half = (width - gram) // 2
+    groups: dict[tuple[bool, bytes], dict[bytes, Place]] = {}
+    for (at, string), place in held.items():
+        turn = min(max(at - half, 0), len(string) - width + 1)
+        parts = []
+        if turn:
+            parts.append(((True, string[at - half:at]), string[:turn + width - 1], place))
+        if turn <= len(string) - width:
+            parts.append(((False, string[at + gram:at + width - half]), string[turn:], (*place[:2], place[2] + turn)))
+        for key, part, start in parts:
+            group = groups.setdefault(key, {})
+            if group.setdefault(part, start) > start:
+                group[part] = start
+    return groups
+
+
+def _ranges(owner: ArrayLike, version: ArrayLike, start: ArrayLike, stop: ArrayLike) -> pa.RecordBatch:
+    columns = [pa.array(np.asarray(c, t)) for c, t in ((owner, np.int64), (version, np.int32), (start, np.int64), (stop, np.int64))]
+    return pa.RecordBatch.from_arrays(columns, ["owner", "version", "start", "stop"])
 
 
 def _first_ranges(held: list[tuple[bytes, Place]], width: int) -> pa.RecordBatch:
@@ -199,8 +238,7 @@ def _first_ranges(held: list[tuple[bytes, Place]], width: int) -> pa.RecordBatch
     begins = np.flatnonzero(np.concatenate(([True], (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1))))
     ends = np.append(begins[1:], len(text)) - 1
     at = places[text[begins]]
-    columns = [at[:, 0], at[:, 1], at[:, 2] + start[begins], at[:, 2] + start[ends] + 1]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["owner", "version", "start", "stop"])
+    return _ranges(at[:, 0], at[:, 1], at[:, 2] + start[begins], at[:, 2] + start[ends] + 1)
 
 
 def equal_strings(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -276,28 +314,31 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
     """The bytes that lie in no string which starts earlier too."""
     span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
     for batch in batches:
-        texts = batch.column("text").to_pylist()
-        kept, spans = [], []
-        firsts = batch.column("first")
-        for text, known, first, (anchors, starts, stops) in zip(texts, batch.column("anchors"), firsts, anchored_ranges(texts, width)):
-            removed: list[tuple[int, int]] = []
-            if known.is_valid:
-                again = np.isin(anchors, known.values.to_numpy())
-                edges = np.zeros(len(text) + 1, np.int32)
-                # Every string around a repeated anchor goes, but for those that were found to be the first.
-                np.add.at(edges, starts[again], 1)
-                np.add.at(edges, stops[again], -1)
-                if first.is_valid:
-                    np.add.at(edges, first.values.field("start").to_numpy(), -1)
-                    np.add.at(edges, first.values.field("stop").to_numpy(), 1)
-                change = np.diff((np.cumsum(edges) > 0).astype(np.int8), prepend=0)
-                for start, stop in zip(np.flatnonzero(change == 1).tolist(), np.flatnonzero(change == -1).tolist()):
-                    if removed and start <= removed[-1][1]:
-                        start = removed.pop()[0]
-                    removed.append((start, stop + width - 1))
+        kept, spans, sizes = [], [], []
+        for text, known, first in zip(batch.column("text"), batch.column("known"), batch.column("first")):
+            text = text.as_py()
+            removed = _removed(known.values.field("range").to_numpy(), first, width) if known.is_valid else []
             edges = [0, *(edge for pair in removed for edge in pair), len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
             spans.append([{"start": a, "stop": b} for a, b in removed])
-        sizes = pa.array([len(t) for t in texts], pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(kept, pa.binary()), pa.array(spans, span)],
+            sizes.append(len(text))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, span)],
                                          ["doc_id", "n_bytes", "kept", "spans"])
+
+
+def _removed(known: np.ndarray, first: pa.ListScalar, width: int) -> list[tuple[int, int]]:
+    """Ranges of bytes under the strings around repeated anchors, but for those that were found to be the first."""
+    begin, count = np.abs(known) >> 16, np.abs(known) & 255
+    none = np.zeros(0, np.int64)
+    first_begin, first_end = (first.values.field(c).to_numpy() for c in ("start", "stop")) if first.is_valid else (none, none)
+    edges, at = np.unique(np.concatenate((begin, first_end, begin + count, first_begin)), return_inverse=True)
+    up = len(begin) + len(first_end)
+    level = np.cumsum(np.bincount(at[:up], minlength=len(edges)) - np.bincount(at[up:], minlength=len(edges)))
+    removed: list[tuple[int, int]] = []
+    edges = edges.tolist()
+    for n in np.flatnonzero(level > 0).tolist():
+        start = edges[n]
+        if removed and start <= removed[-1][1]:
+            start = removed.pop()[0]
+        removed.append((start, edges[n + 1] + width - 1))
+    return removed
