@@ -31,6 +31,8 @@ Place = tuple[int, int, int]
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
+#: Bits of a hash that anchors leave out, to keep shuffles small; two equal anchors more cost time, but change no result.
+_SPARE = np.uint64(16)
 
 
 def remove_repeated_strings(docs: DataFrame, width: int = WIDTH, crowded: int = CROWDED) -> DataFrame:
@@ -56,10 +58,10 @@ def remove_repeated_strings(docs: DataFrame, width: int = WIDTH, crowded: int =
         "doc_id", F.coalesce("doc_id", F.lit(-1 << 63)).alias("owner"), F.hash("text").alias("version"), "text")
 
     anchors = rows.select("owner", "version", "text").mapInArrow(
-        lambda batches: _anchor_rows(batches, width), "anchor long, owner long, version int, range long")
-    again = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") > crowded).alias("crowded"))
+        lambda batches: _anchor_rows(batches, width), "anchor long, owner long, version int, places int")
+    again = anchors.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor", (F.col("n") > crowded).alias("crowded"))
     known = anchors.join(again, "anchor").groupBy("owner", "version").agg(
-        F.collect_set(F.struct("anchor", F.when(F.col("crowded"), -F.col("range")).otherwise(F.col("range")).alias("range"))).alias("known"))
+        F.collect_set(F.when(F.col("crowded"), -F.col("anchor")).otherwise(F.col("anchor"))).alias("known"))
     # Both steps below take the same columns, so that they read one shuffle of the texts.
     marked = rows.join(known, ["owner", "version"], "left")
 
@@ -118,39 +120,48 @@ def _slab_ranges(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray, .
         inner = new[np.searchsorted(new, begin, "right"):np.searchsorted(new, end - width + 1)]
         starts = np.concatenate(([begin], inner))
         at = places[starts]
-        yield hashes[at].view(np.int64), at - begin, starts - begin, np.append(inner, end - width + 1) - begin
+        yield (hashes[at] >> _SPARE).astype(np.int64), at - begin, starts - begin, np.append(inner, end - width + 1) - begin
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Anchors with the range of their strings in one number: its start, the anchor's place in it, the strings' number."""
+    """The anchors of each text, and at how many places each stands."""
     for batch in batches:
-        found = list(anchored_ranges(batch.column("text").to_pylist(), width))
-        if not found:
-            continue
-        anchors, places, starts, stops = (np.concatenate(c) for c in zip(*found))
-        owner, version = (np.repeat(batch.column(c).to_numpy(), [len(each[0]) for each in found]) for c in ("owner", "version"))
-        columns = [anchors, owner, version, (starts << 16) + (places - starts << 8) + stops - starts]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "owner", "version", "range"])
+        found = [np.unique(anchors, return_counts=True) for anchors, *_ in anchored_ranges(batch.column("text").to_pylist(), width)]
+        if found:
+            owner, version = (np.repeat(batch.column(c).to_numpy(), [len(a) for a, _ in found]) for c in ("owner", "version"))
+            anchors, places = (np.concatenate(c) for c in zip(*found))
+            columns = [anchors, owner, version, places.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "owner", "version", "places"])
+
+
+def _repeated_ranges(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, bytes, list[tuple[int, int, int, int]]]]:
+    """Row and text of each document that has repeated anchors, and those with their places, starts and stops.
+
+    Crowded anchors are negative.
+    """
+    rows = np.flatnonzero(batch.column("known").is_valid().to_numpy(zero_copy_only=False))
+    texts = batch.column("text").take(pa.array(rows)).to_pylist()
+    for row, text, ranges in zip(rows.tolist(), texts, anchored_ranges(texts, width)):
+        known = batch.column("known")[row].as_py()
+        sign = dict(zip(map(abs, known), known))
+        yield row, text, [(sign[anchor], *where) for anchor, *where in zip(*(c.tolist() for c in ranges)) if anchor in sign]
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The bytes around each anchor that occurs again, once for each batch, with their first place."""
     for batch in batches:
         first: dict[tuple[int, int, bytes], Place] = {}
-        owners = zip(batch.column("owner").to_pylist(), batch.column("version").to_pylist())
-        for text, (owner, version), known in zip(batch.column("text"), owners, batch.column("known")):
-            text = text.as_py()
-            # The range of a crowded anchor is negative.
-            for anchor, strings in zip(*(known.values.field(c).to_pylist() for c in ("anchor", "range"))):
-                start, at, count = abs(strings) >> 16, abs(strings) >> 8 & 255, abs(strings) & 255
-                if strings > 0:
-                    pieces = [(anchor, at, start, text[start:start + count + width - 1])]
+        owners, versions = batch.column("owner").to_pylist(), batch.column("version").to_pylist()
+        for row, text, ranges in _repeated_ranges(batch, width):
+            for anchor, at, start, stop in ranges:
+                if anchor >= 0:
+                    pieces = [(anchor, at - start, start, text[start:stop + width - 1])]
                 else:
-                    pieces = [(_hash(text[s:s + width]), start + at - s, s, text[s:s + width]) for s in range(start, start + count)]
-                for key, at, begin, piece in pieces:
-                    place = owner, version, begin
-                    if first.setdefault((key, at, piece), place) > place:
-                        first[key, at, piece] = place
+                    pieces = [(_hash(text[s:s + width]), at - s, s, text[s:s + width]) for s in range(start, stop)]
+                for key, offset, begin, piece in pieces:
+                    place = owners[row], versions[row], begin
+                    if first.setdefault((key, offset, piece), place) > place:
+                        first[key, offset, piece] = place
         if first:
             columns = (*zip(*first), *zip(*first.values()))
             types = [pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int32(), pa.int64()]
@@ -314,31 +325,30 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
     """The bytes that lie in no string which starts earlier too."""
     span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
     for batch in batches:
-        kept, spans, sizes = [], [], []
-        for text, known, first in zip(batch.column("text"), batch.column("known"), batch.column("first")):
-            text = text.as_py()
-            removed = _removed(known.values.field("range").to_numpy(), first, width) if known.is_valid else []
+        kept = batch.column("text").to_pylist()
+        sizes = pa.array([len(text) for text in kept], pa.int64())
+        spans: list[list[dict[str, int]]] = [[] for _ in kept]
+        for row, text, ranges in _repeated_ranges(batch, width):
+            removed = _removed(ranges, batch.column("first")[row], width)
             edges = [0, *(edge for pair in removed for edge in pair), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            spans.append([{"start": a, "stop": b} for a, b in removed])
-            sizes.append(len(text))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, span)],
+            kept[row] = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            spans[row] = [{"start": a, "stop": b} for a, b in removed]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(kept, pa.binary()), pa.array(spans, span)],
                                          ["doc_id", "n_bytes", "kept", "spans"])
 
 
-def _removed(known: np.ndarray, first: pa.ListScalar, width: int) -> list[tuple[int, int]]:
+def _removed(ranges: list[tuple[int, int, int, int]], first: pa.ListScalar, width: int) -> list[tuple[int, int]]:
     """Ranges of bytes under the strings around repeated anchors, but for those that were found to be the first."""
-    begin, count = np.abs(known) >> 16, np.abs(known) & 255
-    none = np.zeros(0, np.int64)
-    first_begin, first_end = (first.values.field(c).to_numpy() for c in ("start", "stop")) if first.is_valid else (none, none)
-    edges, at = np.unique(np.concatenate((begin, first_end, begin + count, first_begin)), return_inverse=True)
-    up = len(begin) + len(first_end)
-    level = np.cumsum(np.bincount(at[:up], minlength=len(edges)) - np.bincount(at[up:], minlength=len(edges)))
+    stays = [(s["start"], s["stop"]) for s in first.as_py() or ()]
+    # Each edge changes the number of strings' ranges that a start lies in; first ones take theirs away.
+    steps = [(start, 1) for _, _, start, _ in ranges] + [(stop, -1) for *_, stop in ranges]
+    steps += [(start, -1) for start, _ in stays] + [(stop, 1) for _, stop in stays]
     removed: list[tuple[int, int]] = []
-    edges = edges.tolist()
-    for n in np.flatnonzero(level > 0).tolist():
-        start = edges[n]
-        if removed and start <= removed[-1][1]:
-            start = removed.pop()[0]
-        removed.append((start, edges[n + 1] + width - 1))
+    level = last = 0
+    for place, step in sorted(steps):
+        if level > 0 and place > last:
+            if removed and last <= removed[-1][1]:
+                last = removed.pop()[0]
+            removed.append((last, place + width - 1))
+        level, last = level + step, place
     return removed
