@@ -9,7 +9,6 @@ they name, so they are idempotent and a replay changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,8 @@ from boxoffice.functions.cities import apply_city_aliases
 from boxoffice.functions.numbers import MONEY, from_kopecks, to_kopecks
 from boxoffice.functions.text import blank, lower_strip
 from boxoffice.operators.versions import resolve_changes
-from boxoffice.sources.writers import read_watermark, staged, table_exists, write_watermark
+from boxoffice.sources.warehouse import Change, Warehouse, values_of
+from boxoffice.sources.writers import staged
 
 CHANGE_COLUMNS = ["event_date", "event_id", "city", "order_id", "tickets_sold", "net_revenue",
                   "currency", "_op", "_ver"]
@@ -247,26 +247,29 @@ def missed_changes(changed: DataFrame, first_run: dt.datetime, as_of: dt.datetim
     return orders_to_changes(known.filter(~(by_later | by_first))).select(*CHANGE_COLUMNS)
 
 
-def append_changes(changes: DataFrame, log_path: str) -> None:
-    """Append the change rows that the log at ``log_path`` doesn't hold yet; a replay adds nothing."""
-    spark = changes.sparkSession
-    rows = changes.select(*CHANGE_COLUMNS)
-    if table_exists(spark, log_path):
-        rows = staged(rows.exceptAll(spark.read.parquet(log_path).select(*CHANGE_COLUMNS)), "new-changes")
-    rows.write.mode("append").parquet(log_path)
+def append_changes(changes: DataFrame, store: Warehouse, batch: str, notes: dict[str, str] | None = None) -> bool:
+    """Append the change rows that the stored log ``order_changes`` doesn't hold yet, once for each ``batch``.
+
+    Capture windows overlap, so a row may come in two batches. Both were fetched at the same time, so only
+    the log's parts of the fetch days in the batch are compared with it.
+    """
+    if store.holds(batch):
+        return False
+    rows = staged(changes.select(*CHANGE_COLUMNS, F.to_date(F.timestamp_millis("_ver")).alias("fetched_on")), "new-changes")
+    known = store.read("order_changes", values_of(rows, "fetched_on"))
+    return store.commit({"order_changes": Change(rows if known is None else rows.exceptAll(known.select(*rows.columns)), "fetched_on")}, batch, notes)
 
 
 def run_capture(changed: DataFrame, warehouse: str, as_of: dt.datetime) -> DataFrame:
-    """One scheduled capture: read the watermark, append the window's changes, then advance it.
+    """One scheduled capture: read the watermark, append the window's changes and advance it.
 
-    The watermark moves only after the write, so a run that fails is repeated from the same place.
+    Rows and watermark are committed together under the run's time: a run that fails at any step is repeated
+    from the same place, and one that had ended adds nothing.
     """
-    spark = changed.sparkSession
-    marks = os.path.join(warehouse, "watermarks")
-    stored = read_watermark(spark, marks, "ticket_api", "order_changes")
+    store = Warehouse(changed.sparkSession, warehouse)
+    stored = store.note("order_changes watermark")
     watermark = dt.datetime.fromisoformat(stored) if stored else None
     rows = capture_order_changes(changed, as_of, watermark)
-    append_changes(rows, os.path.join(warehouse, "order_changes"))
     following = capture_window(as_of, watermark)[2]
-    write_watermark(spark, marks, "ticket_api", "order_changes", following.isoformat(), as_of)
+    append_changes(rows, store, f"order_changes {as_of.isoformat()}", {"order_changes watermark": following.isoformat()})
     return rows

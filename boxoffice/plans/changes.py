@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice.operators import changes as C
 from boxoffice.plans import defaults as P
+from boxoffice.session import checkpoint_root
 from boxoffice.sources.tables import Tables
+from boxoffice.sources.warehouse import Change, Warehouse, replace_date_range, replace_dates, values_of
+
+
+def marts(spark: SparkSession, root: str) -> Warehouse:
+    """The stored marts of the landed tables under ``root``."""
+    return Warehouse(spark, os.path.join(checkpoint_root(spark), "marts", hashlib.sha256(root.encode()).hexdigest()[:24]))
 
 
 def _changes(spark, root):
@@ -35,15 +44,24 @@ def resolve_order_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_sales_mart(spark: SparkSession, root: str, start=P.RANGE_START, end=P.RANGE_END) -> DataFrame:
-    return C.rebuild_sales_mart(_state(spark, root), start, end)
+    """Rebuild a date range of the stored sales mart; returns the range."""
+    mart = replace_date_range(marts(spark, root), "sales_mart", C.rebuild_sales_mart(_state(spark, root), start, end), "event_date", start, end)
+    return mart.filter(F.col("event_date").between(F.lit(start), F.lit(end)))
 
 
 def refresh_sales_mart(spark: SparkSession, root: str, as_of=P.AS_OF_DATE, days: int = 3) -> DataFrame:
-    """Refresh of a mart last built ``days`` days before ``as_of`` from the changes loaded by then."""
+    """Refresh the stored mart, last built ``days`` days before ``as_of`` from the changes loaded by then.
+
+    Every event date from then on that has changes is rebuilt; all of them appear in one commit.
+    """
     changes = C.orders_to_changes(Tables(spark, root).order_changes, distinct=False)
-    built_at = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
-    stale = C.rebuild_sales_mart(C.live_orders(changes.filter(F.col("_loaded_at") < F.lit(built_at).cast("timestamp_ntz"))))
-    return C.refresh_sales_mart(changes, stale, as_of, days)
+    store, since = marts(spark, root), as_of - dt.timedelta(days=days)
+    early = changes.filter(F.col("_loaded_at") < F.lit(dt.datetime.combine(since, dt.time())).cast("timestamp_ntz"))
+    stale = C.rebuild_sales_mart(C.live_orders(early)).withColumn("month", F.trunc("event_date", "month"))
+    store.commit({"refreshed_sales_mart": Change(stale, "month", store.parts("refreshed_sales_mart"))})
+    touched = C.touched_dates(changes, "event_date", since)
+    fresh = C.mart_rows(C.live_orders(changes.join(touched, "event_date", "left_semi")))
+    return replace_dates(store, "refreshed_sales_mart", fresh, "event_date", values_of(touched, "event_date"))
 
 
 def reconcile_layers(spark: SparkSession, root: str) -> DataFrame:

@@ -19,18 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boxoffice.session import checkpoint_root
+from boxoffice.sources.warehouse import Change, Warehouse, bucket_of, storage, values_of
 
 
 #: Raised whenever a rule that a derived table depends on changes, so that old copies aren't read.
-RULES_VERSION = 3
+RULES_VERSION = 4
 
 _FILE = ["path", "length", "modificationTime"]
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+#: Landed bytes that a bucket of an extended table is made for, and the least number of buckets.
+BUCKET_BYTES = 1 << 28
+LEAST_BUCKETS = 16
 
 
 def input_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -50,40 +49,52 @@ def derived_table(spark: SparkSession, name: str, inputs: Sequence[str],
     """Read derived table ``name`` for the current input files, building and writing it first
     when no complete copy exists."""
     folder = os.path.join(checkpoint_root(spark), "derived", f"{name}-v{RULES_VERSION}-{input_signature(spark, inputs)}")
-    done, fs = _fs(spark, os.path.join(folder, "_SUCCESS"))
+    done, fs = storage(spark, os.path.join(folder, "_SUCCESS"))
     if not fs.exists(done):
         build().write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
 
 
 def extended_table(spark: SparkSession, name: str, source: str, build: Callable[[DataFrame], DataFrame],
-                   merge: Callable[[DataFrame], DataFrame], schema: StructType) -> DataFrame:
+                   merge: Callable[[DataFrame], DataFrame], schema: StructType, keys: Sequence[str]) -> DataFrame:
     """Read derived table ``name`` of the landed table ``source``, first taking in files that it lacks.
 
-    ``build`` derives rows from landed ones (read with ``schema``) and ``merge`` reduces the rows of the
-    last copy and of the new files to one table. If a file that the last copy holds was changed or
-    removed, all files are read again. Every copy has its own folder: its rows, then the list of files
-    that they come from, whose completion publishes it. Readers of an older copy aren't disturbed, and
-    two sessions that take in the same files don't harm each other.
+    ``build`` derives rows from landed ones (read with ``schema``) and ``merge`` reduces old and new rows with
+    equal ``keys``. The table is stored in hash buckets of the keys, and new files rewrite only the buckets that
+    their rows fall into. If a file taken in before was changed or removed, all files are read again. The list of
+    files is committed with the rows, so readers never see one without the other.
     """
     key = hashlib.sha256(source.encode()).hexdigest()[:24]
-    root = os.path.join(checkpoint_root(spark), "derived", f"{name}-v{RULES_VERSION}-{key}")
+    store = Warehouse(spark, os.path.join(checkpoint_root(spark), "derived", f"{name}-v{RULES_VERSION}-{key}"))
     landed = input_files(spark, [source])
-    pattern, fs = _fs(spark, os.path.join(root, "*", "files", "_SUCCESS"))
-    copies = sorted((s.getModificationTime(), s.getPath().getParent().getParent().toString()) for s in fs.globStatus(pattern) or [])
-    old, rows = None, spark.read.schema(schema).parquet(source)
-    if copies:
-        last = copies[-1][1]
-        known = spark.read.parquet(f"{last}/files")
-        if known.join(landed, _FILE, "left_anti").isEmpty():
-            old = spark.read.parquet(f"{last}/rows")
+    files, old = store.note("files"), False
+    rows = spark.read.schema(schema).parquet(source)
+    if files:
+        known = spark.read.parquet(files)
+        old = known.join(landed, _FILE, "left_anti").isEmpty()
+        if old:
             # As many names as one load lands, which the scan of those files holds anyway.
             new = [r["path"] for r in landed.join(known, _FILE, "left_anti").select("path").collect()]
             if not new:
-                return old
+                return store.read(name).drop("bucket")
             rows = spark.read.schema(schema).parquet(*new)
-    folder = os.path.join(root, uuid.uuid4().hex)
-    derived = build(rows)
-    (merge(old.unionByName(derived)) if old is not None else derived).write.parquet(f"{folder}/rows")
-    landed.write.parquet(f"{folder}/files")
-    return spark.read.parquet(f"{folder}/rows")
+    if old:
+        buckets = int(store.note("buckets"))
+        derived = _stored(build(rows).withColumn("bucket", bucket_of(keys, buckets)), store.path)
+        touched = values_of(derived, "bucket")
+        merged = merge(store.read(name, touched).unionByName(derived).drop("bucket"))
+    else:
+        size = landed.agg(F.sum("length")).first()[0] or 0
+        buckets = max(LEAST_BUCKETS, -(-size // BUCKET_BYTES))
+        merged, touched = build(rows), store.parts(name)
+    files = os.path.join(store.path, "files", uuid.uuid4().hex)
+    landed.write.parquet(files)
+    store.commit({name: Change(merged.withColumn("bucket", bucket_of(keys, buckets)), "bucket", touched)},
+                 notes={"files": files, "buckets": str(buckets)})
+    return store.read(name).drop("bucket")
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    path = os.path.join(folder, "taken-in", uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)

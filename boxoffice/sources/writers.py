@@ -1,4 +1,4 @@
-"""Writers of the warehouse tables: versioned appends, date-range replacement, archives.
+"""Writers of streamed tables, archives, CSV exports and the run log.
 
 Tables are Parquet folders partitioned by a date or batch column. Replacing a date range rewrites
 only the partitions it touches, with dynamic partition overwrite: new files are written beside the
@@ -36,24 +36,6 @@ def read_table_rows(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
-def append_versioned(df: DataFrame, path: str, version: int, partition_col: str,
-                     sort_keys: Sequence[str]) -> DataFrame:
-    """Append a batch stamped with ``_ver``, partitioned by ``partition_col`` and sorted by key.
-
-    Sorting within partitions gives tight row-group statistics on the key, so later reads
-    skip row groups by key as well as by partition. A batch that lacks a column of the stored
-    table is refused.
-    """
-    out = df.withColumn("_ver", F.lit(version).cast("bigint"))
-    if table_exists(df.sparkSession, path):
-        missing = set(df.sparkSession.read.parquet(path).columns) - set(out.columns)
-        if missing:
-            raise ValueError(f"the batch lacks columns of {path}: {', '.join(sorted(missing))}")
-    (out.hint("rebalance", partition_col).sortWithinPartitions(*sort_keys)
-     .write.mode("append").partitionBy(partition_col).parquet(path))
-    return out
-
-
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under the checkpoint root and read back, for jobs that use it several times."""
     path = scratch_path(df.sparkSession, name)
@@ -74,15 +56,6 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, touched: Da
      .partitionBy(partition_col).parquet(path))
 
 
-def replace_date_range(df: DataFrame, path: str, date_col: str, start: dt.date, end: dt.date) -> None:
-    """Idempotent rebuild of an inclusive date range: dates of the range hold exactly ``df``'s
-    rows of that range afterwards (none when ``df`` has none); other dates are untouched."""
-    spark = df.sparkSession
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias(date_col))
-    rows = df.filter(F.col(date_col).between(F.lit(start), F.lit(end)))
-    replace_partitions(rows, path, date_col, days)
-
-
 def archive_raw(df: DataFrame, source: str, tab: str, as_of: dt.datetime) -> DataFrame:
     """Each input row as JSON with its origin, SHA-256 hash and ingest time."""
     payload = F.to_json(F.struct(*sorted(df.columns)))
@@ -96,25 +69,6 @@ def export_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     df.select(*columns).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
 
 
-WATERMARK_COLUMNS = "source string, stream string, wm_type string, wm_value_s string, updated_at timestamp_ntz"
-
-
-def read_watermark(spark: SparkSession, path: str, source: str, stream: str) -> str | None:
-    """The newest stored watermark value of a source and stream, or None on the first run."""
-    if not table_exists(spark, path):
-        return None
-    rows = (spark.read.parquet(path).filter((F.col("source") == source) & (F.col("stream") == stream))
-            .orderBy(F.desc("updated_at")).limit(1).collect())
-    return rows[0]["wm_value_s"] if rows else None
-
-
-def write_watermark(spark: SparkSession, path: str, source: str, stream: str, value: str,
-                    as_of: dt.datetime) -> None:
-    """Record a new watermark; call only after the data it covers has been written."""
-    row = spark.createDataFrame([(source, stream, "ts", value, as_of)], WATERMARK_COLUMNS)
-    row.write.mode("append").parquet(path)
-
-
 RUN_COLUMNS = ("job string, run_id string, started_at timestamp_ntz, finished_at timestamp_ntz, "
                "status string, rows_processed bigint, message string, metrics string")
 

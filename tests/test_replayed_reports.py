@@ -15,6 +15,7 @@ from boxoffice.operators import inventory as INV
 from boxoffice.operators import sales as S
 from boxoffice.sources import writers as W
 from boxoffice.sources.tables import SCHEMAS
+from boxoffice.sources.warehouse import Warehouse
 from boxoffice.streaming import jobs as ST
 
 START = dt.datetime(2025, 3, 1)
@@ -50,8 +51,9 @@ def test_missed_changes_are_those_that_no_played_run_loads(spark):
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
     log = os.path.join(tempfile.mkdtemp(prefix="log-test-"), "log")
     for _ in range(2):
-        C.append_changes(got, log)
-    assert spark.read.parquet(log).count() == expected.count()
+        C.append_changes(got, Warehouse(spark, log), "missed")
+    C.append_changes(got, Warehouse(spark, log), "missed again")
+    assert Warehouse(spark, log).read("order_changes").count() == expected.count()
 
 
 def test_incremental_mart_equals_refreshes_played_day_by_day(spark):
@@ -159,7 +161,7 @@ def test_ingest_runs_add_up_and_a_moved_order_leaves_its_day(spark):
     runs = [_payloads(spark, (1, 1, 10, 0), (4, 3, 5, 0)), _payloads(spark, (2, 1, 20, 1)), _payloads(spark, (4, 1, 5, 2), (2, 1, 99, 0))]
     for ver, payloads in enumerate(runs, 1):
         I.run_ingest(payloads, warehouse, START, ver)
-    days = W.read_table_rows(spark, os.path.join(warehouse, "sales_daily")).collect()
+    days = Warehouse(spark, warehouse).read("sales_daily").collect()
     assert [(r["sales_date"], r["tickets_sold"], r["revenue"]) for r in days] == [(dt.date(2025, 3, 1), 3, Decimal("35.00"))]
 
 

@@ -53,7 +53,7 @@ def test_only_new_files_are_read_into_an_extended_table(spark):
 
     def table():
         schema = spark.createDataFrame([], "key string, n int").schema
-        return {r["key"]: r["n"] for r in extended_table(spark, "newest", source, build, newest, schema).collect()}
+        return {r["key"]: r["n"] for r in extended_table(spark, "newest", source, build, newest, schema, ["key"]).collect()}
 
     land(("a", 1), ("b", 2))
     assert table() == table() == {"a": 1, "b": 2}

@@ -14,6 +14,7 @@ from boxoffice.operators import inventory as INV
 from boxoffice.operators import orders as O
 from boxoffice.sources import writers as W
 from boxoffice.sources.tables import Tables
+from boxoffice.sources.warehouse import Warehouse
 from boxoffice.streaming import jobs as ST
 from tests.compare import norm
 
@@ -51,18 +52,6 @@ def test_order_intake_emits_each_sales_row_once_with_earliest_fetch(spark, data_
     assert _rows(got, cols) == _rows(want, cols)
 
 
-def test_replace_date_range_is_idempotent_and_empties_dates_without_rows(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="mart-test-"), "mart")
-    d1, d2, d3 = dt.date(2025, 5, 1), dt.date(2025, 5, 2), dt.date(2025, 5, 3)
-    schema = "d date, k string, v bigint"
-    W.replace_date_range(spark.createDataFrame([(d1, "a", 1), (d2, "b", 2), (d3, "c", 3)], schema), path, "d", d1, d3)
-    new = spark.createDataFrame([(d1, "a", 10)], schema)
-    for _ in range(2):
-        W.replace_date_range(new, path, "d", d1, d2)
-    rows = sorted((r["d"], r["k"], r["v"]) for r in W.read_table_rows(spark, path).collect())
-    assert rows == [(d1, "a", 10), (d3, "c", 3)]
-
-
 def test_dry_run_counts_and_writes_nothing(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     warehouse = os.path.join(tempfile.mkdtemp(prefix="wh-test-"), "wh")
@@ -73,7 +62,7 @@ def test_dry_run_counts_and_writes_nothing(spark, data_dir):
     I.run_ingest(t.order_payloads, warehouse, dt.datetime(2025, 6, 1), 1)
     runs = spark.read.parquet(os.path.join(warehouse, "job_runs")).collect()
     assert len(runs) == 1 and runs[0]["status"] == "ok"
-    daily = W.read_table_rows(spark, os.path.join(warehouse, "sales_daily"))
+    daily = Warehouse(spark, warehouse).read("sales_daily")
     assert daily.count() == counts["sales_daily"]
 
 
