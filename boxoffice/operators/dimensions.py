@@ -6,7 +6,6 @@ the JSON rules are those of :mod:`boxoffice.functions.jsonvalues`.
 
 from __future__ import annotations
 
-import json
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,6 +14,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql import types as T
 
 from boxoffice.functions import jsonvalues as J
+from boxoffice.functions.jsontext import Digits, read_json, write_json
 from boxoffice.functions.numbers import MONEY
 from boxoffice.functions.text import lower_strip, strip
 from boxoffice.functions.times import event_date_text, strict_iso_date
@@ -150,30 +150,24 @@ PERSONAL_MARKERS = ("email", "phone", "name")
 MASK = "***"
 
 
-def _mask_value(value):
-    if isinstance(value, str):
-        return value[:2] + MASK + value[-2:] if len(value) > 4 else MASK
-    return MASK
+def is_personal(name: str) -> bool:
+    return any(marker in name.lower() for marker in PERSONAL_MARKERS)
 
 
-def _mask_tree(node):
-    if isinstance(node, dict):
-        return {k: (_mask_value(v) if any(m in k.lower() for m in PERSONAL_MARKERS) else _mask_tree(v))
-                for k, v in node.items()}
-    if isinstance(node, list):
-        return [_mask_tree(v) for v in node]
-    return node
+def _masked(name: str, value):
+    if not is_personal(name):
+        return value
+    return value[:2] + MASK + value[-2:] if isinstance(value, str) and not isinstance(value, Digits) and len(value) > 4 else MASK
 
 
 def mask_json_text(text: str | None) -> str | None:
-    """Mask personal fields of one JSON document; text that is not JSON is returned as is."""
+    """Mask personal fields of one JSON document of any depth; text that is not JSON is returned as is."""
     if text is None:
         return None
     try:
-        doc = json.loads(text)
+        return write_json(read_json(text), _masked)
     except ValueError:
         return text
-    return json.dumps(_mask_tree(doc), ensure_ascii=False, separators=(",", ":"))
 
 
 @pandas_udf(T.StringType())

@@ -7,13 +7,13 @@ parsed once and walked by a small Python function over Arrow batches.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxoffice.functions import jsonvalues as J
+from boxoffice.functions.jsontext import plain_number, read_json, write_json
 from boxoffice.functions.text import blank, lower_strip, strip
 from boxoffice.operators import orders as O
 from boxoffice.operators.dimensions import normalize_events
@@ -25,7 +25,7 @@ _FREE = (True, 1, "1", "true", "True")
 def seat_counts(payload: str | None) -> tuple[int, int]:
     """Seats and free seats of one map, walked in document order with a stack of its own."""
     try:
-        waiting = [json.loads(payload or "null")]
+        waiting = [read_json(payload or "null", plain_number)]
     except ValueError:
         return 0, 0
     seen: set[str] = set()
@@ -38,7 +38,7 @@ def seat_counts(payload: str | None) -> tuple[int, int]:
             continue
         if not {"seat_id", "available", "admission"}.isdisjoint(node):
             seat = node.get("seat_id") if node.get("seat_id") is not None else node.get("id")
-            name = seat if isinstance(seat, str) or seat is None else json.dumps(seat)
+            name = seat if isinstance(seat, str) or seat is None else write_json(seat)
             if name is None or name not in seen:
                 total += 1
                 free += any(node.get(k) in _FREE for k in ("available", "admission", "is_free"))

@@ -12,15 +12,15 @@ from __future__ import annotations
 import base64
 import csv
 import io
-import json
 from collections.abc import Iterator
-from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from boxoffice.functions.htmltables import html_tables
+from boxoffice.functions.jsontext import read_json
 from boxoffice.functions.keys import sha256_key
 from boxoffice.functions.numbers import MONEY, clean_report_number
 from boxoffice.functions.text import blank, lower_strip, strip
@@ -34,75 +34,38 @@ EXTRACTED = T.StructType([
     T.StructField("cells", T.MapType(T.StringType(), T.StringType()))])
 
 
-class _Tables(HTMLParser):
-    """Collects the rows of every ``<table>`` as lists of cell texts."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.tables: list[list[list[str]]] = []
-        # Of each open table: its rows, the row being read and the cell being read.
-        self._open: list[dict] = []
-
-    def handle_starttag(self, tag, attrs):
-        if tag == "table":
-            self.tables.append([])
-            self._open.append({"rows": self.tables[-1], "row": None, "cell": None})
-        elif self._open and tag == "tr":
-            self._open[-1]["row"] = []
-        elif self._open and tag in ("td", "th") and self._open[-1]["row"] is not None:
-            self._open[-1]["cell"] = []
-
-    def handle_endtag(self, tag):
-        if not self._open:
-            return
-        table = self._open[-1]
-        if tag in ("td", "th") and table["cell"] is not None:
-            table["row"].append("".join(table["cell"]).strip())
-            table["cell"] = None
-        elif tag == "tr" and table["row"] is not None:
-            if table["row"]:
-                table["rows"].append(table["row"])
-            table["row"] = None
-        elif tag == "table":
-            self._open.pop()
-
-    def handle_data(self, data):
-        if self._open and self._open[-1]["cell"] is not None:
-            self._open[-1]["cell"].append(data)
-
-
 def _decode(data: str) -> bytes:
     return base64.urlsafe_b64decode(data + "=" * (-len(data) % 4))
 
 
-def html_tables(raw: bytes) -> list[list[list[str]]]:
-    parser = _Tables()
-    parser.feed(raw.decode("utf-8", errors="replace"))
-    return [t for t in parser.tables if t]
-
-
 def csv_table(raw: bytes) -> list[list[str]] | None:
     """First reading of ``;`` then ``,`` in UTF-8, then both in CP1251, whose header has more
-    than one field and whose rows all have the header's field count."""
+    than one field and whose rows all have the header's field count. Cells may have any length, and lines may
+    end with CR, LF or both."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(raw)))
     for encoding in ("utf-8", "cp1251"):
         try:
             text = raw.decode(encoding)
         except UnicodeDecodeError:
             continue
         for sep in (";", ","):
-            rows = [r for r in csv.reader(io.StringIO(text), delimiter=sep) if r]
+            try:
+                rows = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=sep) if r]
+            except csv.Error:
+                continue
             if rows and len(rows[0]) > 1 and all(len(r) == len(rows[0]) for r in rows):
                 return rows
     return None
 
 
 def _leaf_parts(part: dict):
-    if isinstance(part.get("parts"), list) and part["parts"]:
-        for p in part["parts"]:
-            if isinstance(p, dict):
-                yield from _leaf_parts(p)
-    else:
-        yield part
+    waiting = [part]
+    while waiting:
+        part = waiting.pop()
+        if isinstance(part.get("parts"), list) and part["parts"]:
+            waiting += [p for p in reversed(part["parts"]) if isinstance(p, dict)]
+        else:
+            yield part
 
 
 def _part_tables(part: dict) -> list[list[list[str]]]:
@@ -119,7 +82,7 @@ def _part_tables(part: dict) -> list[list[list[str]]]:
         t = csv_table(raw)
         return [t] if t else []
     if mime == "text/html":
-        return html_tables(raw)
+        return html_tables(raw.decode("utf-8", errors="replace"))
     return []
 
 
@@ -139,7 +102,7 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for mid, idate, text in zip(pdf["message_id"], pdf["internal_date"], pdf["payload"]):
             try:
-                payload = json.loads(text)
+                payload = read_json(text)
             except (TypeError, ValueError):
                 continue
             if not isinstance(payload, dict):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice.functions.cities import canonicalize_city
+from boxoffice.operators import archive as AR
 from boxoffice.operators import dimensions as D
 from boxoffice.operators import identities as ID
 from boxoffice.operators import ingest as I
@@ -187,3 +188,13 @@ def buyer_map(spark: SparkSession, root: str) -> DataFrame:
 def buyer_identities(spark: SparkSession, root: str) -> DataFrame:
     """Purchases of each buyer over all client ids that share an e-mail or phone."""
     return ID.buyer_totals(ID.orders_with_clients(current_copies(spark, root)), buyer_map(spark, root))
+
+
+def archive_order_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct order document in a uniform, masked form; unreadable ones go to a quarantine table.
+
+    Both tables are stored and take in only newly landed files.
+    """
+    source, schema = Tables(spark, root).path("order_payloads"), SCHEMAS["order_payloads"]
+    extended_table(spark, "unreadable_orders", source, AR.unreadable_documents, lambda rows: rows, schema, ["payload_hash"])
+    return extended_table(spark, "archived_orders", source, AR.archived_documents, AR.merged_archive, schema, ["payload_hash"])

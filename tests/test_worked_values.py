@@ -7,12 +7,13 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from boxoffice.functions.htmltables import html_tables
 from boxoffice.functions.links import link_tag
 from boxoffice.functions.numbers import clean_report_number
 from boxoffice.operators import bi
 from boxoffice.operators.cityguess import infer_ad_city
 from boxoffice.operators.inventory import count_seats
-from boxoffice.operators.mail import html_tables, message_tables
+from boxoffice.operators.mail import message_tables
 from boxoffice.sources.tables import SCHEMAS
 from boxoffice.streaming import jobs
 
@@ -31,7 +32,7 @@ def test_long_link_tag_comes_whole(spark):
 
 def test_nested_mail_tables_keep_their_own_rows():
     inner = "<table><tr><td>a</td></tr><tr><td>b</td></tr></table>"
-    raw = f"<table><tr><td>{inner}</td></tr><tr><td>outer</td></tr></table>".encode()
+    raw = f"<table><tr><td>{inner}</td></tr><tr><td>outer</td></tr></table>"
     assert html_tables(raw) == [[[""], ["outer"]], [["a"], ["b"]]]
 
 
