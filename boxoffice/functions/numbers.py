@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 
 
-def clean_number(text: Column, as_integer: bool = False) -> Column:
-    """Spreadsheet numbers: spaces and no-break spaces removed, a comma is the decimal point.
-
-    Blank, ``-`` or unreadable text is 0. Integers truncate toward zero.
-    """
+def read_number(text: Column) -> Column:
+    """Spreadsheet number: spaces and no-break spaces removed, a comma is the decimal point; NULL if unreadable."""
     s = F.regexp_replace(text, r"[\s\u00a0\u202f]", "")
-    s = F.regexp_replace(s, ",", ".")
-    val = s.try_cast("decimal(38,6)")
-    val = F.coalesce(val, F.lit(0).cast("decimal(38,6)"))
+    return F.regexp_replace(s, ",", ".").try_cast("decimal(38,6)")
+
+
+def clean_number(text: Column, as_integer: bool = False) -> Column:
+    """:func:`read_number` with 0 for blank, ``-`` or unreadable text. Integers truncate toward zero."""
+    val = F.coalesce(read_number(text), F.lit(0).cast("decimal(38,6)"))
     return val.cast("bigint") if as_integer else val.cast(MONEY)
 
 

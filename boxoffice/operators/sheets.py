@@ -223,6 +223,31 @@ def sales_breakdown(sales: DataFrame) -> DataFrame:
         F.count_distinct("event_id").alias("events"))
 
 
+def sales_totals_by_level(sales: DataFrame) -> DataFrame:
+    """Reported sales overall, per currency, per day, and per day and city, from one pass.
+
+    Of ``sales_date``, ``city`` and ``currency``, those that a ``level`` doesn't group by are NULL. ``events`` counts the
+    distinct events of each group exactly, so it doesn't add up between levels. Amounts in different currencies
+    are added as they are. Without sales there is still the row ``all``, with zeros.
+    """
+    levels = {"all": [], "currency": ["currency"], "day": ["sales_date"], "day_city": ["sales_date", "city"]}
+    keys = ["sales_date", "city", "currency"]
+    # A row without values keeps the level "all" alive; other groups that hold only it are dropped.
+    rows = sales.select(*keys, "event_id", "tickets_sold", "revenue", "refunds", F.lit(1).alias("n"))
+    empty = sales.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema[:-1]], F.lit(0).alias("n"))
+    totals = rows.unionByName(empty).groupingSets([[F.col(c) for c in level] for level in levels.values()], *map(F.col, keys)).agg(
+        F.grouping_id().alias("grouped"), F.sum("n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum("tickets_sold"), F.lit(0)).cast("bigint").alias("tickets_sold"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("gross_revenue"),
+        F.coalesce(F.sum(F.col("revenue") - F.col("refunds")), F.lit(0)).cast(MONEY).alias("net_revenue"),
+        F.count_distinct("event_id").alias("events"))
+    # The grouping number has a bit for each key that the level leaves out, the first key's highest.
+    names = {sum(4 >> i for i, k in enumerate(keys) if k not in level): name for name, level in levels.items()}
+    level = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[F.col("grouped").cast("int")]
+    return totals.select(level.alias("level"), *keys, "rows", "tickets_sold", "gross_revenue", "net_revenue", "events").where(
+        "rows > 0 or level = 'all'")
+
+
 def sales_mart_from_reports(sales: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Per sale date, city and event over ``[start, end]``: tickets and kopeck amounts."""
     rows = sales.filter(F.col("sales_date").between(F.lit(start), F.lit(end)))

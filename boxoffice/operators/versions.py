@@ -1,4 +1,4 @@
-"""Versioned tables: newest row per key, newest value per column, merges and change logs.
+"""Versioned tables: newest row per key, newest value per column, new rows only and change logs.
 
 The newest-row step is a grouped ``max_by`` over a struct ordering rather than a window with
 ``row_number``: it aggregates partially before the shuffle, so a key repeated many times in
@@ -30,15 +30,26 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence, ascending:
     return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
-def latest_fields(df: DataFrame, keys: Sequence[str], version: str, cols: Sequence[str]) -> DataFrame:
-    """Newest non-NULL value of each column per key; NULLs never replace a value."""
-    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(version))).alias(c) for c in cols]
-    return df.groupBy(*keys).agg(*aggs, F.max(version).alias(version))
+def field_versions(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str]) -> DataFrame:
+    """Rows in which each of ``cols`` carries the ``order`` tuple that decides between its values.
+
+    NULL is no value. See :func:`merge_fields`.
+    """
+    ordering = [c.alias(f"_o{i}") for i, c in enumerate(_as_cols(order))]
+    return df.select(*keys, *[F.when(F.col(c).isNotNull(), F.struct(*ordering, F.col(c).alias("value"))).alias(c) for c in cols])
+
+
+def merge_fields(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key with the greatest version of every column of :func:`field_versions` rows.
+
+    Merging merged rows again, in any order or twice, gives the same table, so batches may come late.
+    """
+    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in df.columns if c not in keys])
 
 
-def upsert_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
-    """Merge a batch into a target: the newest version of each key wins; replays change nothing."""
-    return latest_rows(target.unionByName(batch), keys, order)
+def field_values(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The plain values of merged :func:`field_versions` rows."""
+    return df.select(*keys, *[F.col(c)["value"].alias(c) for c in df.columns if c not in keys])
 
 
 def insert_new_only(target_keys: DataFrame, batch: DataFrame, key: str, order: Sequence) -> DataFrame:

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from boxoffice.operators import catalogue as CT
 from boxoffice.operators import dimensions as D
 from boxoffice.operators import mail as ML
 from boxoffice.operators import sales as S
 from boxoffice.operators import sheets as SH
 from boxoffice.plans import defaults as P
 from boxoffice.plans.orders import sales_rows
-from boxoffice.sources.derived import derived_table
+from boxoffice.session import checkpoint_root
+from boxoffice.sources.derived import derived_table, input_signature
 from boxoffice.sources.tables import Tables
+from boxoffice.sources.warehouse import Warehouse
 
 
 def ingest_sheet_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -44,6 +50,26 @@ def sales_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return SH.sales_breakdown(SH.current_sheet_sales(Tables(spark, root).sheet_rows))
 
 
+def sales_totals_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """Reported sales overall, per currency, per day, and per day and city."""
+    return SH.sales_totals_by_level(SH.current_sheet_sales(Tables(spark, root).sheet_rows))
+
+
+def merge_event_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Newest known value of every column of each event, over the ticket API and the sheets.
+
+    Both sources are merged into a stored catalogue, which a repeated run leaves as it is.
+    """
+    t = Tables(spark, root)
+    # Canonical cities depend on the aliases, so each state of these has a catalogue of its own.
+    key = input_signature(spark, [t.path("city_aliases")])
+    source = hashlib.sha256(root.encode()).hexdigest()[:24]
+    store = Warehouse(spark, os.path.join(checkpoint_root(spark), "catalogues", f"{source}-{key}"))
+    CT.merge_into(store, CT.record_entries(t.event_records, t.city_aliases))
+    CT.merge_into(store, CT.sheet_entries(t.sheet_rows, t.city_aliases))
+    return CT.stored_catalogue(store)
+
+
 def sales_mart_from_reports(spark: SparkSession, root: str, start=P.RANGE_START, end=P.RANGE_END) -> DataFrame:
     return SH.sales_mart_from_reports(SH.current_sheet_sales(Tables(spark, root).sheet_rows), start, end)
 
