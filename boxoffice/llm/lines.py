@@ -15,8 +15,6 @@ from boxoffice.llm.tables import stored
 
 #: Words that an aligned block of lines needs to be deleted; shorter ones repeat by chance.
 MIN_BLOCK_WORDS = 5
-#: Lines held by more documents are common: they need no alignment to show where they belong.
-RARE_DOCS = 100
 #: What counts as a further word in scripts without spaces: two Chinese or Japanese characters, or
 #: four Thai, Lao, Burmese or Khmer ones.
 _UNSPACED = r"[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}]{2}|[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]{4}"
@@ -27,11 +25,10 @@ _BLANK = 0
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """Delete from every document the blocks of lines that an earlier document has already.
 
-    Documents overlap if they share a rare run: a line and as many after or before it as it takes to
+    Documents overlap if they share a run: a line and as many after or before it as it takes to
     reach ``MIN_BLOCK_WORDS`` words, so that blocks of short lines count too. Each is aligned with the
-    first holder of every rare run it shares, and the aligned common blocks of at least so many
-    words are deleted from the one with the larger ``doc_id``. A run held by more than ``RARE_DOCS``
-    documents stays in its first holder only, so no repeat escapes by being frequent.
+    first holder of every run it shares, however many documents hold it, and the aligned common blocks of
+    at least so many words are deleted from the one with the larger ``doc_id``.
 
     ``docs`` needs ``doc_id`` and ``text``. Returns all its columns with the shortened ``text``,
     and ``cut_lines``, the number of lines deleted. If every line with text in it is deleted, the
@@ -48,11 +45,11 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         hashed.alias("lines")), "lines")
 
     held = sketches.mapInArrow(_runs, "doc struct<id:long,version:long>, at int, end int, h long")
-    holders = held.groupBy("h").agg(F.min("doc").alias("first"), F.max("doc.id").alias("last"), F.count("*").alias("n"))
-    shared = stored(held.join(holders.where("last != first.id"), "h").where("doc.id != first.id"), "shared-lines")
-    common = shared.where(F.col("n") > RARE_DOCS).select("doc", F.explode(F.sequence("at", "end")).alias("at"))
-    pairs = shared.where(F.col("n") <= RARE_DOCS).select("doc", "first").distinct()
-    cuts = common.union(_aligned(pairs, sketches)).groupBy("doc").agg(F.collect_set("at").alias("cut"))
+    holders = held.groupBy("h").agg(F.min("doc").alias("first"), F.max("doc.id").alias("last"))
+    # Read from a table, the first holders are dealt anew, so the join can split a run that very many documents hold.
+    first = stored(holders.where("last != first.id").select("h", "first"), "first-holders")
+    pairs = held.select("doc", "h").join(first, "h").where("doc.id != first.id").select("doc", "first").distinct()
+    cuts = _aligned(pairs, sketches).groupBy("doc").agg(F.collect_set("at").alias("cut"))
 
     rows = docs.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("long").alias("id"), version.alias("version")).alias("doc"))
     # Only the short list of cuts is held in memory; the texts stream past it.
