@@ -14,8 +14,11 @@ def clean_city(col: Column) -> Column:
 
 
 def alias_lookup(aliases: DataFrame) -> DataFrame:
-    """The alias table keyed on its lower-cased alias; the planner broadcasts it while it is small."""
-    return aliases.select(F.lower(F.col("alias")).alias("_alias_key"), F.col("city").alias("_alias_city"))
+    """The alias table keyed on its lower-cased alias; the planner broadcasts it while it is small.
+
+    Aliases that differ only in case are one, with the first of their cities.
+    """
+    return aliases.groupBy(F.lower(F.col("alias")).alias("_alias_key")).agg(F.min("city").alias("_alias_city"))
 
 
 def map_city(df: DataFrame, key: Column, aliases: DataFrame, out: str = "city") -> DataFrame:

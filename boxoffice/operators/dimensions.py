@@ -100,7 +100,7 @@ def normalize_promo_codes(payloads: DataFrame) -> DataFrame:
 
 
 def normalize_barcodes(current: DataFrame) -> DataFrame:
-    """Barcodes on the items of current orders; a barcode on two orders keeps the later order.
+    """Barcodes on the items of current orders; the later order wins, and in one order the last item.
 
     ``current`` is :func:`boxoffice.operators.orders.current_copies` (payload kept).
     """
@@ -108,12 +108,12 @@ def normalize_barcodes(current: DataFrame) -> DataFrame:
     items = _items_exploded(df, ["order_id", "event_id"])
     status = (f"CASE WHEN {J.present(J.get('item', '$.is_refund'))} THEN 'refund' "
               f"ELSE coalesce(lower({J.text(J.get('item', '$.status'))}), '') END")
-    rows = items.select("order_id", "event_id",
+    rows = items.select("order_id", "event_id", "item_no",
                         J.col(f"trim({J.text(J.get('item', '$.barcode'))})").alias("barcode"),
                         J.col(J.id_text(J.get("item", "$.show_id"))).alias("show_id"),
                         J.col(status).alias("status"))
     rows = rows.filter(F.coalesce(F.col("barcode") != "", F.lit(False)))
-    latest = latest_rows(rows, ["barcode"], [F.col("order_id").try_cast("bigint"), "order_id"])
+    latest = latest_rows(rows, ["barcode"], [F.col("order_id").try_cast("bigint"), "order_id", "item_no"])
     return latest.select("barcode", "order_id", "event_id", "show_id", "status")
 
 

@@ -123,7 +123,7 @@ def mail_table_rows(messages: DataFrame) -> DataFrame:
     distinct = messages.dropDuplicates(["message_id"])
     rows = distinct.mapInPandas(_extract, EXTRACTED)
     return rows.select("msg_id", utc_millis_to_local(F.col("internal_date")).alias("received_at"),
-                       "table_no", "row_no", "cells", "internal_date")
+                       "table_no", "row_no", "cells", "internal_date", "message_id")
 
 
 #: Header synonyms of the mailed reports, compared without case and non-alphanumerics.

@@ -114,7 +114,8 @@ def campaign_performance(facts: DataFrame, sales: DataFrame, decoded_tags: DataF
     per = ads.groupBy("campaign_id", "city").agg(
         F.sum("impressions").cast("bigint").alias("impressions"),
         F.sum("clicks").cast("bigint").alias("clicks"), F.sum("spend").cast(MONEY).alias("spend"))
-    recent = sales.filter(F.to_date("sale_ts") >= since).select("utm_content", "revenue")
+    # Summed per tag first: one campaign's tag may stand on a large share of the orders.
+    recent = sales.filter(F.to_date("sale_ts") >= since).groupBy("utm_content").agg(F.sum("revenue").alias("revenue"))
     tagged = recent.join(decoded_tags.filter("valid").select("utm_content", "utm_city"), "utm_content")
     rev = tagged.groupBy(F.col("utm_city").alias("city")).agg(F.sum("revenue").cast(MONEY).alias("city_revenue"))
     j = per.join(rev, "city", "left").fillna(0, ["city_revenue"])

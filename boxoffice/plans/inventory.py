@@ -12,8 +12,8 @@ from boxoffice.operators import sales as S
 from boxoffice.operators import sheets as SH
 from boxoffice.plans import defaults as P
 from boxoffice.plans.orders import current_copies, sales_rows
-from boxoffice.sources.derived import derived_table
-from boxoffice.sources.tables import Tables
+from boxoffice.sources.derived import extended_table
+from boxoffice.sources.tables import SCHEMAS, Tables
 
 
 def normalize_events(spark: SparkSession, root: str) -> DataFrame:
@@ -21,9 +21,9 @@ def normalize_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def counted_maps(t: Tables) -> DataFrame:
-    """Every seat map with its seat counts, derived once per snapshot of the maps and shared."""
-    return derived_table(t.spark, "counted_seat_maps", [t.path("seat_maps")],
-                         lambda: INV.count_seats(t.seat_maps))
+    """Every seat map with its seat counts, stored and shared by all reports; only newly landed files are walked."""
+    return extended_table(t.spark, "counted_seat_maps", t.path("seat_maps"), INV.count_seats, lambda rows: rows,
+                          SCHEMAS["seat_maps"], ["event_id"])
 
 
 def count_seats(spark: SparkSession, root: str) -> DataFrame:

@@ -15,8 +15,8 @@ from boxoffice.operators import sheets as SH
 from boxoffice.plans import defaults as P
 from boxoffice.plans.orders import sales_rows
 from boxoffice.session import checkpoint_root
-from boxoffice.sources.derived import derived_table, input_signature
-from boxoffice.sources.tables import Tables
+from boxoffice.sources.derived import extended_table, input_signature
+from boxoffice.sources.tables import SCHEMAS, Tables
 from boxoffice.sources.warehouse import Warehouse
 
 
@@ -75,9 +75,9 @@ def sales_mart_from_reports(spark: SparkSession, root: str, start=P.RANGE_START,
 
 
 def extracted_mail_rows(t: Tables) -> DataFrame:
-    """Table rows of every mailed report, extracted once per snapshot of the messages and shared."""
-    return derived_table(t.spark, "mail_table_rows", [t.path("mail_messages")],
-                         lambda: ML.mail_table_rows(t.mail_messages))
+    """Table rows of every mailed report, stored and shared by all reports; only newly landed files are read."""
+    return extended_table(t.spark, "mail_table_rows", t.path("mail_messages"), ML.mail_table_rows,
+                          lambda rows: rows.dropDuplicates(["message_id", "table_no", "row_no"]), SCHEMAS["mail_messages"], ["message_id"])
 
 
 def mail_reports(t: Tables) -> DataFrame:
@@ -85,7 +85,7 @@ def mail_reports(t: Tables) -> DataFrame:
 
 
 def mail_table_rows(spark: SparkSession, root: str) -> DataFrame:
-    return extracted_mail_rows(Tables(spark, root)).drop("internal_date")
+    return extracted_mail_rows(Tables(spark, root)).drop("internal_date", "message_id")
 
 
 def ingest_mail_reports(spark: SparkSession, root: str) -> DataFrame:
