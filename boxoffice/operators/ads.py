@@ -18,8 +18,9 @@ from boxoffice.functions.links import UTM_TAGS, link_tags, utm_content_parts
 from boxoffice.functions.numbers import MONEY, from_kopecks, to_kopecks
 from boxoffice.functions.text import blank, lower_strip, strip
 from boxoffice.functions.times import strict_iso_date
-from boxoffice.operators.changes import epoch_millis, refresh_mart, touched_dates
+from boxoffice.operators.changes import append_changes, epoch_millis
 from boxoffice.operators.versions import latest_rows
+from boxoffice.sources.warehouse import Warehouse
 
 FACT_COLUMNS = ["stat_date", "network", "account", "campaign_id", "ad_group_id", "ad_id",
                 "impressions", "clicks", "spend", *UTM_TAGS, "utm_city", "utm_day", "utm_month"]
@@ -216,14 +217,15 @@ def ad_capture_window(as_of: dt.date, watermark: dt.date | None, lag_days: int =
     return start, end
 
 
-def capture_ad_changes(stats: DataFrame, catalog: DataFrame, as_of: dt.date,
-                       watermark: dt.date | None) -> DataFrame:
-    start, end = ad_capture_window(as_of, watermark)
-    rows = ad_stats_to_changes(stats, catalog)
-    return rows.filter(F.col("stat_date").between(F.lit(start), F.lit(end))).select(*AD_CHANGE_COLUMNS)
-
+def capture_ad_changes(changes: DataFrame, store: Warehouse, as_of: dt.date, watermark: dt.date | None) -> DataFrame:
+    """Append the window's rows of :func:`ad_stats_to_changes` to the stored log ``ad_changes``; returns them.
 
-AD_MART_COLUMNS = ["stat_date", "city", "impressions", "clicks", "spend", "_ver"]
+    The window's last day becomes the watermark in the same commit. A repeated run adds nothing.
+    """
+    start, end = ad_capture_window(as_of, watermark)
+    rows = changes.filter(F.col("stat_date").between(F.lit(start), F.lit(end))).select(*AD_CHANGE_COLUMNS)
+    append_changes(rows, store, f"ad_changes {as_of.isoformat()}", {"ad_changes watermark": end.isoformat()}, "ad_changes")
+    return rows
 
 
 def ad_mart_rows(changes: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -239,14 +241,6 @@ def ad_mart_rows(changes: DataFrame, aliases: DataFrame) -> DataFrame:
                       to_kopecks(F.col("_spend")).alias("spend"), "_ver")
 
 
-def refresh_ads_mart(changes: DataFrame, mart: DataFrame, aliases: DataFrame, as_of: dt.date,
-                     days: int = 3) -> DataFrame:
-    """Rebuild every day from ``as_of - days`` that has ad changes; return the whole mart."""
-    touched = touched_dates(changes, "stat_date", as_of - dt.timedelta(days=days))
-    fresh = ad_mart_rows(changes.join(touched, "stat_date", "left_semi"), aliases)
-    return refresh_mart(mart.select(*AD_MART_COLUMNS), fresh, touched, "stat_date")
-
-
 def event_utm_content(events: DataFrame, aliases: DataFrame) -> DataFrame:
     """The ``city_dd_mm`` tag of each event with a start date and a city."""
     rows = events.filter(F.col("start_date").isNotNull() & ~blank(F.col("city")))

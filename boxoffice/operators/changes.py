@@ -247,17 +247,18 @@ def missed_changes(changed: DataFrame, first_run: dt.datetime, as_of: dt.datetim
     return orders_to_changes(known.filter(~(by_later | by_first))).select(*CHANGE_COLUMNS)
 
 
-def append_changes(changes: DataFrame, store: Warehouse, batch: str, notes: dict[str, str] | None = None) -> bool:
-    """Append the change rows that the stored log ``order_changes`` doesn't hold yet, once for each ``batch``.
+def append_changes(changes: DataFrame, store: Warehouse, batch: str, notes: dict[str, str] | None = None,
+                   log: str = "order_changes") -> bool:
+    """Append the change rows that the stored log ``log`` doesn't hold yet, once for each ``batch``.
 
     Capture windows overlap, so a row may come in two batches. Both were fetched at the same time, so only
     the log's parts of the fetch days in the batch are compared with it.
     """
     if store.holds(batch):
         return False
-    rows = staged(changes.select(*CHANGE_COLUMNS, F.to_date(F.timestamp_millis("_ver")).alias("fetched_on")), "new-changes")
-    known = store.read("order_changes", values_of(rows, "fetched_on"))
-    return store.commit({"order_changes": Change(rows if known is None else rows.exceptAll(known.select(*rows.columns)), "fetched_on")}, batch, notes)
+    rows = staged(changes.select("*", F.to_date(F.timestamp_millis("_ver")).alias("fetched_on")), "new-changes")
+    known = store.read(log, values_of(rows, "fetched_on"))
+    return store.commit({log: Change(rows if known is None else rows.exceptAll(known.select(*rows.columns)), "fetched_on")}, batch, notes)
 
 
 def run_capture(changed: DataFrame, warehouse: str, as_of: dt.datetime) -> DataFrame:
@@ -268,7 +269,11 @@ def run_capture(changed: DataFrame, warehouse: str, as_of: dt.datetime) -> DataF
     """
     store = Warehouse(changed.sparkSession, warehouse)
     stored = store.note("order_changes watermark")
-    watermark = dt.datetime.fromisoformat(stored) if stored else None
+    return store_capture(changed, store, as_of, dt.datetime.fromisoformat(stored) if stored else None)
+
+
+def store_capture(changed: DataFrame, store: Warehouse, as_of: dt.datetime, watermark: dt.datetime | None) -> DataFrame:
+    """Append the changes of the window that ``watermark`` opens, with the next watermark; returns these changes."""
     rows = capture_order_changes(changed, as_of, watermark)
     following = capture_window(as_of, watermark)[2]
     append_changes(rows, store, f"order_changes {as_of.isoformat()}", {"order_changes watermark": following.isoformat()})

@@ -66,16 +66,30 @@ def typed_sheet_sales(rows: DataFrame) -> DataFrame:
     return out.filter(~blank(F.col("event_id")) & ~blank(F.col("city")) & F.col("sales_date").isNotNull())
 
 
+SALES_KEYS = ["sales_date", "event_id", "city"]
+EVENT_KEYS = ["event_id", "city", "sheet"]
+#: What decides between rows of one key: the export's time, then its id, then the later row.
+EXPORT_ORDER = ["exported_at", "export_id", "row_no"]
+
+
+def newest_sheet_sales(typed: DataFrame) -> DataFrame:
+    """The newest export's row per date, event and city. Merging results again, in any order, gives the same rows."""
+    return latest_rows(typed, SALES_KEYS, EXPORT_ORDER)
+
+
+def reported_sales(newest: DataFrame) -> DataFrame:
+    """Columns of the current reported sales."""
+    return newest.select("sales_date", "event_id", "city", "event_name", "tickets_sold", "revenue",
+                         "refunds", "currency", "exported_at", "dedup_key")
+
+
 def current_sheet_sales(rows: DataFrame) -> DataFrame:
     """Current reported sales: per date, event and city the newest export's row wins."""
-    typed = typed_sheet_sales(rows)
-    latest = latest_rows(typed, ["sales_date", "event_id", "city"], ["exported_at", "export_id", "row_no"])
-    return latest.select("sales_date", "event_id", "city", "event_name", "tickets_sold", "revenue",
-                         "refunds", "currency", "exported_at", "dedup_key")
+    return reported_sales(newest_sheet_sales(typed_sheet_sales(rows)))
 
 
-def current_sheet_events(rows: DataFrame) -> DataFrame:
-    """Current event rows per event and city from the events and inventory sheets."""
+def typed_sheet_events(rows: DataFrame) -> DataFrame:
+    """Typed rows of the events and inventory sheets; rows without event or city are dropped."""
     df = with_header(rows, ["events", "inventory"])
     typed = df.select(
         "sheet", "export_id", "row_no", "exported_at",
@@ -84,16 +98,39 @@ def current_sheet_events(rows: DataFrame) -> DataFrame:
         clean_date(F.coalesce(cell("event_date"), F.lit(""))).alias("event_date"),
         clean_number(F.coalesce(cell("tickets_total"), F.lit("")), as_integer=True).alias("tickets_total"),
         clean_number(F.coalesce(cell("tickets_left"), F.lit("")), as_integer=True).alias("tickets_left"))
-    typed = typed.filter(~blank(F.col("event_id")) & ~blank(F.col("city")))
-    order = ["exported_at", "export_id", "row_no"]
-    counts = latest_rows(typed.select("event_id", "city", "tickets_total", "tickets_left", *order),
-                         ["event_id", "city"], order)
-    named = latest_rows(typed.filter(F.col("sheet") == "events")
-                        .select("event_id", "city", "event_name", "event_date", *order),
-                        ["event_id", "city"], order).select("event_id", "city", "event_name", "event_date")
-    j = counts.join(named, ["event_id", "city"], "left")
-    return j.select("event_id", "city", F.coalesce("event_name", F.lit("")).alias("event_name"),
-                    "event_date", "tickets_total", "tickets_left", "exported_at")
+    return typed.filter(~blank(F.col("event_id")) & ~blank(F.col("city")))
+
+
+def newest_sheet_events(typed: DataFrame) -> DataFrame:
+    """The newest row per event, city and sheet. Merging results again, in any order, gives the same rows."""
+    return latest_rows(typed, EVENT_KEYS, EXPORT_ORDER)
+
+
+def reported_events(newest: DataFrame) -> DataFrame:
+    """One row per event and city: seat numbers of the newest row, name and date of the newest one in the events sheet."""
+    order, is_event = F.struct(*EXPORT_ORDER), F.col("sheet") == "events"
+    rows = newest.groupBy("event_id", "city").agg(
+        F.max_by(F.struct("tickets_total", "tickets_left", "exported_at"), order).alias("seats"),
+        F.max_by(F.struct("event_name", "event_date"), F.when(is_event, order)).alias("event"))
+    return rows.select("event_id", "city", F.coalesce("event.event_name", F.lit("")).alias("event_name"), "event.event_date",
+                       "seats.tickets_total", "seats.tickets_left", "seats.exported_at")
+
+
+def current_sheet_events(rows: DataFrame) -> DataFrame:
+    """Current event rows per event and city from the events and inventory sheets."""
+    return reported_events(newest_sheet_events(typed_sheet_events(rows)))
+
+
+def archived_sheet_rows(rows: DataFrame) -> DataFrame:
+    """Every raw sheet row as JSON with its sheet, SHA-256 hash and the time it was taken in."""
+    raw = F.to_json(F.struct("cells", "export_id", "exported_at", "row_no", "sheet"))
+    return first_archived(rows.select("sheet", raw.alias("raw"), F.sha2(raw, 256).alias("row_hash"),
+                                      F.current_timestamp().cast("timestamp_ntz").alias("ingested_at")))
+
+
+def first_archived(rows: DataFrame) -> DataFrame:
+    """One row per archived text, with the earliest time it was taken in."""
+    return rows.groupBy("sheet", "raw", "row_hash").agg(F.min("ingested_at").alias("ingested_at"))
 
 
 def insert_new_sheet_rows(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from boxoffice.operators.cityguess import ad_city_spend as _ad_city_spend
 from boxoffice.operators.cityguess import infer_ad_city as _infer_ad_city
 from boxoffice.plans import defaults as P
 from boxoffice.plans.orders import sales_rows
-from boxoffice.plans.changes import sales_mart
+from boxoffice.plans.changes import marts, sales_mart
 from boxoffice.sources.derived import derived_table
 from boxoffice.sources.tables import Tables
+from boxoffice.sources.warehouse import Change, replace_date_range, replace_dates, values_of
 
 
 def vk_facts(t: Tables) -> DataFrame:
@@ -78,9 +81,8 @@ def ad_city_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capture_ad_changes(spark: SparkSession, root: str, as_of=P.AS_OF_DATE, watermark=None) -> DataFrame:
-    start, end = A.ad_capture_window(as_of, watermark)
-    rows = ad_change_rows(Tables(spark, root))
-    return rows.filter(F.col("stat_date").between(F.lit(start), F.lit(end))).select(*A.AD_CHANGE_COLUMNS)
+    """Ad changes of the days in the capture window, also appended to the stored log with the next watermark."""
+    return A.capture_ad_changes(ad_change_rows(Tables(spark, root)), marts(spark, root), as_of, watermark)
 
 
 def _ads_mart(t: Tables) -> DataFrame:
@@ -88,20 +90,26 @@ def _ads_mart(t: Tables) -> DataFrame:
 
 
 def ads_mart(spark: SparkSession, root: str, start=P.RANGE_START, end=P.RANGE_END) -> DataFrame:
+    """Rebuild a date range of the stored ads mart; returns the range."""
     t = Tables(spark, root)
-    return A.ads_mart(_vk(t), t.city_aliases, start, end)
+    mart = replace_date_range(marts(spark, root), "ads_mart", A.ads_mart(_vk(t), t.city_aliases, start, end), "stat_date", start, end)
+    return mart.filter(F.col("stat_date").between(F.lit(start), F.lit(end)))
 
 
 def refresh_ads_mart(spark: SparkSession, root: str, as_of=P.AS_OF_DATE, days: int = 3) -> DataFrame:
-    """Refresh of an ads mart last built from the changes loaded before ``as_of - days``."""
-    import datetime as dt
+    """Refresh the stored ads mart, last built ``days`` days before ``as_of`` from what was fetched by then.
+
+    Every day from then on that has ad changes is rebuilt; all of them appear in one commit.
+    """
     t = Tables(spark, root)
-    changes = ad_change_rows(t)
-    built_at = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
+    changes, store, since = ad_change_rows(t), marts(spark, root), as_of - dt.timedelta(days=days)
+    built_at = dt.datetime.combine(since, dt.time())
     # What was fetched by then, not what is left of it after later fetches replaced days.
     fetched = t.ad_stats.filter(F.col("fetched_at") < F.lit(built_at).cast("timestamp_ntz"))
     stale = A.ad_mart_rows(A.ad_stats_to_changes(fetched, t.ad_catalog), t.city_aliases)
-    return A.refresh_ads_mart(changes, stale, t.city_aliases, as_of, days)
+    store.commit({"refreshed_ads_mart": Change(stale.withColumn("month", F.trunc("stat_date", "month")), "month", store.parts("refreshed_ads_mart"))})
+    touched = changes.where(F.col("stat_date") >= F.lit(since))
+    return replace_dates(store, "refreshed_ads_mart", A.ad_mart_rows(touched, t.city_aliases), "stat_date", values_of(touched, "stat_date"))
 
 
 def bi_ads_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -35,7 +35,8 @@ def sales_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capture_order_changes(spark: SparkSession, root: str, as_of=P.AS_OF, watermark=None) -> DataFrame:
-    return C.capture_order_changes(Tables(spark, root).order_changes, as_of, watermark)
+    """Changes of orders updated in the capture window, also appended to the stored log with the next watermark."""
+    return C.store_capture(Tables(spark, root).order_changes, marts(spark, root), as_of, watermark)
 
 
 def resolve_order_changes(spark: SparkSession, root: str) -> DataFrame:

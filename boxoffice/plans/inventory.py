@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from boxoffice.operators import dimensions as D
 from boxoffice.operators import inventory as INV
 from boxoffice.operators import sales as S
-from boxoffice.operators import sheets as SH
 from boxoffice.plans import defaults as P
 from boxoffice.plans.orders import current_copies, sales_rows
+from boxoffice.plans.reports import sheet_events
 from boxoffice.sources.derived import extended_table
 from boxoffice.sources.tables import SCHEMAS, Tables
 
@@ -62,4 +62,4 @@ def event_dashboard(spark: SparkSession, root: str, as_of=P.AS_OF_DATE) -> DataF
 def sales_with_inventory(spark: SparkSession, root: str, as_of=P.AS_OF_DATE) -> DataFrame:
     t = Tables(spark, root)
     daily = S.sales_daily(sales_rows(spark, root))
-    return INV.sales_with_inventory(daily, SH.current_sheet_events(t.sheet_rows), as_of)
+    return INV.sales_with_inventory(daily, sheet_events(t), as_of)

@@ -15,8 +15,10 @@ from boxoffice.operators import sales as S
 from boxoffice.operators import sheets as SH
 from boxoffice.operators.marketing import plan_vs_fact as _plan_vs_fact
 from boxoffice.plans import defaults as P
+from boxoffice.plans.changes import marts
 from boxoffice.sources.derived import derived_table, extended_table
 from boxoffice.sources.tables import SCHEMAS, Tables
+from boxoffice.sources.warehouse import Change
 
 
 def current_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +161,10 @@ def recent_sales_by_event(spark: SparkSession, root: str, as_of=P.AS_OF_DATE) ->
 
 
 def load_sales_plan(spark: SparkSession, root: str, ver: int = P.RUN_VERSION) -> DataFrame:
-    return SH.load_sales_plan(Tables(spark, root).plan_rows, ver)
+    """Store the landed plan as version ``ver`` of the plan table, beside earlier versions; returns this version."""
+    store = marts(spark, root)
+    store.commit({"sales_plan": Change(SH.load_sales_plan(Tables(spark, root).plan_rows, ver), "_ver", [ver])})
+    return store.read("sales_plan", [ver])
 
 
 def plan_vs_fact(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxoffice.operators import catalogue as CT
 from boxoffice.operators import dimensions as D
@@ -13,19 +14,38 @@ from boxoffice.operators import mail as ML
 from boxoffice.operators import sales as S
 from boxoffice.operators import sheets as SH
 from boxoffice.plans import defaults as P
+from boxoffice.plans.changes import marts
 from boxoffice.plans.orders import sales_rows
 from boxoffice.session import checkpoint_root
 from boxoffice.sources.derived import extended_table, input_signature
 from boxoffice.sources.tables import SCHEMAS, Tables
-from boxoffice.sources.warehouse import Warehouse
+from boxoffice.sources.warehouse import Warehouse, replace_date_range
+
+
+def sheet_sales(t: Tables) -> DataFrame:
+    """Stored current sales of all landed sheets, shared by all reports; only newly landed exports are merged in."""
+    return SH.reported_sales(extended_table(t.spark, "sheet_sales", t.path("sheet_rows"),
+                                            lambda rows: SH.newest_sheet_sales(SH.typed_sheet_sales(rows)), SH.newest_sheet_sales,
+                                            SCHEMAS["sheet_rows"], SH.SALES_KEYS))
+
+
+def sheet_events(t: Tables) -> DataFrame:
+    """Stored current event rows of all landed sheets, kept like :func:`sheet_sales`."""
+    return SH.reported_events(extended_table(t.spark, "sheet_events", t.path("sheet_rows"),
+                                             lambda rows: SH.newest_sheet_events(SH.typed_sheet_events(rows)), SH.newest_sheet_events,
+                                             SCHEMAS["sheet_rows"], SH.EVENT_KEYS))
 
 
 def ingest_sheet_sales(spark: SparkSession, root: str) -> DataFrame:
-    return SH.current_sheet_sales(Tables(spark, root).sheet_rows)
+    """Archive newly landed sheet rows and merge their sales into the stored ones; returns all current sales."""
+    t = Tables(spark, root)
+    extended_table(spark, "archived_sheet_rows", t.path("sheet_rows"), SH.archived_sheet_rows, SH.first_archived, SCHEMAS["sheet_rows"], ["row_hash"])
+    return sheet_sales(t)
 
 
 def ingest_sheet_events_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return SH.current_sheet_events(Tables(spark, root).sheet_rows)
+    """Merge the events and seat numbers of newly landed sheets into the stored ones; returns all current rows."""
+    return sheet_events(Tables(spark, root))
 
 
 def validate_sheet_contract(spark: SparkSession, root: str) -> DataFrame:
@@ -43,16 +63,16 @@ def type_sales_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_rules(spark: SparkSession, root: str, as_of=P.AS_OF_DATE) -> DataFrame:
-    return SH.check_rules(SH.current_sheet_sales(Tables(spark, root).sheet_rows), as_of)
+    return SH.check_rules(sheet_sales(Tables(spark, root)), as_of)
 
 
 def sales_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return SH.sales_breakdown(SH.current_sheet_sales(Tables(spark, root).sheet_rows))
+    return SH.sales_breakdown(sheet_sales(Tables(spark, root)))
 
 
 def sales_totals_by_level(spark: SparkSession, root: str) -> DataFrame:
     """Reported sales overall, per currency, per day, and per day and city."""
-    return SH.sales_totals_by_level(SH.current_sheet_sales(Tables(spark, root).sheet_rows))
+    return SH.sales_totals_by_level(sheet_sales(Tables(spark, root)))
 
 
 def merge_event_catalogue(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +91,10 @@ def merge_event_catalogue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_mart_from_reports(spark: SparkSession, root: str, start=P.RANGE_START, end=P.RANGE_END) -> DataFrame:
-    return SH.sales_mart_from_reports(SH.current_sheet_sales(Tables(spark, root).sheet_rows), start, end)
+    """Rebuild a date range of the stored mart of reported sales; returns the range."""
+    rows = SH.sales_mart_from_reports(sheet_sales(Tables(spark, root)), start, end)
+    mart = replace_date_range(marts(spark, root), "reported_sales_mart", rows, "sales_date", start, end)
+    return mart.filter(F.col("sales_date").between(F.lit(start), F.lit(end)))
 
 
 def extracted_mail_rows(t: Tables) -> DataFrame:
@@ -94,11 +117,11 @@ def ingest_mail_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def combined_sales(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return ML.combined_sales(mail_reports(t), SH.current_sheet_sales(t.sheet_rows))
+    return ML.combined_sales(mail_reports(t), sheet_sales(t))
 
 
 def unify_event_sales(spark: SparkSession, root: str) -> DataFrame:
     """One sales figure per event: the ticket API's, else the sheets', else the mailed reports'."""
     t = Tables(spark, root)
-    return S.unify_event_sales(S.sales_daily(sales_rows(spark, root)), SH.current_sheet_sales(t.sheet_rows),
+    return S.unify_event_sales(S.sales_daily(sales_rows(spark, root)), sheet_sales(t),
                                mail_reports(t), D.normalize_events(t.event_records))
