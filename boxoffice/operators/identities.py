@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxoffice.functions.numbers import MONEY
@@ -50,3 +50,23 @@ def buyer_totals(orders: DataFrame, buyers: DataFrame) -> DataFrame:
         F.count("*").alias("client_ids"), F.sum("orders").alias("orders"),
         F.sum("tickets_sold").cast("bigint").alias("tickets_sold"), F.sum("revenue").cast(MONEY).alias("revenue"),
         F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale"))
+
+
+def buyer_return_rates(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """How many of the buyers who first bought in a month (``cohort``) bought again in each later month.
+
+    ``return_rate`` is ``active_buyers`` over ``cohort_buyers``, 1 in the first month. Months in which nobody of a
+    cohort bought have no row. Orders are summed per client and month before they meet the map.
+    """
+    sums = [F.sum("orders").cast("bigint").alias("orders"), F.sum("tickets_sold").cast("bigint").alias("tickets_sold"),
+            F.sum("revenue").cast(MONEY).alias("revenue")]
+    months = orders.withColumns({"month": F.trunc("sale_ts", "month"), "orders": F.lit(1)}).groupBy("client_id", "month").agg(*sums)
+    months = months.join(buyers, "client_id").groupBy("buyer_id", "month").agg(*sums)
+    # A buyer has a row a month here, so the window stays small for the busiest one too.
+    months = months.withColumn("cohort", F.min("month").over(Window.partitionBy("buyer_id")))
+    later = (F.months_between("month", "cohort")).cast("int")
+    rates = months.groupBy("cohort", later.alias("months_later")).agg(F.count("*").alias("active_buyers"), *sums)
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active_buyers"))).over(Window.partitionBy("cohort"))
+    return rates.withColumn("cohort_buyers", size).select(
+        "cohort", "months_later", "cohort_buyers", "active_buyers", "orders", "tickets_sold", "revenue",
+        (F.col("active_buyers") / F.col("cohort_buyers")).alias("return_rate"))

@@ -241,3 +241,30 @@ def unify_event_sales(daily: DataFrame, sheet: DataFrame, mail: DataFrame, event
         F.lit(s).alias("source"), F.col(f"{s}_tickets").alias("tickets_sold"), F.col(f"{s}_revenue").alias("revenue")))
         for s in by_source])
     return out.withColumn("_first", first).select(*out.columns, "_first.*")
+
+
+def sales_restatements(copies: DataFrame) -> DataFrame:
+    """How the figures of each sales date changed from one day to the next as order copies were fetched.
+
+    ``copies`` is :func:`boxoffice.operators.orders.landed_sales`. At the end of a day an order counts as its newest copy
+    fetched by then says. A row gives the figures of ``sales_date`` as known on ``known_on``, for each day on which they
+    changed; a date that lost all its orders has zeros. Copies without a fetch time were never known and don't count.
+    """
+    figures = ["tickets_sold", "revenue"]
+    days = copies.where("fetched_at is not null").withColumn("known_on", F.to_date("fetched_at")).groupBy("order_id", "known_on").agg(
+        F.max_by(F.struct(F.to_date("sale_ts").alias("sales_date"), *figures), F.struct("fetched_at", "payload")).alias("now"))
+    # Each new state of an order adds its figures and takes back those of the state before.
+    before = F.lag("now").over(Window.partitionBy("order_id").orderBy("known_on"))
+    steps = days.withColumn("before", before).select("known_on", F.explode(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("now").alias("state")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("state")))).alias("step"))
+    steps = steps.where("step.state is not null").select("known_on", "step.state.*", F.col("step.sign").alias("sign"))
+    changes = steps.groupBy("sales_date", "known_on").agg(
+        F.sum("sign").alias("orders_change"), *[F.coalesce(F.sum(F.col(c) * F.col("sign")), F.lit(0)).alias(f"{c}_change") for c in figures])
+    changes = changes.where("orders_change != 0 or tickets_sold_change != 0 or revenue_change != 0")
+    date = Window.partitionBy("sales_date").orderBy("known_on")
+    known = lambda c, kind: F.sum(f"{c}_change").over(date).cast(kind).alias(c)
+    return changes.select(
+        "sales_date", "known_on", F.date_diff("known_on", "sales_date").alias("days_after"),
+        known("orders", "bigint"), known("tickets_sold", "bigint"), known("revenue", MONEY),
+        F.col("tickets_sold_change").cast("bigint").alias("tickets_change"), F.col("revenue_change").cast(MONEY).alias("revenue_change"),
+        F.lead("known_on").over(date).isNull().alias("is_latest"))

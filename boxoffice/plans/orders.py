@@ -195,6 +195,16 @@ def buyer_identities(spark: SparkSession, root: str) -> DataFrame:
     return ID.buyer_totals(ID.orders_with_clients(current_copies(spark, root)), buyer_map(spark, root))
 
 
+def buyer_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How many buyers of each first month came back in later months, and what they spent."""
+    return ID.buyer_return_rates(ID.orders_with_clients(current_copies(spark, root)), buyer_map(spark, root))
+
+
+def sales_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each day's sales changed after they were first known, as late orders and refunds came in."""
+    return S.sales_restatements(O.landed_sales(Tables(spark, root).order_payloads.dropDuplicates()))
+
+
 def archive_order_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct order document in a uniform, masked form; unreadable ones go to a quarantine table.
 
