@@ -33,10 +33,12 @@ def _new_rows(batch: DataFrame, out_path: str, batch_id: int) -> DataFrame:
 
     What an earlier attempt at this batch wrote is about to be replaced, so it doesn't count.
     """
-    rows = O.landed_sales(batch).select(*INTAKE_COLUMNS)
-    first = rows.groupBy(*INTAKE_KEYS).agg(
+    # A landed file is read by few tasks, and typing costs far more than reading: equal documents are
+    # reduced first, which also deals them out over all tasks. Typed rows are stored, not derived at each use.
+    documents = batch.groupBy("payload").agg(F.min("fetched_at").alias("fetched_at"))
+    first = O.landed_sales(documents).groupBy(*INTAKE_KEYS).agg(
         F.min_by(F.struct("city", "tickets_sold", "currency", "fetched_at"), F.col("fetched_at")).alias("r"))
-    first = first.select(*INTAKE_KEYS, "r.*")
+    first = W.staged(first.select(*INTAKE_KEYS, "r.*"), "typed-batch")
     spark = batch.sparkSession
     if W.table_exists(spark, out_path):
         # Only emitted keys that occur in this batch are needed. The batch is small next to the
@@ -49,9 +51,11 @@ def _new_rows(batch: DataFrame, out_path: str, batch_id: int) -> DataFrame:
 
 
 def stream_order_intake(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                        files_per_batch: int = 1) -> None:
+                        files_per_batch: int | None = 1) -> None:
     """Continuous intake: each landed row becomes a sales row unless its tuple was seen before.
 
+    Without ``files_per_batch``, all files that landed since the last run make one batch.
+
     Runs until the files present at start are processed (``availableNow``). Each batch writes
     to its own ``_batch`` partition with overwrite, so a replayed batch replaces itself.
     """
@@ -107,7 +111,7 @@ def read_recent_sales(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def stream_changes_to_mart(spark: SparkSession, source: str, log_path: str, mart_path: str,
-                           checkpoint: str, files_per_batch: int = 1) -> None:
+                           checkpoint: str, files_per_batch: int | None = 1) -> None:
     """Append change rows as they arrive and refresh the mart dates each batch touches.
 
     The change log is the state: the touched dates are recomputed from every change stored so
@@ -133,20 +137,30 @@ def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:
     return W.read_table_rows(spark, mart_path).select(*C.MART_COLUMNS)
 
 
-def land_in_order(df: DataFrame, path: str, ts_col: str, slices: int) -> None:
-    """Land a table as files written slice by slice in ``ts_col`` order, as a poller would.
+def fetch_slices(df: DataFrame, ts_col: str, slices: int) -> list[DataFrame]:
+    """The rows of ``df`` in ``slices`` parts of about equal size that follow each other in ``ts_col``.
 
-    The slice bounds come from approximate quantiles (``slices - 1`` numbers reach the driver),
-    and each slice is written by its own job, so file times follow the column's order.
+    The bounds come from approximate quantiles (``slices - 1`` numbers reach the driver).
     """
     millis = C.epoch_millis(F.col(ts_col))
     probs = [i / slices for i in range(1, slices)]
     bounds = df.select(millis.alias("_m")).approxQuantile("_m", probs, 0.001) if slices > 1 else []
     edges = [None, *bounds, None]
+    parts = []
     for lo, hi in zip(edges[:-1], edges[1:]):
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (millis > F.lit(lo))
         if hi is not None:
             cond = cond & (millis <= F.lit(hi))
-        df.filter(cond).coalesce(1).write.mode("append").parquet(path)
+        parts.append(df.filter(cond))
+    return parts
+
+
+def land_in_order(df: DataFrame, path: str, ts_col: str, slices: int) -> None:
+    """Land a small table as one file for each slice in ``ts_col`` order, as a poller would.
+
+    Each file is written by its own job, so file times follow the column's order.
+    """
+    for part in fetch_slices(df, ts_col, slices):
+        part.coalesce(1).write.mode("append").parquet(path)

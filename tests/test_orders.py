@@ -36,3 +36,10 @@ def test_daily_totals_equal_order_totals(spark, data_dir):
     a = sales.agg({"tickets_sold": "sum", "revenue": "sum"}).collect()[0]
     b = daily.agg({"tickets_sold": "sum", "revenue": "sum"}).collect()[0]
     assert a[0] == b[0] and a[1] == b[1]
+
+
+def test_each_document_is_parsed_once(spark, data_dir):
+    payloads = Tables(spark, os.path.join(data_dir, "sf0.001")).order_payloads
+    for rows in (O.landed_sales(payloads.dropDuplicates()), O.current_copies_of(payloads)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.lower().count("parse_json") + plan.count("parseJson") == 1
