@@ -1,12 +1,14 @@
 """Streaming jobs run over a landed copy of the tables, to completion (``availableNow``).
 
-Each job lands the input table as files written in fetch order in a fresh folder under the
-session's checkpoint root, streams it in small batches, and returns the final output table.
+Each job lands the input table in fetch order, slice by slice, in a fresh folder under the session's
+checkpoint root. After each slice the stream goes on from its checkpoint and takes in what is new, so
+that all tasks share the work of a slice. The final output table is returned.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,21 +17,23 @@ from boxoffice.session import scratch_path
 from boxoffice.sources.tables import Tables
 from boxoffice.streaming import jobs as ST
 
-#: Number of fetch-ordered files the landed copy is written as.
+#: Number of slices in fetch order that the copy lands in.
 LANDED_SLICES = 8
 
 
-def _landed(spark, root, table, ts_col):
+def _follow(spark: SparkSession, root: str, table: str, take_in: Callable[[str], None]) -> None:
+    """Land ``table`` slice by slice and call ``take_in`` with the folder after each slice."""
     folder = scratch_path(spark, f"landed-{table}")
-    ST.land_in_order(getattr(Tables(spark, root), table), folder, ts_col, LANDED_SLICES)
-    return folder
+    for part in ST.fetch_slices(getattr(Tables(spark, root), table), "fetched_at", LANDED_SLICES):
+        part.write.mode("append").parquet(folder)
+        take_in(folder)
 
 
 def _intake(spark, root) -> str:
-    src = _landed(spark, root, "order_payloads", "fetched_at")
     work = scratch_path(spark, "intake")
     out = os.path.join(work, "sales")
-    ST.stream_order_intake(spark, src, out, os.path.join(work, "checkpoint"))
+    _follow(spark, root, "order_payloads", lambda src: ST.stream_order_intake(
+        spark, src, out, os.path.join(work, "checkpoint"), files_per_batch=None))
     return out
 
 
@@ -46,8 +50,7 @@ def stream_recent_sales(spark: SparkSession, root: str, as_of=P.AS_OF_DATE) -> D
 
 
 def stream_changes_to_mart(spark: SparkSession, root: str) -> DataFrame:
-    src = _landed(spark, root, "order_changes", "fetched_at")
     work = scratch_path(spark, "cdc")
-    ST.stream_changes_to_mart(spark, src, os.path.join(work, "log"), os.path.join(work, "mart"),
-                              os.path.join(work, "checkpoint"))
+    _follow(spark, root, "order_changes", lambda src: ST.stream_changes_to_mart(
+        spark, src, os.path.join(work, "log"), os.path.join(work, "mart"), os.path.join(work, "checkpoint"), files_per_batch=None))
     return ST.read_mart(spark, os.path.join(work, "mart"))

@@ -52,6 +52,14 @@ def test_order_intake_emits_each_sales_row_once_with_earliest_fetch(spark, data_
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_slices_follow_each_other_and_hold_every_row_once(spark):
+    start = dt.datetime(2025, 1, 1)
+    rows = spark.createDataFrame([(n, start + dt.timedelta(minutes=n // 3)) for n in range(100)], "n int, at timestamp_ntz").repartition(5)
+    slices = [sorted(r["n"] for r in part.collect()) for part in ST.fetch_slices(rows, "at", 4)]
+    assert [n for part in slices for n in part] == list(range(100)) and all(slices)
+    assert ST.fetch_slices(rows, "at", 4)[0].rdd.getNumPartitions() > 1
+
+
 def test_dry_run_counts_and_writes_nothing(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     warehouse = os.path.join(tempfile.mkdtemp(prefix="wh-test-"), "wh")
