@@ -43,3 +43,11 @@ def test_each_document_is_parsed_once(spark, data_dir):
     for rows in (O.landed_sales(payloads.dropDuplicates()), O.current_copies_of(payloads)):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert plan.lower().count("parse_json") + plan.count("parseJson") == 1
+
+
+def test_items_are_the_first_present_list(spark):
+    texts = ['{"baskets": [], "items": [{"price": 2}]}', '{"baskets": [null, 3, {"price": 1}], "items": [{}]}', '{"baskets": "no list", "items": [{}]}',
+             '{"baskets": 0, "order_items": [{"price": "4", "count": true}, {"price": 9, "status": "refund"}]}', '{}']
+    payloads = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, payload string")
+    rows = O._typed_orders(O.with_document(payloads), ["n"]).collect()
+    assert {r["n"]: (r["tickets_sold"], int(r["revenue"])) for r in rows} == {0: (1, 2), 1: (1, 1), 2: (0, 0), 3: (1, 4), 4: (0, 0)}
