@@ -1,11 +1,13 @@
 """Order typing against a row-at-a-time statement of the same rules."""
 
 import os
+import re
 
 import pytest
 
 from boxoffice.operators import orders as O
 from boxoffice.operators import sales as S
+from boxoffice.operators.versions import latest_rows
 from boxoffice.sources.tables import Tables
 from tests import order_rules as R
 
@@ -45,6 +47,14 @@ def test_each_document_is_parsed_once(spark, data_dir):
         assert plan.lower().count("parse_json") + plan.count("parseJson") == 1
 
 
+def test_newest_rows_move_the_text_that_decides_ties_once(spark):
+    rows = spark.createDataFrame([("a", 1, "x", 5), ("a", 2, "x", 6), ("a", 2, "y", 7), ("b", 1, None, None)], "k string, at int, text string, n int")
+    newest = latest_rows(rows, ["k"], ["at", "text"])
+    assert sorted(map(tuple, newest.collect())) == [("a", 2, "y", 7), ("b", 1, None, None)]
+    aggregate = re.search(r"Aggregate .*", newest._jdf.queryExecution().optimizedPlan().toString())[0]
+    assert len(re.findall(r"\btext#\d+", aggregate.split("AS _row")[0])) == 1
+
+
 def test_items_are_the_first_present_list(spark):
     texts = ['{"baskets": [], "items": [{"price": 2}]}', '{"baskets": [null, 3, {"price": 1}], "items": [{}]}', '{"baskets": "no list", "items": [{}]}',
              '{"baskets": 0, "order_items": [{"price": "4", "count": true}, {"price": 9, "status": "refund"}]}', '{}']
