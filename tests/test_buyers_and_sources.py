@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 import random
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ from boxoffice.operators import identities as ID
 from boxoffice.operators import orders as O
 from boxoffice.operators import sales as S
 from boxoffice.operators.components import connected_components
+from boxoffice.plans import orders as orders_jobs
 
 
 def test_components_of_text_nodes_equal_a_plain_search(spark):
@@ -84,3 +86,9 @@ def test_the_first_source_that_has_an_event_gives_its_sales(spark):
         "1": (5, Decimal(50), 9, Decimal(90), None, None, "api", 5, Decimal(50)),
         "2": (None, None, 4, Decimal(35), None, None, "sheet", 4, Decimal(35)),
         "3": (None, None, None, None, 5, Decimal(49), "mail", 5, Decimal(49))}
+
+
+def test_buyer_reports_read_the_documents_once(spark, data_dir):
+    for report in (orders_jobs.buyer_identities, orders_jobs.buyer_return_rates):
+        plan = report(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert "parse" not in plan.lower() and "payload" not in plan
