@@ -50,6 +50,15 @@ def test_archived_documents_are_uniform_and_counted(spark):
     assert A.archive_text('{"first_name":"Ann","last_name":"Ånna"}') == '{"first_name":"***MASKED***","last_name":"Ånn*"}'
 
 
+def test_archive_and_quarantine_take_documents_that_were_read_before(spark):
+    rows = spark.createDataFrame([(dt.datetime(2025, 1, 1), t) for t in ('{"b": 1}', "{", None)], "fetched_at timestamp_ntz, payload string")
+    read = A.read_documents(rows)
+    for build in (A.archived_documents, A.unreadable_documents):
+        again, first = build(read), build(rows)
+        assert sorted(again.collect(), key=str) == sorted(first.collect(), key=str)
+        assert "Python" not in again._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_tables_without_end_tags_and_with_spans():
     assert html_tables("<table><tr><th>a<th>b<tr><td>1<td>2<tr><td>3<td>4") == [[["a", "b"], ["1", "2"], ["3", "4"]]]
     assert html_tables("<table><td>x<td>y<tbody><tr><td>1</table>after") == [[["x", "y"], ["1"]]]
