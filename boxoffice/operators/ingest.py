@@ -33,7 +33,8 @@ BUCKETS = 64
 def run_tables(payloads: DataFrame, ver: int) -> dict[str, DataFrame]:
     """What one run brings: staging copies, current sales and both daily facts of its orders."""
     landed = W.staged(O.landed_sales(payloads.dropDuplicates()), "landed-sales")
-    sales = O.sales_from_copies(O.current_copies(landed), ver)
+    # Three tables come from the current sales, which are chosen by moving every document.
+    sales = W.staged(O.sales_from_copies(O.current_copies(landed), ver), "current-sales")
     return {"staging": landed.withColumn("_dedup_key", O.staging_key(landed)), "sales": sales,
             "sales_daily": sales_daily(sales), "sales_utm_daily": sales_utm_daily(sales)}
 
