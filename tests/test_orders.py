@@ -1,14 +1,17 @@
 """Order typing against a row-at-a-time statement of the same rules."""
 
+import datetime as dt
 import os
 import re
 
 import pytest
 
+from boxoffice.functions import jsonvalues as J
+from boxoffice.operators import ingest as I
 from boxoffice.operators import orders as O
 from boxoffice.operators import sales as S
 from boxoffice.operators.versions import latest_rows
-from boxoffice.sources.tables import Tables
+from boxoffice.sources.tables import SCHEMAS, Tables
 from tests import order_rules as R
 
 
@@ -61,3 +64,20 @@ def test_items_are_the_first_present_list(spark):
     payloads = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, payload string")
     rows = O._typed_orders(O.with_document(payloads), ["n"]).collect()
     assert {r["n"]: (r["tickets_sold"], int(r["revenue"])) for r in rows} == {0: (1, 2), 1: (1, 1), 2: (0, 0), 3: (1, 4), 4: (0, 0)}
+
+
+def test_objects_are_told_from_other_values_without_writing_them(spark):
+    texts = ['{}', '{"a": 1}', '{"id": [2]}', '[{}]', '[]', 'null', '1', '"{"', 'true', None]
+    objects = J.is_object("try_parse_json(t)")
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", J.col(objects).alias("is_object")).collect()
+    assert [r["is_object"] for r in rows] == [True] * 3 + [False] * 7
+    assert "to_json" not in objects
+
+
+def test_run_counts_choose_current_sales_once(spark):
+    order = '{"id": %d, "paid": 1, "event_id": 5, "paid_at": "2025-01-0%dT10:00:00Z", "items": [{"price": 2}]}'  # made up for the test
+    rows = [(dt.datetime(2025, 1, 9, hour), hour, order % (n, n + hour)) for n in (1, 2) for hour in (1, 2)]
+    tables = I.run_tables(spark.createDataFrame(rows + rows[:1], SCHEMAS["order_payloads"]), 1)
+    for name in ("sales", "sales_daily", "sales_utm_daily"):
+        assert "payload" not in tables[name]._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["table_name"]: r["rows"] for r in I.run_counts(tables).collect()} == {"staging": 4, "sales": 2, "sales_daily": 2, "sales_utm_daily": 2}
