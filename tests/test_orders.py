@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import re
+import tempfile
 
 import pytest
 
@@ -11,7 +12,9 @@ from boxoffice.operators import ingest as I
 from boxoffice.operators import orders as O
 from boxoffice.operators import sales as S
 from boxoffice.operators.versions import latest_rows
+from boxoffice.plans.orders import current_copies
 from boxoffice.sources.tables import SCHEMAS, Tables
+from boxoffice.sources.warehouse import bucket_of
 from tests import order_rules as R
 
 
@@ -81,3 +84,22 @@ def test_run_counts_choose_current_sales_once(spark):
     for name in ("sales", "sales_daily", "sales_utm_daily"):
         assert "payload" not in tables[name]._jdf.queryExecution().optimizedPlan().toString()
     assert {r["table_name"]: r["rows"] for r in I.run_counts(tables).collect()} == {"staging": 4, "sales": 2, "sales_daily": 2, "sales_utm_daily": 2}
+
+
+def test_stored_orders_move_their_documents_once_after_typing(spark):
+    order = '{"id": %d, "paid": 1, "event_id": 5, "paid_at": "2025-01-0%dT10:00:00Z", "items": [{"price": 2}]}'  # made up for the test
+    hours = [dt.datetime(2025, 1, 9, hour) for hour in (1, 2, 3)]
+    source = tempfile.mkdtemp(prefix="landed-test-")
+
+    def land(*rows):
+        spark.createDataFrame(rows, SCHEMAS["order_payloads"]).coalesce(1).write.mode("append").parquet(source + "/order_payloads.parquet")
+        return {(r["order_id"], r["sale_ts"].day, r["fetched_at"].hour) for r in current_copies(spark, source).collect()}
+
+    # Of two copies fetched at once, the greater text counts.
+    assert land(*[(hours[0], 1, order % (1, day)) for day in (1, 3, 2)], (hours[1], 2, order % (2, 1)), (hours[0], 1, order % (2, 1))) == {("1", 3, 1), ("2", 1, 2)}
+    assert land((hours[2], 3, order % (1, 1)), (hours[0], 1, order % (2, 9)), (hours[2], 3, order % (3, 1))) == {("1", 1, 3), ("2", 1, 2), ("3", 1, 3)}
+
+    typed = O.typed_documents(spark.read.schema(SCHEMAS["order_payloads"]).parquet(source + "/order_payloads.parquet"))
+    newest = O.current_copies(typed.withColumn("bucket", bucket_of(["order_id"], 4)).repartition(4, "bucket"))
+    plan = newest.sortWithinPartitions("bucket")._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bExchange ", plan)) == 2
